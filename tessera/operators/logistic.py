@@ -15,10 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def to_vector(features) -> Column:
+    """``array<double>`` to an ML vector; null stays null (filters may be reordered around it)."""
+    arr = F.col(features) if isinstance(features, str) else features
+    return F.when(arr.isNotNull(), array_to_vector(arr))
+
+
 def fit(points: DataFrame, reg: float = 0.0, max_iter: int = 1000, tol: float = 1e-12,
         features: str = "features", label: str = "label") -> LogisticRegressionModel:
     """Fit on rows of (``label`` 0/1, ``features`` array<double>)."""
-    data = points.select(F.col(label).alias("label"), array_to_vector(features).alias("features"))
+    data = points.select(F.col(label).alias("label"), to_vector(features).alias("features"))
     estimator = LogisticRegression(
         regParam=reg, elasticNetParam=0.0, fitIntercept=False, standardization=False,
         maxIter=max_iter, tol=tol, family="binomial")

@@ -86,14 +86,23 @@ def split_by_name(labelled: DataFrame, cut: str = "TRAIN_8") -> DataFrame:
         "split", F.when(F.col("name") < F.lit(cut), F.lit(TRAIN)).otherwise(F.lit(VALIDATION)))
 
 
-def term_counts(keyed_terms: DataFrame, key: str = "name") -> DataFrame:
+def term_counts(keyed_terms: DataFrame, key: str = "name", lemmas: DataFrame | None = None,
+                stopwords: DataFrame | None = None) -> DataFrame:
     """One row per mail and distinct term: ``key``, term, count (a double).
 
-    A mail's terms sit in one row, so the map-side partial aggregate already
-    yields its final counts; the shuffle moves one row per distinct term.
+    Optional normalisation: ``lemmas`` (term, lemma) maps a term to its
+    lemma, and terms listed in ``stopwords`` (term) are dropped; both are
+    joins, which Spark broadcasts when the tables are small.  A mail's terms
+    sit in one row, so the map-side partial aggregate already yields its final
+    counts; the shuffle moves one row per distinct term of a mail.
     """
-    return (keyed_terms.select(key, F.explode("terms").alias("term"))
-            .groupBy(key, "term").agg(F.count(F.lit(1)).cast("double").alias("count")))
+    terms = keyed_terms.select(key, F.explode("terms").alias("term"))
+    if lemmas is not None:
+        terms = (terms.join(lemmas.select("term", "lemma"), "term", "left")
+                 .select(key, F.coalesce("lemma", "term").alias("term")))
+    if stopwords is not None:
+        terms = terms.join(stopwords.select("term"), "term", "left_anti")
+    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).cast("double").alias("count"))
 
 
 def corpus_term_counts(counts: DataFrame) -> DataFrame:

@@ -50,3 +50,8 @@ def global_position(df: DataFrame, order: Sequence[Column], rank_col: str = "ran
     return (tagged.join(F.broadcast(offsets), part == F.col("_part"))
             .withColumn(rank_col, F.col("_offset") + local + F.lit(1))
             .drop("_mono", "_part", "_offset"))
+
+
+def head_rows(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
+    """First ``n`` rows, in ``order`` when given (a preview, not a sample)."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -40,16 +40,18 @@ class SpamData:
 
 
 def prepare(mails: DataFrame, label_lines: DataFrame, cut: str = "TRAIN_8",
-            min_count: int = 11, min_nonzeros: int = 2, materialize: bool = False) -> SpamData:
+            min_count: int = 11, min_nonzeros: int = 2, materialize: bool = False,
+            lemmas: DataFrame | None = None, stopwords: DataFrame | None = None) -> SpamData:
     """Build every stage up to the training points.
 
-    With ``materialize`` the per-mail term counts and the bag of words are
-    checkpointed to the shared folder, because vocabulary, training and
-    prediction all read them.
+    ``lemmas`` (term, lemma) and ``stopwords`` (term) optionally normalise
+    terms.  With ``materialize`` the per-mail term counts and the bag of
+    words are checkpointed to the shared folder, because vocabulary, training
+    and prediction all read them.
     """
     labels, quarantine = mail.resolve_labels(mail.check_label_lines(label_lines))
     labelled = mail.split_by_name(mail.join_mail_labels(labels, mails), cut)
-    counts = mail.term_counts(mail.mail_terms(mails))
+    counts = mail.term_counts(mail.mail_terms(mails), lemmas=lemmas, stopwords=stopwords)
     if materialize:
         shared_dir(mails.sparkSession)
         counts = counts.checkpoint()

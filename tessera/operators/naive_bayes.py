@@ -52,11 +52,22 @@ def train_sparse(points: DataFrame, bow: DataFrame, vocabulary: DataFrame,
     ``points`` has one row per training point (``key``, label); ``bow`` holds
     its sparse counts (``key``, idx, count); ``vocabulary`` lists every idx.
     """
-    class_counts = {r.label: r.n for r in points.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     sums = (bow.join(points.select(key, "label"), key)
             .groupBy("label", "idx").agg(F.sum("count").alias("s")))
-    class_sums = {r.label: r.s for r in sums.groupBy("label").agg(F.sum("s").alias("s")).collect()}
-    dims = vocabulary.count()
+    # Point counts and count sums per class, and the vocabulary size, in one job.
+    zero, none = F.lit(0).cast("bigint"), F.lit(None).cast("double")
+    totals = (points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.lit(0.0).alias("s"),
+                                          zero.alias("d"))
+              .unionByName(sums.groupBy("label").agg(zero.alias("n"), F.sum("s").alias("s"), zero.alias("d")))
+              .unionByName(vocabulary.agg(none.alias("label"), zero.alias("n"), F.lit(0.0).alias("s"),
+                                          F.count(F.lit(1)).alias("d")))).collect()
+    class_counts, class_sums, dims = {}, {}, 0
+    for r in totals:
+        if r.label is None:
+            dims += r.d
+        else:
+            class_counts[r.label] = class_counts.get(r.label, 0) + r.n
+            class_sums[r.label] = class_sums.get(r.label, 0.0) + r.s
     priors = _log_priors(class_counts, classes, smoothing)
     grid = vocabulary.select("idx", F.explode(F.array(*[F.lit(float(c)) for c in classes])).alias("label"))
     prior_col = _lookup(F.col("label"), priors)

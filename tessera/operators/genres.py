@@ -61,7 +61,7 @@ def top_genres_by_movie_count(spark: SparkSession, k: int = 5, view: str = GENRE
 
 
 def top_genres_by_mean_movie_id(spark: SparkSession, k: int = 5, view: str = GENRE_VIEW) -> DataFrame:
-    """Genres by the mean of movie_id: the genre 'average' query as first written."""
+    """Genres by the mean movie_id of their rows in the genre view."""
     return spark.sql(f"""
         SELECT CAST(row_number() OVER (ORDER BY mean_movie_id DESC, genre) AS INT) AS rank,
                genre, mean_movie_id

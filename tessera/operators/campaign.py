@@ -5,8 +5,8 @@ position of a value among the field's distinct training values in
 code-point order; an unseen value gets the field's number of training values.
 The codes form a small lookup table (one row per field and training value).
 When its measured size is under a bound it is applied as literal maps in a
-single projection (no shuffle); beyond the bound the calls are unpivoted,
-joined to the table and pivoted back by call id.
+single projection (no shuffle); beyond the bound the calls are unpivoted and
+joined to the table (and pivoted back by call id where a wide row is needed).
 """
 
 from __future__ import annotations
@@ -61,50 +61,52 @@ def category_codes(values: DataFrame) -> DataFrame:
 
 def encode_categories(calls: DataFrame, codes: DataFrame, columns=CATEGORICAL) -> DataFrame:
     """Replace each categorical field of ``calls`` by its code (an int); other columns stay."""
-    n_codes = codes.count()
-    if n_codes <= MAX_LITERAL_CODES:
-        return _encode_with_maps(calls, codes.collect(), columns)
-    return _encode_with_join(calls, codes, columns)
+    exprs = _small_code_exprs(codes, columns)
+    if exprs is not None:
+        return calls.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in calls.columns])
+    wide = (_long_codes(calls, codes, columns)
+            .groupBy("call_id").pivot("column", list(columns)).agg(F.first("code")))
+    return calls.drop(*columns).join(wide, "call_id").select(*calls.columns)
 
 
-def _encode_with_maps(calls: DataFrame, code_rows, columns) -> DataFrame:
+def call_codes(calls: DataFrame, codes: DataFrame, columns=CATEGORICAL) -> DataFrame:
+    """call_id, column, value, code: one row per call and categorical field."""
+    exprs = _small_code_exprs(codes, columns)
+    if exprs is None:
+        return _long_codes(calls, codes, columns)
+    return calls.select("call_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), exprs[c].alias("code"))
+        for c in columns])).alias("kv")).select("call_id", "kv.column", "kv.value", "kv.code")
+
+
+def _small_code_exprs(codes: DataFrame, columns) -> dict | None:
+    """Per-field code expressions from literal maps, or None when the table is too big."""
+    rows = codes.limit(MAX_LITERAL_CODES + 1).collect()  # bounded: checks the size and fetches
+    if len(rows) > MAX_LITERAL_CODES:
+        return None
     per_column: dict[str, dict[str, int]] = {c: {} for c in columns}
-    for row in code_rows:
+    for row in rows:
         per_column[row.column][row.value] = row.code
-    encoded = []
-    for c in calls.columns:
-        if c in per_column:
-            table = per_column[c]
-            lookup = F.create_map(*[F.lit(x) for kv in sorted(table.items()) for x in kv]) if table else None
-            unseen = F.lit(len(table))
-            code = F.coalesce(lookup[F.col(c)], unseen) if lookup is not None else unseen
-            encoded.append(code.cast("int").alias(c))
+    exprs = {}
+    for c, table in per_column.items():
+        unseen = F.lit(len(table))
+        if table:
+            lookup = F.create_map(*[F.lit(x) for kv in sorted(table.items()) for x in kv])
+            exprs[c] = F.coalesce(lookup[F.col(c)], unseen).cast("int")
         else:
-            encoded.append(F.col(c))
-    return calls.select(*encoded)
+            exprs[c] = unseen.cast("int")
+    return exprs
 
 
-def _encode_with_join(calls: DataFrame, codes: DataFrame, columns) -> DataFrame:
+def _long_codes(calls: DataFrame, codes: DataFrame, columns) -> DataFrame:
+    """call_id, column, value, code by joining the unpivoted calls to the code table."""
     sizes = codes.groupBy("column").agg(F.count(F.lit(1)).alias("n_values"))
     long = calls.select("call_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("kv")
     ).select("call_id", "kv.column", "kv.value")
-    coded = (long.join(codes, ["column", "value"], "left").join(sizes, "column", "left")
-             .select("call_id", "column",
-                     F.coalesce("code", "n_values", F.lit(0)).cast("int").alias("code")))
-    wide = coded.groupBy("call_id").pivot("column", list(columns)).agg(F.first("code"))
-    rest = calls.drop(*columns)
-    return rest.join(wide, "call_id").select(*calls.columns)
-
-
-def call_codes(calls: DataFrame, codes: DataFrame, columns=CATEGORICAL) -> DataFrame:
-    """call_id, column, value, code: one row per call and categorical field."""
-    encoded = encode_categories(calls.select("call_id", *columns), codes, columns).select(
-        "call_id", *[F.col(c).alias(f"_code_{c}") for c in columns])
-    both = calls.select("call_id", *columns).join(encoded, "call_id")
-    return both.select("call_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), F.col(f"_code_{c}").alias("code"))
-        for c in columns])).alias("kv")).select("call_id", "kv.column", "kv.value", "kv.code")
+    return (long.join(codes, ["column", "value"], "left").join(F.broadcast(sizes), "column", "left")
+            .select("call_id", "column", "value",
+                    F.coalesce("code", "n_values", F.lit(0)).cast("int").alias("code")))
 
 
 def to_points(calls: DataFrame, codes: DataFrame) -> DataFrame:

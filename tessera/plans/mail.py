@@ -339,3 +339,23 @@ SELECT split, label, prediction, n,
 SPAM_ACCURACY_SQL = _SPAM_STAGES_SQL + "SELECT split, n, accuracy FROM accuracy"
 SPAM_CLASSIFIER_SQL = _SPAM_STAGES_SQL + """
 SELECT c.split, c.label, c.prediction, c.n, a.accuracy FROM confusion c JOIN accuracy a USING (split)"""
+
+SPAM_SCORING_SQL = _SPAM_STAGES_SQL.rstrip() + r""",
+test_counts AS (
+  SELECT mail_path, term, CAST(count(*) AS DOUBLE) AS count
+  FROM (SELECT mail_path, unnest(terms) AS term FROM terms WHERE starts_with(mail_path, 'TESTING/'))
+  GROUP BY mail_path, term),
+test_bow AS (
+  SELECT c.mail_path, v.idx, c.count FROM test_counts c JOIN vocab v USING (term)),
+test_scores AS (
+  SELECT b.mail_path,
+         sum(b.count * m.log_likelihood) FILTER (WHERE m.label = 0) AS s0,
+         sum(b.count * m.log_likelihood) FILTER (WHERE m.label = 1) AS s1
+  FROM test_bow b JOIN model m USING (idx)
+  WHERE b.mail_path IN (SELECT mail_path FROM test_bow GROUP BY mail_path HAVING count(*) >= 2)
+  GROUP BY b.mail_path)
+SELECT mail_path,
+       CASE WHEN (SELECT max(log_prior) FROM model WHERE label = 1) + s1
+               > (SELECT max(log_prior) FROM model WHERE label = 0) + s0 THEN 'NOT SPAM' ELSE 'SPAM' END
+         AS class_name
+FROM test_scores"""

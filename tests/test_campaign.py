@@ -40,6 +40,27 @@ def test_logistic_is_the_penalised_minimiser(spark, tables_dir):
     assert np.max(np.abs(gradient)) < 1e-4
 
 
+def test_logistic_predictions_match_exact_minimiser(spark, tables_dir):
+    shifted = plans.campaign_shifted_points(spark, tables_dir)
+    rows = shifted.where("source_file = 'train'").collect()
+    x = np.array([r.features for r in rows])
+    y = np.array([r.label for r in rows])
+    scale = np.maximum(np.abs(x).max(axis=0), 1.0)   # Newton in scaled coordinates, same minimiser
+    xs, w = x / scale, np.zeros(x.shape[1])
+    reg = plans.LOGISTIC_REG / scale ** 2        # the penalty on w = w_scaled / scale
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-(xs @ w)))
+        grad = xs.T @ (p - y) / len(y) + reg * w
+        hess = (xs.T * (p * (1 - p))) @ xs / len(y) + np.diag(reg)
+        w -= np.linalg.solve(hess, grad)
+    exact = w / scale
+    test = {r.call_id: r.features for r in shifted.where("source_file = 'test'").collect()}
+    got = {r.call_id: r.prediction for r in plans.campaign_logistic_predictions(spark, tables_dir).collect()}
+    assert set(got) == set(test)
+    differ = sum(1 for k, f in test.items() if got[k] != float(np.dot(exact, f) > 0))
+    assert differ <= 0.005 * len(test)
+
+
 def test_comparison_counts(spark, tables_dir, duck):
     got = {r.model: r for r in plans.campaign_classifier_comparison(spark, tables_dir).collect()}
     nb = duck.execute(plans.CAMPAIGN_NAIVE_BAYES_PREDICTIONS_SQL).fetchall()

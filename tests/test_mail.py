@@ -25,6 +25,7 @@ CASES = {
     "spam_normalized_confusion": (plans.spam_normalized_confusion, plans.SPAM_NORMALIZED_CONFUSION_SQL),
     "spam_accuracy": (plans.spam_accuracy, plans.SPAM_ACCURACY_SQL),
     "spam_classifier": (plans.spam_classifier, plans.SPAM_CLASSIFIER_SQL),
+    "spam_scoring": (plans.spam_scoring, plans.SPAM_SCORING_SQL),
 }
 
 

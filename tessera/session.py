@@ -42,8 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context).  If neither is set, a fresh folder is made and registered as the
-    checkpoint folder, which only happens outside a cluster.
+    context).  If neither is set, a local-mode session gets a fresh scratch
+    folder; a cluster session raises, since executors cannot share local disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,8 +53,11 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster "
+                           "(jobs keep checkpoints and published tables there)")
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -16,8 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.sampling import hash_keep
 from tessera.functions.text import label_name
 from tessera.operators import evaluation, mail, naive_bayes
+from tessera.operators.ranking import head_rows
 from tessera.session import output_root, shared_dir
 from tessera.sources.tables import publish, read_published, read_table
 from tessera.sources.text import read_lines, read_whole_files
@@ -101,6 +103,19 @@ def load_mail_labels(spark: SparkSession, tables_dir: str, out_root: str | None
     return spark.read.schema(labels.schema).parquet(path)
 
 
+def mail_label_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label lines that are blank, malformed, or name a mail with both labels: line, reason."""
+    _, quarantine = mail.resolve_labels(mail.check_label_lines(read_table(spark, tables_dir, "mail_labels")))
+    return quarantine
+
+
+def spam_scoring_preview(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42,
+                         n: int = 20) -> DataFrame:
+    """A preview of scored test mails: the first ``n`` by path of a key-hash sample."""
+    scored = spam_scoring(spark, tables_dir)
+    return head_rows(scored.where(hash_keep("mail_path", fraction, seed)), n, [F.col("mail_path")])
+
+
 def clean_mail_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mail.clean_mail_text(read_table(spark, tables_dir, "mails"))
 
@@ -359,3 +374,24 @@ SELECT mail_path,
                > (SELECT max(log_prior) FROM model WHERE label = 0) + s0 THEN 'NOT SPAM' ELSE 'SPAM' END
          AS class_name
 FROM test_scores"""
+
+MAIL_LABEL_QUARANTINE_SQL = r"""
+WITH parsed AS (
+  SELECT line, regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS f
+  FROM mail_labels),
+tagged AS (
+  SELECT line, f,
+         CASE WHEN regexp_replace(line, '\s', '', 'g') = '' THEN 'blank line'
+              WHEN len(f) <> 2 THEN 'not two fields'
+              WHEN f[1] NOT IN ('0', '1') THEN 'label not 0 or 1' END AS reason
+  FROM parsed),
+conflicting AS (
+  SELECT f[2] AS name FROM tagged WHERE reason IS NULL GROUP BY f[2] HAVING count(DISTINCT f[1]) > 1)
+SELECT line, reason FROM tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT line, 'conflicting labels' FROM tagged WHERE reason IS NULL AND f[2] IN (SELECT name FROM conflicting)"""
+
+SPAM_SCORING_PREVIEW_SQL = f"""
+SELECT * FROM ({SPAM_SCORING_SQL})
+WHERE CAST(('0x' || substr(md5('42:' || mail_path), 1, 8)) AS BIGINT) < 0.1 * 4294967296
+ORDER BY mail_path LIMIT 20"""

@@ -40,6 +40,12 @@ def load_points(spark: SparkSession, tables_dir: str, out_root: str | None = Non
     return loading.read_checked(spark, snapshot, schema).select("point_id", "label", "features")
 
 
+def point_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point lines that are empty or unparseable: point_id, line, reason."""
+    tagged = ops.check_points(read_table(spark, tables_dir, "points"))
+    return tagged.where(F.col("status") == loading.QUARANTINED).select("point_id", "line", "reason")
+
+
 def sample_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.sample_points(_points(spark, tables_dir))
 
@@ -135,3 +141,16 @@ SELECT CAST(position - 1 AS INT) AS position, round(avg(x), 9) AS mean, round(va
 FROM (SELECT unnest(features) AS x, generate_subscripts(features, 1) AS position
       FROM ({VALID_POINTS_SQL}))
 GROUP BY position"""
+
+POINT_QUARANTINE_SQL = r"""
+WITH parsed AS (
+  SELECT point_id, line,
+         regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS f FROM points)
+SELECT * FROM (
+  SELECT point_id, line,
+         CASE WHEN regexp_replace(line, '\s', '', 'g') = '' THEN 'empty line'
+              WHEN len(f) < 3 THEN 'fewer than three fields'
+              WHEN len(list_filter(f, lambda x: NOT regexp_full_match(
+                     x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'))) > 0 THEN 'field is not a number'
+              WHEN TRY_CAST(f[1] AS DOUBLE) NOT IN (0, 1) THEN 'label not 0 or 1' END AS reason
+  FROM parsed) WHERE reason IS NOT NULL"""

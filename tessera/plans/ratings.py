@@ -37,6 +37,13 @@ def load_ratings(spark: SparkSession, tables_dir: str, out_root: str | None = No
         "user_id", "movie_id", "rating", "rated_at")
 
 
+def rating_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows that fail validation, with the raw values and the first failed check."""
+    tagged = ops.check_ratings(read_table(spark, tables_dir, "ratings"))
+    return tagged.where(F.col("status") == loading.QUARANTINED).select(
+        "user_id", "movie_id", "rating", F.col("rated_at_epoch").alias("rated_at"), "reason")
+
+
 def rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rating_counts(read_table(spark, tables_dir, "ratings"))
 
@@ -208,3 +215,14 @@ SELECT 'top_count' AS section, "rank", movie_id, title, n AS value FROM ({TOP_MO
 UNION ALL SELECT 'bottom_count', "rank", movie_id, title, n FROM ({BOTTOM_MOVIES_BY_COUNT_SQL})
 UNION ALL SELECT 'top_sum', "rank", movie_id, title, total FROM ({TOP_MOVIES_BY_SUM_SQL})
 UNION ALL SELECT 'bottom_sum', "rank", movie_id, title, total FROM ({BOTTOM_MOVIES_BY_SUM_SQL})"""
+
+RATING_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT user_id, movie_id, rating, rated_at,
+         CASE WHEN user_id IS NULL THEN 'missing user_id'
+              WHEN movie_id IS NULL THEN 'missing movie_id'
+              WHEN rating IS NULL THEN 'missing rating'
+              WHEN rating NOT BETWEEN 1 AND 5 THEN 'rating out of range'
+              WHEN rated_at IS NULL THEN 'missing rated_at'
+              WHEN abs(rated_at) > 9223372036854 THEN 'rated_at out of range' END AS reason
+  FROM ratings) WHERE reason IS NOT NULL"""

@@ -26,6 +26,8 @@ CASES = {
     "spam_accuracy": (plans.spam_accuracy, plans.SPAM_ACCURACY_SQL),
     "spam_classifier": (plans.spam_classifier, plans.SPAM_CLASSIFIER_SQL),
     "spam_scoring": (plans.spam_scoring, plans.SPAM_SCORING_SQL),
+    "spam_scoring_preview": (plans.spam_scoring_preview, plans.SPAM_SCORING_PREVIEW_SQL),
+    "mail_label_quarantine": (plans.mail_label_quarantine, plans.MAIL_LABEL_QUARANTINE_SQL),
 }
 
 

@@ -13,6 +13,7 @@ CASES = {
     "class_feature_sample": (plans.class_feature_sample, plans.CLASS_FEATURE_SAMPLE_SQL),
     "points_row_count": (plans.points_row_count, plans.POINTS_ROW_COUNT_SQL),
     "points_column_stats": (plans.points_column_stats, plans.POINTS_COLUMN_STATS_SQL),
+    "point_quarantine": (plans.point_quarantine, plans.POINT_QUARANTINE_SQL),
 }
 
 

@@ -25,6 +25,7 @@ CASES = {
     "movie_count_ranking": (plans.movie_count_ranking, plans.MOVIE_COUNT_RANKING_SQL),
     "load_ratings": (plans.load_ratings, plans.LOAD_RATINGS_SQL),
     "rating_count_report": (plans.rating_count_report, plans.RATING_COUNT_REPORT_SQL),
+    "rating_quarantine": (plans.rating_quarantine, plans.RATING_QUARANTINE_SQL),
 }
 
 

@@ -83,15 +83,14 @@ def campaign_shifted_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _shifted(spark, tables_dir)
 
 
-def _naive_bayes_predictions(shifted: DataFrame) -> DataFrame:
-    model = naive_bayes.train_dense(_train(shifted), dims=len(ops.FEATURES))
+def _naive_bayes_predictions(shifted: DataFrame, model: naive_bayes.DenseModel | None = None) -> DataFrame:
+    model = model or naive_bayes.train_dense(_train(shifted), dims=len(ops.FEATURES))
     return (shifted.where(F.col("source_file") == ops.TEST)
             .select("call_id", "label", model.predict(F.col("features")).alias("prediction")))
 
 
-def _logistic_predictions(shifted: DataFrame) -> DataFrame:
-    model = logistic.fit(_train(shifted), reg=LOGISTIC_REG)
-    w = logistic.weights(model)
+def _logistic_predictions(shifted: DataFrame, w: list[float] | None = None) -> DataFrame:
+    w = w or logistic.weights(logistic.fit(_train(shifted), reg=LOGISTIC_REG))
     return (shifted.where(F.col("source_file") == ops.TEST)
             .select("call_id", "label", logistic.predict(F.col("features"), w).alias("prediction")))
 
@@ -106,16 +105,23 @@ def campaign_logistic_predictions(spark: SparkSession, tables_dir: str) -> DataF
 
 def campaign_classifier_comparison(spark: SparkSession, tables_dir: str,
                                    out_root: str | None = None) -> DataFrame:
-    """The whole job; publishes the training minimums and the per-model counts."""
+    """The whole job; publishes the training minimums, both models and the per-model counts."""
     out_root = out_root or output_root(spark, "campaign_classifier_comparison")
     points = _points(spark, tables_dir).persist()
     minimums = ops.feature_minimums(_train(points))
     publish(spark.createDataFrame(list(zip(range(len(minimums)), ops.FEATURES, minimums)),
                                   "position int, name string, minimum double"), out_root, "minimums")
     shifted = ops.shift_features(points, minimums)
+    nb_model = naive_bayes.train_dense(_train(shifted), dims=len(ops.FEATURES))
+    publish(spark.createDataFrame(nb_model.to_rows(),
+                                  "label double, idx int, log_prior double, log_likelihood double"),
+            out_root, "naive_bayes_model")
+    w = logistic.weights(logistic.fit(_train(shifted), reg=LOGISTIC_REG))
+    publish(spark.createDataFrame(list(enumerate(w)), "position int, weight double"),
+            out_root, "logistic_weights")
     rows = None
-    for name, preds in (("naive_bayes", _naive_bayes_predictions(shifted)),
-                        ("logistic_l2", _logistic_predictions(shifted))):
+    for name, preds in (("naive_bayes", _naive_bayes_predictions(shifted, nb_model)),
+                        ("logistic_l2", _logistic_predictions(shifted, w))):
         counts = evaluation.binary_counts(preds, positive=0.0).select(F.lit(name).alias("model"), "*")
         rows = counts if rows is None else rows.unionByName(counts)
     path = publish(rows.coalesce(1), out_root, "comparison")

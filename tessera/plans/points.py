@@ -19,9 +19,6 @@ from tessera.operators import points as ops
 from tessera.session import output_root
 from tessera.sources.tables import publish, read_table
 
-POINT_SCHEMA = "point_id bigint, label double, features array<double>"
-
-
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = ops.check_points(read_table(spark, tables_dir, "points"))
     return tagged.where(F.col("status") == loading.VALID).select("point_id", "label", "features")

@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_rows, rows_of
 from tessera.operators import evaluation, mail, naive_bayes
 from tessera.plans import mail as plans
+from tessera.sources.text import read_whole_files
 
 CASES = {
     "load_mails": (plans.load_mails, plans.LOAD_MAILS_SQL),
@@ -91,3 +92,25 @@ def test_metrics_with_absent_class_and_empty_split(spark):
     assert cells[("train", 0.0, 0.0)] == (0, None)
     acc = {r.split: (r.n, r.accuracy) for r in evaluation.accuracy_by_split(preds, ["train", "validation"]).collect()}
     assert acc == {"train": (2, 0.5), "validation": (0, None)}
+
+
+def test_spam_job_from_raw_files(spark, tmp_path):
+    # Made-up mails and label lines, written as files the way the job receives them.
+    root = tmp_path / "mails"
+    (root / "TRAINING").mkdir(parents=True)
+    (root / "TESTING").mkdir()
+    spam_words, ham_words = "win cash prize now " * 6, "meeting notes agenda team " * 6
+    for i in range(6):
+        (root / "TRAINING" / f"TRAIN_{i}.eml").write_text(f"Subject: x\n\n{spam_words if i % 2 else ham_words}")
+    (root / "TRAINING" / "TRAIN_9.eml").write_text(f"Subject: y\n\n{spam_words}")
+    (root / "TESTING" / "TEST_1.eml").write_text(f"Subject: z\n\n{spam_words}")
+    labels = tmp_path / "labels.txt"
+    labels.write_text("".join(f"{0 if i % 2 else 1} TRAIN_{i}.eml\n" for i in range(6)) + "0 TRAIN_9.eml\n\n")
+    out = str(tmp_path / "out")
+    report = plans.spam_classifier_from_files(spark, str(root), str(labels), out)
+    cells = {(r.split, r.label, r.prediction): r.n for r in report.collect()}
+    assert len(cells) == 8
+    assert cells[("train", 0.0, 0.0)] == 3 and cells[("train", 1.0, 1.0)] == 3
+    assert cells[("validation", 0.0, 0.0)] == 1
+    scored = plans.score_mails(spark, read_whole_files(spark, str(root)), out, str(tmp_path / "scored"))
+    assert [(r.mail_path, r.class_name) for r in scored.collect()] == [("TESTING/TEST_1.eml", "SPAM")]

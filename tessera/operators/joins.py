@@ -1,0 +1,55 @@
+"""Fact-to-dimension equi-joins that stay balanced when one key is hot.
+
+A dimension (one row per key) is broadcast only after a bounded count shows
+it has at most ``max_broadcast_rows`` rows.  Beyond that the join is a
+sort-merge join on (key, salt): facts of hot keys -- keys holding at least
+``hot_share`` of the fact rows, of which there can be at most 1 / hot_share --
+are spread over ``salts`` buckets, and only those keys' dimension rows are
+copied into every bucket.  Other keys keep salt 0 and are not copied, so the
+dimension grows by at most (1 / hot_share) * salts rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 2_000_000
+HOT_SHARE = 0.01
+SALTS = 64
+
+
+def at_most(df: DataFrame, n: int) -> bool:
+    """True when ``df`` has at most ``n`` rows (reads no more than n + 1 of them)."""
+    return df.limit(n + 1).count() <= n
+
+
+def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
+    """Keys holding at least ``hot_share`` of the rows of ``fact`` (at most 1 / hot_share)."""
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    bound = int(1 / hot_share) + 1
+    rows = counts.where(F.col("_n") >= hot_share * total).limit(bound).collect()
+    return [r[key] for r in rows]
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str,
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                   hot_share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+    """Inner join of ``fact`` with ``dim`` (unique ``key``), broadcast or salted."""
+    if at_most(dim, max_broadcast_rows):
+        return fact.join(F.broadcast(dim), key)
+    return salted_join(fact, dim, key, hot_keys(fact, key, hot_share), salts)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int = SALTS) -> DataFrame:
+    """Inner join on ``key`` that splits each key in ``hot`` over ``salts`` partitions."""
+    if not hot:
+        return fact.join(dim, key)
+    is_hot = F.col(key).isin(hot)
+    # A hash of the whole row picks the bucket, so a recomputed partition salts alike.
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)).cast("int")
+    salted_fact = fact.withColumn("_salt", F.when(is_hot, bucket).otherwise(F.lit(0)))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn("_salt", F.explode(copies))
+    return salted_fact.join(salted_dim, [key, "_salt"]).drop("_salt")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import base_name, clean_text, letter_terms, parent_folder
+from tessera.operators.joins import join_dimension
 from tessera.operators.loading import first_reason, with_status
 from tessera.operators.ranking import global_position
 
@@ -120,11 +121,10 @@ def build_vocabulary(corpus_counts: DataFrame, min_count: int = 11) -> DataFrame
 def bag_of_words(counts: DataFrame, vocabulary: DataFrame, key: str = "name") -> DataFrame:
     """Sparse rows (name, idx, count) of vocabulary terms; other terms drop out.
 
-    The join is on term.  A small vocabulary is broadcast by AQE from its
-    measured size; a large one meets the counts in a sort-merge join whose
-    hot-term partitions AQE splits.
+    The join is on term, and common terms are hot keys: the vocabulary is
+    broadcast when a bounded count allows, otherwise hot terms are salted.
     """
-    return counts.join(vocabulary.select("term", "idx"), "term").select(key, "idx", "count")
+    return join_dimension(counts, vocabulary.select("term", "idx"), "term").select(key, "idx", "count")
 
 
 def nonzero_counts(bow: DataFrame, min_nonzeros: int = 2, key: str = "name") -> DataFrame:

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import join_dimension
+
 BINARY = (0.0, 1.0)
 
 
@@ -93,7 +95,7 @@ def predict_sparse(bow: DataFrame, model: DataFrame, classes: Sequence[float] =
     wide = model.groupBy("idx").agg(*[
         F.max(F.when(F.col("label") == F.lit(c), F.col("log_likelihood"))).alias(f"_ll{i}")
         for i, c in enumerate(classes)])
-    sums = (bow.join(wide, "idx").groupBy(key)
+    sums = (join_dimension(bow, wide, "idx").groupBy(key)
             .agg(*[F.sum(F.col("count") * F.col(f"_ll{i}")).alias(f"_s{i}") for i in range(len(classes))]))
     scores = [(c, F.lit(priors[c]) + F.col(f"_s{i}")) for i, c in enumerate(classes)]
     return sums.select(key, _argmax(scores).alias("prediction"))

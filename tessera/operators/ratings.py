@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import join_dimension
 from tessera.operators.loading import first_reason, with_status
 from tessera.operators.ranking import global_position, top_k
 
@@ -157,11 +158,11 @@ def bottom_by_average(ratings: DataFrame, movies: DataFrame,
 def ratings_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Fact-to-dimension join: every valid rating of a known movie with its title.
 
-    This is the one join that keeps rating granularity.  Spark (with AQE)
-    broadcasts the movie side when its measured size allows and otherwise
-    uses a sort-merge join whose skewed partitions (one hot movie) AQE splits.
+    This is the one join that keeps rating granularity, so a hot movie would
+    load one task: the movie side is broadcast when a bounded count allows,
+    otherwise hot movies are salted across partitions (see ``joins``).
     """
-    return (valid_ratings(ratings).join(movies.select("movie_id", "title"), "movie_id")
+    return (join_dimension(valid_ratings(ratings), movies.select("movie_id", "title"), "movie_id")
             .select("user_id", "movie_id", "title", "rating", "rated_at"))
 
 

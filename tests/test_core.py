@@ -32,3 +32,15 @@ def test_snapshots_replace_and_ignore_uncommitted(spark, tmp_path):
     # A snapshot folder without a commit marker (a crashed write) is never read.
     os.makedirs(os.path.join(root, "t", "v-99999999999999999999-crashed"))
     assert latest_snapshot(spark, root, "t") == second
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tessera.operators.joins import hot_keys, join_dimension, salted_join
+    # Made-up facts: key 1 holds most rows, key 9 has no dimension row.
+    fact = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0), (3, 1), (9, 2)], "k int, v int")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, name string")
+    plain = sorted(fact.join(dim, "k").collect())
+    assert hot_keys(fact, "k", 0.5) == [1]
+    assert sorted(salted_join(fact, dim, "k", [1], salts=8).collect()) == plain
+    assert sorted(join_dimension(fact, dim, "k", max_broadcast_rows=0, hot_share=0.5).collect()) == plain
+    assert sorted(join_dimension(fact, dim, "k").collect()) == plain

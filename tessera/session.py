@@ -25,6 +25,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized to the input volume, for a cluster session builder.
+
+    Shuffle partitions are set so a partition of the largest shuffle holds
+    about ``target_partition_bytes`` before AQE coalesces small ones; scans
+    split files into ``target_partition_bytes`` pieces; skewed join partitions
+    above four times the target are split.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    settings = dict(RECOMMENDED_CONF)
+    settings.update({
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    })
+    return settings
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
                   app_name: str = "tessera") -> SparkSession:
     """A local session with the recommended settings (for tests and demos)."""

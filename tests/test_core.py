@@ -44,3 +44,11 @@ def test_salted_join_equals_plain_join(spark):
     assert sorted(salted_join(fact, dim, "k", [1], salts=8).collect()) == plain
     assert sorted(join_dimension(fact, dim, "k", max_broadcast_rows=0, hot_share=0.5).collect()) == plain
     assert sorted(join_dimension(fact, dim, "k").collect()) == plain
+
+
+def test_cluster_settings_scale_with_input():
+    from tessera.session import cluster_settings
+    small, big = cluster_settings(10 << 30), cluster_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

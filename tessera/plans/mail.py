@@ -22,7 +22,8 @@ from tessera.operators import evaluation, mail, naive_bayes
 from tessera.operators.ranking import head_rows
 from tessera.session import output_root, shared_dir
 from tessera.sources.tables import publish, read_published, read_table
-from tessera.sources.text import read_lines, read_whole_files
+from tessera.sources.raw import read_label_file
+from tessera.sources.text import read_whole_files
 
 SPLITS = (mail.TRAIN, mail.VALIDATION)
 TEST_PREFIX = "TESTING/"
@@ -216,8 +217,7 @@ def spam_classifier(spark: SparkSession, tables_dir: str, out_root: str | None =
 def spam_classifier_from_files(spark: SparkSession, mail_root: str, label_file: str,
                                out_root: str) -> DataFrame:
     """The spam job over a folder of mail files and a text label file."""
-    return run_spam_job(spark, read_whole_files(spark, mail_root),
-                        read_lines(spark, label_file).withColumnRenamed("value", "line"), out_root)
+    return run_spam_job(spark, read_whole_files(spark, mail_root), read_label_file(spark, label_file), out_root)
 
 
 def score_mails(spark: SparkSession, mails: DataFrame, model_root: str, out_root: str,

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.sources import schemas
-from tessera.sources.text import read_delimited, read_lines
+from tessera.sources.text import read_delimited, read_json, read_lines
 
 
 def split_fields(line, sep: str) -> Column:
@@ -104,3 +105,17 @@ def read_header_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame
         split_fields(F.translate("value", '"', ""), sep).alias("fields"))
     return filter_arity(body, "fields", len(names)).select(
         *[F.col("fields")[i].alias(name) for i, name in enumerate(names)])
+
+
+def read_chatlogs_json(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines chat logs as the chatlogs table.
+
+    The account number is read as text and converted leniently, so records
+    that write it as a number or as a numeric string both load; anything else
+    becomes null.  All other fields use the declared nested schema.
+    """
+    lenient = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "account_num" else f
+                            for f in schemas.CHATLOGS.fields])
+    records = read_json(spark, path, lenient)
+    return records.withColumn("account_num", F.col("account_num").try_cast("bigint")).select(
+        *schemas.CHATLOGS.fieldNames())

@@ -45,9 +45,18 @@ def ingest_lines(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
             .trigger(availableNow=True).start())
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_lines_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The committed rows of an ingested line table."""
-    return spark.read.parquet(table_dir).select(*LINE_COLUMNS)
+    """The committed rows of an ingested line table (empty before the first batch)."""
+    schema = "line_id bigint, file_name string, line_no int, value string"
+    if not _exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_dir).select(*LINE_COLUMNS)
 
 
 def running_word_counts(spark: SparkSession, source_dir: str, counts_dir: str, checkpoint_dir: str,
@@ -66,5 +75,8 @@ def running_word_counts(spark: SparkSession, source_dir: str, counts_dir: str, c
 
 def read_word_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """word and n: the current count of every word (the largest count emitted for it)."""
-    emitted = spark.read.schema("word string, n bigint, batch_id bigint").parquet(counts_dir)
+    schema = "word string, n bigint, batch_id bigint"
+    if not _exists(spark, counts_dir):
+        return spark.createDataFrame([], "word string, n bigint")
+    emitted = spark.read.schema(schema).parquet(counts_dir)
     return emitted.groupBy("word").agg(F.max("n").alias("n"))

@@ -42,3 +42,22 @@ def test_lemmas_and_stopwords(spark):
     stop = spark.createDataFrame([("the",)], "term string")
     got = rows_of(mail.term_counts(terms, lemmas=lemmas, stopwords=stop))
     assert got == [("m", "cat", 1.0), ("m", "run", 2.0)]
+
+
+def test_chatlogs_json_with_text_account_numbers(spark, tmp_path):
+    # Made-up chat records: the account number as a number, as text, and as junk.
+    path = tmp_path / "chats.json"
+    path.write_text(
+        '{"conversation_id": "1", "account_num": 12, "agent_name": "A", "messages": []}\n'
+        '{"conversation_id": "2", "account_num": "999", "agent_name": "B",'
+        ' "messages": [{"seq": 1, "sender": "agent", "sent_at": "2020-01-01T00:00:00", "text": "hi"}]}\n'
+        '{"conversation_id": "3", "account_num": "n/a", "agent_name": "C"}\n')
+    got = {r.conversation_id: (r.account_num, len(r.messages or [])) for r in
+           raw.read_chatlogs_json(spark, str(path)).collect()}
+    assert got == {"1": (12, 0), "2": (999, 1), "3": (None, 0)}
+
+
+def test_stream_tables_read_empty_before_first_batch(spark, tmp_path):
+    from tessera.streaming import lines
+    assert lines.read_lines_table(spark, str(tmp_path / "none")).count() == 0
+    assert lines.read_word_counts(spark, str(tmp_path / "none")).count() == 0

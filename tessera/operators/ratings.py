@@ -108,6 +108,17 @@ def top_count_of(stats: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
             .select("rank", "movie_id", "title", "n"))
 
 
+def top_by_count_cached(ratings: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
+    """``top_by_count`` with the k-row cut persisted (bounded by k rows).
+
+    The first action aggregates the ratings; later actions on the result (a
+    report that reads it several times) only join the cached k rows to titles.
+    """
+    ranked = top_k(rating_counts(ratings), [F.col("n").desc(), F.col("movie_id").asc()], k).persist()
+    return (movies.select("movie_id", "title").join(F.broadcast(ranked), "movie_id")
+            .select("rank", "movie_id", "title", "n"))
+
+
 def bottom_by_count(ratings: DataFrame, movies: DataFrame,
                     min_count: int = 100, k: int = 10) -> DataFrame:
     return bottom_count_of(movie_stats(ratings), movies, min_count, k)

@@ -93,3 +93,9 @@ def test_load_ratings_quarantine(tiny, spark, tmp_path):
     counts = {r.status: r.n for r in tagged.groupBy("status").agg({"*": "count"})
               .withColumnRenamed("count(1)", "n").collect()}
     assert counts == {"valid": 355, "quarantined": 4}
+
+
+def test_cached_variant_gives_the_same_rows(tiny):
+    ratings, movies = tiny
+    cached = ops.top_by_count_cached(ratings, movies, k=3)
+    assert rows_of(cached) == rows_of(ops.top_by_count(ratings, movies, k=3)) == rows_of(cached)

@@ -18,3 +18,12 @@ def hash_keep(key, fraction: float, seed: int) -> Column:
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
     bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
     return bucket < F.lit(fraction * 2 ** 32)
+
+
+def sample_rows(df, fraction: float, seed: int, key: str | None = None):
+    """A ``fraction`` of the rows: by key hash when ``key`` is given (reproducible
+    anywhere), else Spark's Bernoulli sample with ``seed`` (reproducible for the
+    same input partitioning)."""
+    if key is not None:
+        return df.where(hash_keep(key, fraction, seed))
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.loading import first_reason, with_status
+from tessera.operators.sql import sql_view
 
 DEFAULT_AGENTS = ("Liesl Varrow", "Teodor Pryce-Allard")
 
@@ -35,15 +36,15 @@ def list_columns(spark: SparkSession, records: DataFrame) -> DataFrame:
     return spark.createDataFrame(list(enumerate(names, start=1)), "position int, name string")
 
 
-def project_attribute(records: DataFrame, attr: str = "agent_name") -> DataFrame:
-    """One chosen field of every record, as text, in a column named value."""
-    return records.select(F.col(attr).cast("string").alias("value"))
+def project_attribute(records: DataFrame, attr: str = "agent_name", n: int | None = None) -> DataFrame:
+    """One chosen field of every record (or of the first ``n``), as text, in a column named value."""
+    values = records.select(F.col(attr).cast("string").alias("value"))
+    return values if n is None else values.limit(n)
 
 
 def sql_select(spark: SparkSession, records: DataFrame, view: str = "chatlogs") -> DataFrame:
     """Register the records as a SQL view and select them whole."""
-    records.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT * FROM {view}")
+    return sql_view(spark, records, view, f"SELECT * FROM {view}")
 
 
 def agent_conversations(records: DataFrame, agents: Sequence[str] = DEFAULT_AGENTS,
@@ -53,9 +54,10 @@ def agent_conversations(records: DataFrame, agents: Sequence[str] = DEFAULT_AGEN
             .select("account_num", "conversation_id"))
 
 
-def agent_messages(records: DataFrame, agent: str = DEFAULT_AGENTS[0]) -> DataFrame:
-    """agent_name and the nested messages of every record of one agent."""
-    return records.where(F.col("agent_name") == agent).select("agent_name", "messages")
+def agent_messages(records: DataFrame, agent: str = DEFAULT_AGENTS[0], n: int | None = None) -> DataFrame:
+    """agent_name and the nested messages of every record of one agent (or the first ``n``)."""
+    found = records.where(F.col("agent_name") == agent).select("agent_name", "messages")
+    return found if n is None else found.limit(n)
 
 
 def category_conversations(records: DataFrame, category: str = "Device",

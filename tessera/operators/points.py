@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import DECIMAL_PATTERN
-from tessera.functions.sampling import hash_keep
+from tessera.functions.sampling import sample_rows
 from tessera.operators.loading import first_reason, with_status
 
 
@@ -38,7 +38,7 @@ def check_points(raw: DataFrame) -> DataFrame:
 
 def sample_points(points: DataFrame, fraction: float = 0.2, seed: int = 42,
                   key: str = "point_id") -> DataFrame:
-    return points.where(hash_keep(key, fraction, seed))
+    return sample_rows(points, fraction, seed, key=key)
 
 
 def class_feature_sample(sample: DataFrame, classes=(0.0, 1.0)) -> DataFrame:

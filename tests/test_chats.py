@@ -74,3 +74,12 @@ def test_json_round_trip(spark, records, tmp_path):
     records.write.json(path)
     back = read_json(spark, path, schemas.CHATLOGS)
     assert rows_of(back) == rows_of(records)
+
+
+def test_limits_and_sql_view(spark, records):
+    from tessera.operators.sql import sql_view
+    assert ops.project_attribute(records, "account_num", n=2).count() == 2
+    assert ops.agent_messages(records, "Liesl Varrow", n=1).count() == 1
+    got = sql_view(spark, records, "chat_test_view",
+                   "SELECT count(*) AS n FROM chat_test_view WHERE agent_name = :agent", agent="Liesl Varrow")
+    assert got.collect()[0].n == 3

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.sources.tables import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -35,12 +35,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 def global_position(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Every row of ``df`` with its 1-based position in ``order`` (no gaps).
 
-    ``order`` must be total.  The sorted, id-tagged rows are checkpointed to
+    ``order`` must be total.  The sorted, id-tagged rows are written once to
     the shared folder so the ids are fixed even if an executor is lost while
     the offsets are being computed.
     """
-    shared_dir(df.sparkSession)  # makes sure a reliable checkpoint folder is set
-    tagged = df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id()).checkpoint()
+    tagged = materialize(df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id()), "ranked")
     part = F.shiftright(F.col("_mono"), _POSITION_BITS)
     local = F.col("_mono").bitwiseAND((1 << _POSITION_BITS) - 1)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

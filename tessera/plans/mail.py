@@ -20,8 +20,8 @@ from tessera.functions.sampling import hash_keep
 from tessera.functions.text import label_name
 from tessera.operators import evaluation, mail, naive_bayes
 from tessera.operators.ranking import head_rows
-from tessera.session import output_root, shared_dir
-from tessera.sources.tables import publish, read_published, read_table
+from tessera.session import output_root
+from tessera.sources.tables import materialize, publish, read_published, read_table
 from tessera.sources.raw import read_label_file
 from tessera.sources.text import read_whole_files
 
@@ -43,27 +43,26 @@ class SpamData:
 
 
 def prepare(mails: DataFrame, label_lines: DataFrame, cut: str = "TRAIN_8",
-            min_count: int = 11, min_nonzeros: int = 2, materialize: bool = False,
+            min_count: int = 11, min_nonzeros: int = 2, write_stages: bool = False,
             lemmas: DataFrame | None = None, stopwords: DataFrame | None = None) -> SpamData:
     """Build every stage up to the training points.
 
     ``lemmas`` (term, lemma) and ``stopwords`` (term) optionally normalise
-    terms.  With ``materialize`` the per-mail term counts and the bag of
-    words are checkpointed to the shared folder, because vocabulary, training
+    terms.  With ``write_stages`` the per-mail term counts and the bag of
+    words are written once to the shared folder, because vocabulary, training
     and prediction all read them.
     """
     labels, quarantine = mail.resolve_labels(mail.check_label_lines(label_lines))
     labelled = mail.split_by_name(mail.join_mail_labels(labels, mails), cut)
     counts = mail.term_counts(mail.mail_terms(mails), lemmas=lemmas, stopwords=stopwords)
-    if materialize:
-        shared_dir(mails.sparkSession)
-        counts = counts.checkpoint()
+    if write_stages:
+        counts = materialize(counts, "term-counts")
     train_names = labelled.where(F.col("split") == mail.TRAIN).select("name")
     corpus = mail.corpus_term_counts(counts.join(train_names, "name", "left_semi"))
     vocabulary = mail.build_vocabulary(corpus, min_count)
     bow = mail.bag_of_words(counts, vocabulary)
-    if materialize:
-        bow = bow.checkpoint()
+    if write_stages:
+        bow = materialize(bow, "bag-of-words")
     kept = mail.nonzero_counts(bow, min_nonzeros)
     points = labelled.join(kept.select("name"), "name", "left_semi").select("name", "label", "split")
     return SpamData(labels, quarantine, labelled, counts, vocabulary, bow, kept, points)
@@ -80,9 +79,9 @@ def predictions(data: SpamData, model: DataFrame) -> DataFrame:
     return data.points.join(predicted, "name").select("name", "split", "label", "prediction")
 
 
-def _data(spark: SparkSession, tables_dir: str, materialize: bool = False) -> SpamData:
+def _data(spark: SparkSession, tables_dir: str, write_stages: bool = False) -> SpamData:
     return prepare(read_table(spark, tables_dir, "mails"), read_table(spark, tables_dir, "mail_labels"),
-                   materialize=materialize)
+                   write_stages=write_stages)
 
 
 # --- Queries over a folder of tables. ----------------------------------------
@@ -158,7 +157,7 @@ def drop_sparse_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_mail_naive_bayes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Naive Bayes parameters, published with the vocabulary for later scoring."""
     out_root = out_root or output_root(spark, "train_mail_naive_bayes")
-    data = _data(spark, tables_dir, materialize=True)
+    data = _data(spark, tables_dir, write_stages=True)
     publish(data.vocabulary, out_root, "vocabulary")
     model = train(data)
     path = publish(model, out_root, "model")
@@ -169,7 +168,7 @@ def train_mail_naive_bayes(spark: SparkSession, tables_dir: str, out_root: str |
 
 
 def spam_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    data = _data(spark, tables_dir, materialize=True)
+    data = _data(spark, tables_dir, write_stages=True)
     return predictions(data, train(data))
 
 
@@ -193,11 +192,11 @@ def run_spam_job(spark: SparkSession, mails: DataFrame, label_lines: DataFrame,
     shares) and accuracies under ``out_root``; returns the confusion cells
     with their split's accuracy.
     """
-    data = prepare(mails, label_lines, cut=cut, materialize=True)
+    data = prepare(mails, label_lines, cut=cut, write_stages=True)
     publish(data.label_quarantine, out_root, "label_quarantine")
     publish(data.vocabulary, out_root, "vocabulary")
     model = spark.read.parquet(publish(train(data), out_root, "model"))
-    preds = predictions(data, model).checkpoint()
+    preds = materialize(predictions(data, model), "predictions")
     confusion = evaluation.confusion_matrix(preds, SPLITS)
     accuracy = evaluation.accuracy_by_split(preds, SPLITS)
     report = confusion.join(accuracy.select("split", "accuracy"), "split").select(

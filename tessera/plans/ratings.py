@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from tessera.operators import loading
 from tessera.operators import ratings as ops
-from tessera.session import output_root, shared_dir
-from tessera.sources.tables import publish, read_table
+from tessera.session import output_root
+from tessera.sources.tables import materialize, publish, read_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -108,13 +108,12 @@ def rating_count_report(spark: SparkSession, tables_dir: str, out_root: str | No
     """The whole rating job: four ranked sections plus the totals row, published.
 
     Sections: most and least rated movies, highest and lowest rating sums.
-    The per-movie statistics are computed once and checkpointed to the shared
+    The per-movie statistics are computed once and written to the shared
     folder, so the four rankings and the totals reuse them.
     """
     out_root = out_root or output_root(spark, "rating_count_report")
     ratings, movies = _inputs(spark, tables_dir)
-    shared_dir(spark)
-    stats = ops.movie_stats(ratings).checkpoint()
+    stats = materialize(ops.movie_stats(ratings), "movie-stats")
     sections = []
     for name, ranked, value in (
             ("top_count", ops.top_count_of(stats, movies), "n"),

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import shared_dir
 from tessera.sources import schemas
 
 SNAPSHOT_PREFIX = "v-"
@@ -80,3 +81,16 @@ def read_published(spark: SparkSession, root: str, name: str,
     if path is None:
         raise FileNotFoundError(f"no committed snapshot of {name!r} under {root}")
     return spark.read.format(fmt).load(path)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint and survives executor
+    loss, since the data sits in shared storage; it is one plain Parquet write,
+    and later stages read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/stages/{label}-{_new_snapshot_name()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

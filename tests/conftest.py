@@ -36,16 +36,20 @@ def tables_dir() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(tables_dir):
+def duck_over(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(tables_dir):
+    return duck_over(tables_dir)
+
+
 def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)

@@ -17,6 +17,7 @@ from tessera.operators.joins import join_dimension
 from tessera.operators.loading import first_reason, with_status
 from tessera.operators.ranking import global_position, top_k
 
+
 def valid_rating():
     """True for a rating from 1 to 5 (null and other values are not valid)."""
     return F.col("rating").between(1, 5)
@@ -70,8 +71,9 @@ def rating_totals(ratings: DataFrame, movies: DataFrame,
                   min_count: int = 100, min_sum: int = 100, stats: DataFrame | None = None) -> DataFrame:
     """One row: all rating rows, valid ratings, movies, and threshold passers.
 
-    Each source is reduced to one partial row, and the partial rows are summed,
-    so the totals need no join between the sources.
+    Ratings, movies and the per-movie statistics are each reduced to one
+    partial row and the partial rows are summed, so combining the totals
+    needs no join.
     """
     zero = F.lit(0).cast("bigint")
     from_ratings = ratings.agg(

@@ -46,6 +46,7 @@ def category_values(train: DataFrame, columns=CATEGORICAL) -> DataFrame:
 
 
 def category_cardinalities(values: DataFrame) -> DataFrame:
+    """column and n_values, its number of distinct training values."""
     return values.groupBy("column").agg(F.count(F.lit(1)).alias("n_values"))
 
 

@@ -62,6 +62,7 @@ def agent_messages(records: DataFrame, agent: str = DEFAULT_AGENTS[0], n: int |
 
 def category_conversations(records: DataFrame, category: str = "Device",
                            max_account: int = 1000) -> DataFrame:
+    """category, agent_name and conversation_id of one category below an account bound."""
     return (records.where((F.col("category") == category) & (F.col("account_num") < max_account))
             .select("category", "agent_name", "conversation_id"))
 

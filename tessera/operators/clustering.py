@@ -29,11 +29,13 @@ def check_flowers(raw: DataFrame) -> DataFrame:
 
 
 def fit(points: DataFrame, k: int = 3, max_iter: int = 100, seed: int = 1) -> KMeansModel:
+    """Fit k-means on the ``features`` lists (tolerance 0: stop when no centre moves)."""
     data = points.select(to_vector("features").alias("features"))
     return KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0).fit(data)
 
 
 def centers(model: KMeansModel) -> list[list[float]]:
+    """The fitted centres as lists of floats."""
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
 

@@ -41,6 +41,7 @@ def register_genre_table(movies: DataFrame, view: str = GENRE_VIEW) -> DataFrame
 
 
 def distinct_genres(movies: DataFrame) -> DataFrame:
+    """Every distinct genre piece."""
     return explode_genres(movies).select("genre").distinct()
 
 
@@ -80,12 +81,14 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def top_genres_by_rating_count(ratings: DataFrame, movies: DataFrame, k: int = 5) -> DataFrame:
+    """Genres whose movies received the most valid ratings."""
     stats = genre_rating_stats(ratings, movies)
     return top_k(stats, [F.col("n_ratings").desc(), F.col("genre").asc()], k).select(
         "rank", "genre", "n_ratings")
 
 
 def top_genres_by_mean_rating(ratings: DataFrame, movies: DataFrame, k: int = 5) -> DataFrame:
+    """Genres with the best mean over all valid ratings of their movies."""
     stats = genre_rating_stats(ratings, movies).withColumn(
         "mean_rating", F.col("total").cast("double") / F.col("n_ratings"))
     return top_k(stats, [F.col("mean_rating").desc(), F.col("genre").asc()], k).select(

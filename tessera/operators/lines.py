@@ -13,6 +13,7 @@ from tessera.functions.text import tokenize
 
 
 def tokenize_lines(lines: DataFrame, key: str = "line_id", text: str = "value") -> DataFrame:
+    """``key`` and the whitespace tokens of each line."""
     return lines.select(key, tokenize(text).alias("tokens"))
 
 

@@ -33,6 +33,7 @@ def first_reason(checks: Sequence[tuple[Column, str]]) -> Column:
 
 
 def with_status(df: DataFrame, reason: Column) -> DataFrame:
+    """Adds ``reason`` and ``status`` (valid or quarantined) to every row."""
     return (df.withColumn("reason", reason)
             .withColumn("status", F.when(F.col("reason").isNull(), F.lit(VALID))
                         .otherwise(F.lit(QUARANTINED))))

@@ -32,10 +32,12 @@ def fit(points: DataFrame, reg: float = 0.0, max_iter: int = 1000, tol: float =
 
 
 def weights(model: LogisticRegressionModel) -> list[float]:
+    """The fitted weights, one per feature."""
     return [float(w) for w in model.coefficients.toArray()]
 
 
 def margin(features: Column, w: list[float]) -> Column:
+    """w . x for a feature-list column."""
     coefficients = F.array(*[F.lit(x) for x in w])
     return F.aggregate(F.zip_with(features, coefficients, lambda x, c: x * c), F.lit(0.0),
                        lambda a, b: a + b)

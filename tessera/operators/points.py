@@ -38,6 +38,7 @@ def check_points(raw: DataFrame) -> DataFrame:
 
 def sample_points(points: DataFrame, fraction: float = 0.2, seed: int = 42,
                   key: str = "point_id") -> DataFrame:
+    """A reproducible key-hash sample of the points."""
     return sample_rows(points, fraction, seed, key=key)
 
 

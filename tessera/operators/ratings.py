@@ -24,6 +24,7 @@ def valid_rating():
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """Rows whose rating is from 1 to 5."""
     return ratings.where(valid_rating())
 
 
@@ -34,18 +35,22 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
+    """movie_id and n, its number of valid ratings."""
     return movie_stats(ratings).select("movie_id", "n")
 
 
 def rating_sums(ratings: DataFrame) -> DataFrame:
+    """movie_id and total, the sum of its valid ratings."""
     return movie_stats(ratings).select("movie_id", "total")
 
 
 def with_mean(stats: DataFrame) -> DataFrame:
+    """Adds mean_rating = total / n (a true division)."""
     return stats.withColumn("mean_rating", F.col("total").cast("double") / F.col("n"))
 
 
 def rating_averages(ratings: DataFrame) -> DataFrame:
+    """movie_id, n and mean_rating."""
     return with_mean(movie_stats(ratings)).select("movie_id", "n", "mean_rating")
 
 
@@ -55,15 +60,18 @@ def attach_titles(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def titled_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per-movie n and total for movies that have a title."""
     return attach_titles(movie_stats(ratings), movies)
 
 
 def movies_with_min_count(ratings: DataFrame, movies: DataFrame, min_count: int = 100) -> DataFrame:
+    """Titled movies with n >= ``min_count``."""
     return (titled_stats(ratings, movies).where(F.col("n") >= min_count)
             .select("movie_id", "title", "n"))
 
 
 def movies_with_min_sum(ratings: DataFrame, min_sum: int = 100) -> DataFrame:
+    """Rated movies with total >= ``min_sum``, titled or not."""
     return movie_stats(ratings).where(F.col("total") >= min_sum).select("movie_id", "total")
 
 
@@ -96,6 +104,7 @@ def rating_totals(ratings: DataFrame, movies: DataFrame,
 
 
 def top_by_count(ratings: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
+    """Most rated movies: k ids cut by (n desc, id), then titled."""
     return top_count_of(movie_stats(ratings), movies, k)
 
 
@@ -123,32 +132,38 @@ def top_by_count_cached(ratings: DataFrame, movies: DataFrame, k: int = 20) -> D
 
 def bottom_by_count(ratings: DataFrame, movies: DataFrame,
                     min_count: int = 100, k: int = 10) -> DataFrame:
+    """Least rated titled movies among those with n >= ``min_count``."""
     return bottom_count_of(movie_stats(ratings), movies, min_count, k)
 
 
 def bottom_count_of(stats: DataFrame, movies: DataFrame,
                     min_count: int = 100, k: int = 10) -> DataFrame:
+    """``bottom_by_count`` over precomputed per-movie ``stats``."""
     passing = attach_titles(stats, movies).where(F.col("n") >= min_count)
     order = [F.col("n").asc(), F.col("title").asc(), F.col("movie_id").asc()]
     return top_k(passing, order, k).select("rank", "movie_id", "title", "n")
 
 
 def top_by_sum(ratings: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
+    """Titled movies with the highest total (ties: title, then id, descending)."""
     return top_sum_of(movie_stats(ratings), movies, k)
 
 
 def top_sum_of(stats: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
+    """``top_by_sum`` over precomputed per-movie ``stats``."""
     order = [F.col("total").desc(), F.col("title").desc(), F.col("movie_id").desc()]
     return top_k(attach_titles(stats, movies), order, k).select("rank", "movie_id", "title", "total")
 
 
 def bottom_by_sum(ratings: DataFrame, movies: DataFrame,
                   min_sum: int = 100, k: int = 10) -> DataFrame:
+    """Titled movies with the lowest total among those with total >= ``min_sum``."""
     return bottom_sum_of(movie_stats(ratings), movies, min_sum, k)
 
 
 def bottom_sum_of(stats: DataFrame, movies: DataFrame,
                   min_sum: int = 100, k: int = 10) -> DataFrame:
+    """``bottom_by_sum`` over precomputed per-movie ``stats``."""
     passing = attach_titles(stats, movies).where(F.col("total") >= min_sum)
     order = [F.col("total").asc(), F.col("title").asc(), F.col("movie_id").asc()]
     return top_k(passing, order, k).select("rank", "movie_id", "title", "total")
@@ -156,6 +171,7 @@ def bottom_sum_of(stats: DataFrame, movies: DataFrame,
 
 def top_by_average(ratings: DataFrame, movies: DataFrame,
                    min_count: int = 100, k: int = 20) -> DataFrame:
+    """Titled movies with the highest mean among those with n >= ``min_count``."""
     passing = with_mean(titled_stats(ratings, movies)).where(F.col("n") >= min_count)
     order = [F.col("mean_rating").desc(), F.col("title").desc(), F.col("movie_id").desc()]
     return top_k(passing, order, k).select("rank", "movie_id", "title", "n", "mean_rating")
@@ -163,6 +179,7 @@ def top_by_average(ratings: DataFrame, movies: DataFrame,
 
 def bottom_by_average(ratings: DataFrame, movies: DataFrame,
                       min_count: int = 100, k: int = 10) -> DataFrame:
+    """Titled movies with the lowest mean among those with n >= ``min_count``."""
     passing = with_mean(titled_stats(ratings, movies)).where(F.col("n") >= min_count)
     order = [F.col("mean_rating").asc(), F.col("title").asc(), F.col("movie_id").asc()]
     return top_k(passing, order, k).select("rank", "movie_id", "title", "n", "mean_rating")

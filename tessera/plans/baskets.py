@@ -24,10 +24,12 @@ def load_baskets(spark: SparkSession, tables_dir: str, out_root: str | None = No
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every itemset in at least 1% of the baskets: items, size, freq."""
     return ops.frequent_itemsets(_items(spark, tables_dir), MIN_SUPPORT)
 
 
 def rank_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent itemsets of two or more items, ranked by falling frequency."""
     return ops.rank_itemsets(ops.frequent_itemsets(_items(spark, tables_dir), MIN_SUPPORT))
 
 

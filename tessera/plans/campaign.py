@@ -54,24 +54,29 @@ def load_campaign_calls(spark: SparkSession, tables_dir: str, out_root: str | No
 
 
 def campaign_category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct training values of each categorical field (and the label)."""
     return ops.category_values(_train(_calls(spark, tables_dir)))
 
 
 def campaign_category_cardinalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct training values per categorical field."""
     return ops.category_cardinalities(ops.category_values(_train(_calls(spark, tables_dir))))
 
 
 def campaign_category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ordinal code of every call's categorical values, learned on training calls."""
     calls = _calls(spark, tables_dir)
     codes = ops.category_codes(ops.category_values(_train(calls)))
     return ops.call_codes(calls, codes)
 
 
 def campaign_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every call as a label and twenty features in file order."""
     return _points(spark, tables_dir)
 
 
 def campaign_feature_minimums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Element-wise minimum of the training feature lists, one row per position."""
     train = _train(_points(spark, tables_dir))
     mins = train.agg(*[F.min(F.col("features")[j]).alias(f"m{j}") for j in range(len(ops.FEATURES))])
     return mins.select(F.explode(F.array(*[
@@ -80,6 +85,7 @@ def campaign_feature_minimums(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def campaign_shifted_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature lists minus the training minimums (test values may turn negative)."""
     return _shifted(spark, tables_dir)
 
 
@@ -96,10 +102,12 @@ def _logistic_predictions(shifted: DataFrame, w: list[float] | None = None) -> D
 
 
 def campaign_naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes, trained on shifted training calls, predicting every test call."""
     return _naive_bayes_predictions(_shifted(spark, tables_dir))
 
 
 def campaign_logistic_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """L2 logistic regression (no intercept), trained on shifted training calls, predicting test calls."""
     return _logistic_predictions(_shifted(spark, tables_dir))
 
 

@@ -25,26 +25,32 @@ def load_chatlogs(spark: SparkSession, tables_dir: str, out_root: str | None = N
 
 
 def chatlog_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level field names of the records, numbered in code-point order."""
     return ops.list_columns(spark, _records(spark, tables_dir))
 
 
 def chatlog_attribute(spark: SparkSession, tables_dir: str, attr: str = "agent_name") -> DataFrame:
+    """One chosen field of every record, as text."""
     return ops.project_attribute(_records(spark, tables_dir), attr)
 
 
 def chatlog_sql_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record, selected whole through a named SQL view."""
     return ops.sql_select(spark, _records(spark, tables_dir))
 
 
 def agent_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account and conversation of the two agents' conversations below account 1000."""
     return ops.agent_conversations(_records(spark, tables_dir))
 
 
 def agent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nested messages of every conversation of one agent."""
     return ops.agent_messages(_records(spark, tables_dir))
 
 
 def device_conversation_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The agents' low-account conversations that are also Device conversations."""
     return ops.device_conversation_join(_records(spark, tables_dir))
 
 

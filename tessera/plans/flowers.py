@@ -47,6 +47,7 @@ def flower_kmeans_centers(spark: SparkSession, tables_dir: str, out_root: str |
 
 
 def flower_kmeans_assign(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Nearest cluster of every complete flower, beside its species."""
     points = _complete(spark, tables_dir)
     return ops.assign(points, _fit_centers(points, seed=seed))
 

@@ -30,34 +30,41 @@ def load_movies(spark: SparkSession, tables_dir: str, out_root: str | None = Non
 
 
 def genre_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per movie and distinct genre, registered as the view genre_table."""
     return ops.register_genre_table(_movies(spark, tables_dir))
 
 
 def movies_in_genre(spark: SparkSession, tables_dir: str, genre: str = "Comedy") -> DataFrame:
+    """Movies of one genre (exact match) from the genre view."""
     ops.register_genre_table(_movies(spark, tables_dir))
     return ops.movies_in_genre(spark, genre)
 
 
 def distinct_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct genre across all movies."""
     return ops.distinct_genres(_movies(spark, tables_dir))
 
 
 def top_genres_by_movie_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five genres with the most movies."""
     ops.register_genre_table(_movies(spark, tables_dir))
     return ops.top_genres_by_movie_count(spark)
 
 
 def top_genres_by_mean_movie_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five genres with the highest mean movie id."""
     ops.register_genre_table(_movies(spark, tables_dir))
     return ops.top_genres_by_mean_movie_id(spark)
 
 
 def top_genres_by_rating_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five genres whose movies received the most valid ratings."""
     return ops.top_genres_by_rating_count(read_table(spark, tables_dir, "ratings"),
                                           _movies(spark, tables_dir))
 
 
 def top_genres_by_mean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five genres with the best mean valid rating over their movies' ratings."""
     return ops.top_genres_by_mean_rating(read_table(spark, tables_dir, "ratings"),
                                          _movies(spark, tables_dir))
 

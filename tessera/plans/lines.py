@@ -9,14 +9,17 @@ from tessera.sources.tables import read_table
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line with its whitespace tokens."""
     return ops.tokenize_lines(read_table(spark, tables_dir, "doc_lines"))
 
 
 def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token occurrence paired with the count one."""
     return ops.word_pairs(read_table(spark, tables_dir, "doc_lines"))
 
 
 def line_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus frequency of every token."""
     return ops.word_counts(read_table(spark, tables_dir, "doc_lines"))
 
 

@@ -69,11 +69,13 @@ def prepare(mails: DataFrame, label_lines: DataFrame, cut: str = "TRAIN_8",
 
 
 def train(data: SpamData) -> DataFrame:
+    """Naive Bayes model rows from the kept training mails."""
     train_points = data.points.where(F.col("split") == mail.TRAIN)
     return naive_bayes.train_sparse(train_points, data.bow, data.vocabulary)
 
 
 def predictions(data: SpamData, model: DataFrame) -> DataFrame:
+    """Predicted class of every kept labelled mail beside its label and split."""
     kept_bow = data.bow.join(data.points.select("name"), "name", "left_semi")
     predicted = naive_bayes.predict_sparse(kept_bow, model)
     return data.points.join(predicted, "name").select("name", "split", "label", "prediction")
@@ -117,22 +119,27 @@ def spam_scoring_preview(spark: SparkSession, tables_dir: str, fraction: float =
 
 
 def clean_mail_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail text with line feeds and angle and square brackets deleted."""
     return mail.clean_mail_text(read_table(spark, tables_dir, "mails"))
 
 
 def normalize_mail_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each mail's terms: lower-cased letter runs of 2 to 15 letters."""
     return mail.mail_terms(read_table(spark, tables_dir, "mails"))
 
 
 def join_mail_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each labelled mail with its label and body."""
     return _data(spark, tables_dir).labelled.select("name", "label", "body")
 
 
 def split_mails_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled mails split into train and validation by file name."""
     return _data(spark, tables_dir).labelled.select("name", "label", "split")
 
 
 def mail_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus frequency of every term over the training mails."""
     data = _data(spark, tables_dir)
     train_names = data.labelled.where(F.col("split") == mail.TRAIN).select("name")
     return mail.corpus_term_counts(data.counts.join(train_names, "name", "left_semi"))
@@ -147,10 +154,12 @@ def build_vocabulary(spark: SparkSession, tables_dir: str, out_root: str | None
 
 
 def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary-term counts of every mail as sparse rows."""
     return _data(spark, tables_dir).bow
 
 
 def drop_sparse_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mails with at least two distinct vocabulary terms."""
     return _data(spark, tables_dir).kept
 
 
@@ -168,19 +177,23 @@ def train_mail_naive_bayes(spark: SparkSession, tables_dir: str, out_root: str |
 
 
 def spam_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes class of every kept training and validation mail."""
     data = _data(spark, tables_dir, write_stages=True)
     return predictions(data, train(data))
 
 
 def spam_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail counts by split, true class and predicted class, zeros included."""
     return evaluation.confusion_matrix(spam_predictions(spark, tables_dir), SPLITS)
 
 
 def spam_normalized_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each confusion cell over its true-class total."""
     return evaluation.normalized_confusion(spam_confusion_matrix(spark, tables_dir))
 
 
 def spam_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of correctly classified mails per split."""
     return evaluation.accuracy_by_split(spam_predictions(spark, tables_dir), SPLITS)
 
 
@@ -208,6 +221,7 @@ def run_spam_job(spark: SparkSession, mails: DataFrame, label_lines: DataFrame,
 
 
 def spam_classifier(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The whole spam job over the mail tables; see ``run_spam_job``."""
     out_root = out_root or output_root(spark, "spam_classifier")
     return run_spam_job(spark, read_table(spark, tables_dir, "mails"),
                         read_table(spark, tables_dir, "mail_labels"), out_root)

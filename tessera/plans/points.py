@@ -44,14 +44,17 @@ def point_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible 20% key-hash sample of the valid points."""
     return ops.sample_points(_points(spark, tables_dir))
 
 
 def class_feature_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First two coordinates of sampled points of classes 0 and 1."""
     return ops.class_feature_sample(ops.sample_points(_points(spark, tables_dir)))
 
 
 def points_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of valid points."""
     return _points(spark, tables_dir).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -63,16 +66,19 @@ def points_column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def points_logistic_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of an unpenalised logistic regression without intercept."""
     return _weights_frame(spark, logistic.weights(logistic.fit(_points(spark, tables_dir))))
 
 
 def points_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of valid points the fitted logistic model misclassifies."""
     points = _points(spark, tables_dir)
     w = logistic.weights(logistic.fit(points))
     return evaluation.error_rate(points.withColumn("prediction", logistic.predict(F.col("features"), w)))
 
 
 def save_and_reload(model: LogisticRegressionModel, path: str) -> LogisticRegressionModel:
+    """Save a logistic model to ``path`` and load it back from there."""
     model.write().save(path)
     return LogisticRegressionModel.load(path)
 

@@ -45,62 +45,77 @@ def rating_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of valid ratings per rated movie."""
     return ops.rating_counts(read_table(spark, tables_dir, "ratings"))
 
 
 def rating_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of valid ratings per rated movie."""
     return ops.rating_sums(read_table(spark, tables_dir, "ratings"))
 
 
 def rating_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean valid rating per rated movie."""
     return ops.rating_averages(read_table(spark, tables_dir, "ratings"))
 
 
 def movies_with_min_count(spark: SparkSession, tables_dir: str, min_count: int = 100) -> DataFrame:
+    """Titled movies with at least ``min_count`` valid ratings."""
     return ops.movies_with_min_count(*_inputs(spark, tables_dir), min_count=min_count)
 
 
 def movies_with_min_sum(spark: SparkSession, tables_dir: str, min_sum: int = 100) -> DataFrame:
+    """Rated movies whose valid ratings sum to at least ``min_sum``."""
     return ops.movies_with_min_sum(read_table(spark, tables_dir, "ratings"), min_sum=min_sum)
 
 
 def rating_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of totals: rows, valid ratings, movies and threshold passers."""
     return ops.rating_totals(*_inputs(spark, tables_dir))
 
 
 def top_movies_by_count(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k most rated movies, cut before titles are attached."""
     return ops.top_by_count(*_inputs(spark, tables_dir), k=k)
 
 
 def bottom_movies_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten least rated movies among those with at least 100 ratings."""
     return ops.bottom_by_count(*_inputs(spark, tables_dir))
 
 
 def top_movies_by_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty titled movies with the highest rating sum."""
     return ops.top_by_sum(*_inputs(spark, tables_dir))
 
 
 def bottom_movies_by_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten titled movies with the lowest rating sum of at least 100."""
     return ops.bottom_by_sum(*_inputs(spark, tables_dir))
 
 
 def top_movies_by_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best-rated titled movies with at least 100 ratings."""
     return ops.top_by_average(*_inputs(spark, tables_dir))
 
 
 def bottom_movies_by_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten worst-rated titled movies with at least 100 ratings."""
     return ops.bottom_by_average(*_inputs(spark, tables_dir))
 
 
 def ratings_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid rating of a known movie with its title."""
     return ops.ratings_with_titles(*_inputs(spark, tables_dir))
 
 
 def top_titles_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty titles with the most valid ratings (movies sharing a title merged)."""
     return ops.top_titles_by_count(*_inputs(spark, tables_dir))
 
 
 def movie_count_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every titled, rated movie with its global position by rating count."""
     return ops.movie_count_ranking(*_inputs(spark, tables_dir))
 
 

@@ -25,6 +25,7 @@ SNAPSHOT_PREFIX = "v-"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of input table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

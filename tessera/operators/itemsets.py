@@ -27,14 +27,13 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.01,
                       partitions: int | None = None) -> DataFrame:
     """items (sorted), size and freq of every itemset in at least ceil(min_support * N) baskets.
 
-    The conditional trees are grown in ``partitions`` groups; by default at
-    least the cluster's parallelism, so a small number of input files does
-    not serialise the mining into a few tasks.
+    The conditional trees are grown in ``partitions`` groups, by default one
+    per input partition (large inputs have many; on small ones extra groups
+    only add task overhead).
     """
-    if partitions is None:
-        partitions = max(items.rdd.getNumPartitions(), items.sparkSession.sparkContext.defaultParallelism)
-    growth = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0,
-                      numPartitions=partitions)
+    growth = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
+    if partitions:
+        growth = growth.setNumPartitions(partitions)
     found = growth.fit(items.select("items")).freqItemsets
     return found.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
                         F.col("freq").cast("bigint").alias("freq"))

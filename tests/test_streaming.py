@@ -29,3 +29,30 @@ def test_ingest_and_count_survive_restart(spark, tmp_path):
     assert got == [1, 2, 3]
     words = {r.word: r.n for r in lines.read_word_counts(spark, counts).collect()}
     assert words == {"Banco,": 1, "banco": 2, "x": 1, "y": 1}
+
+
+def test_repeated_stops_lose_and_repeat_nothing(spark, tmp_path):
+    import time
+
+    land, t = str(tmp_path / "landing"), dt.datetime(2021, 5, 1)
+    # Made-up lines in five landed files.
+    for f in range(5):
+        _land(spark, land, [(f * 10 + i, f"f{f}.txt", i, f"w{i} shared w{f}", t) for i in range(1, 4)])
+    table, counts = str(tmp_path / "table"), str(tmp_path / "counts")
+    ck1, ck2 = str(tmp_path / "ck1"), str(tmp_path / "ck2")
+
+    def stop_after_first_batch(query):
+        while query.isActive and not query.recentProgress:
+            time.sleep(0.02)
+        query.stop()
+
+    for _ in range(3):  # three interrupted runs, each stopped after its first batch
+        stop_after_first_batch(lines.ingest_lines(spark, land, table, ck1))
+        stop_after_first_batch(lines.running_word_counts(spark, land, counts, ck2))
+    lines.ingest_lines(spark, land, table, ck1).awaitTermination()
+    lines.running_word_counts(spark, land, counts, ck2).awaitTermination()
+    ids = [r.line_id for r in lines.read_lines_table(spark, table).collect()]
+    assert sorted(ids) == sorted(f * 10 + i for f in range(5) for i in range(1, 4))
+    words = {r.word: r.n for r in lines.read_word_counts(spark, counts).collect()}
+    # w1 is the first word of one line per file (5) and the last word of file 1 (3).
+    assert words["shared"] == 15 and words["w1"] == 8 and words["w4"] == 3

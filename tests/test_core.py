@@ -52,3 +52,12 @@ def test_cluster_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_runs_a_job(spark, tables_dir, capsys, tmp_path):
+    from tessera.__main__ import find_job, main
+    assert find_job("top_movies_by_count") is not None and find_job("no_such_job") is None
+    assert main(["top_movies_by_count", tables_dir, "--show", "3"]) == 0
+    assert "rank" in capsys.readouterr().out
+    assert main(["load_movies", tables_dir, "--out", str(tmp_path / "out"), "--show", "0"]) == 0
+    assert (tmp_path / "out" / "movies").is_dir()

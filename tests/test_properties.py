@@ -73,3 +73,16 @@ def test_hash_sample_matches_md5(spark, keys, fraction, seed):
     want = {k for k in keys
             if int(hashlib.md5(f"{seed}:{k}".encode()).hexdigest()[:8], 16) < fraction * 2 ** 32}
     assert got == want
+
+
+@SETTINGS
+@given(values=st.lists(st.integers(min_value=0, max_value=5), min_size=1, max_size=300),
+       parts=st.integers(min_value=1, max_value=11))
+def test_global_position_matches_python_sort(spark, values, parts):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.ranking import global_position
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int").repartition(parts)
+    ranked = global_position(df, [F.col("v").desc(), F.col("id").asc()]).collect()
+    want = sorted(enumerate(values), key=lambda t: (-t[1], t[0]))
+    assert sorted((r.rank, r.id) for r in ranked) == [(pos + 1, i) for pos, (i, _) in enumerate(want)]

@@ -31,6 +31,17 @@ def clean_mail_text(mails: DataFrame) -> DataFrame:
     return mails.select(base_name("mail_path").alias("name"), clean_text("body").alias("text"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    Tokenising is the heaviest per-row work of the text jobs.  Large inputs
+    already have many partitions and pass through untouched; an input read as
+    a handful of splits would otherwise tokenise on a handful of cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def mail_terms(mails: DataFrame, key: str = "name") -> DataFrame:
     """``key`` and terms: lower-cased letter runs of 2-15 characters of the cleaned body.
 

@@ -54,7 +54,7 @@ def prepare(mails: DataFrame, label_lines: DataFrame, cut: str = "TRAIN_8",
     """
     labels, quarantine = mail.resolve_labels(mail.check_label_lines(label_lines))
     labelled = mail.split_by_name(mail.join_mail_labels(labels, mails), cut)
-    counts = mail.term_counts(mail.mail_terms(mails), lemmas=lemmas, stopwords=stopwords)
+    counts = mail.term_counts(mail.mail_terms(mail.spread(mails)), lemmas=lemmas, stopwords=stopwords)
     if write_stages:
         counts = materialize(counts, "term-counts")
     train_names = labelled.where(F.col("split") == mail.TRAIN).select("name")
@@ -241,7 +241,7 @@ def score_mails(spark: SparkSession, mails: DataFrame, model_root: str, out_root
     """
     vocabulary = read_published(spark, model_root, "vocabulary")
     model = read_published(spark, model_root, "model")
-    test = mails.where(F.col("mail_path").startswith(prefix))
+    test = mail.spread(mails.where(F.col("mail_path").startswith(prefix)))
     counts = mail.term_counts(mail.mail_terms(test, key="mail_path"), key="mail_path")
     bow = mail.bag_of_words(counts, vocabulary, key="mail_path")
     kept = mail.nonzero_counts(bow, min_nonzeros, key="mail_path").select("mail_path")

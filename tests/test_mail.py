@@ -114,3 +114,12 @@ def test_spam_job_from_raw_files(spark, tmp_path):
     assert cells[("validation", 0.0, 0.0)] == 1
     scored = plans.score_mails(spark, read_whole_files(spark, str(root)), out, str(tmp_path / "scored"))
     assert [(r.mail_path, r.class_name) for r in scored.collect()] == [("TESTING/TEST_1.eml", "SPAM")]
+
+
+def test_binary_counts_with_no_rows_and_absent_class(spark):
+    empty = spark.createDataFrame([], "label double, prediction double")
+    row = evaluation.binary_counts(empty).collect()[0]
+    assert (row.tp, row.fn, row.fp, row.tn, row.accuracy) == (0, 0, 0, 0, None)
+    only_ones = spark.createDataFrame([(1.0, 1.0), (1.0, 0.0)], "label double, prediction double")
+    row = evaluation.binary_counts(only_ones, positive=0.0).collect()[0]
+    assert (row.tp, row.fn, row.fp, row.tn, row.accuracy) == (0, 0, 1, 1, 0.5)

@@ -99,3 +99,14 @@ def test_cached_variant_gives_the_same_rows(tiny):
     ratings, movies = tiny
     cached = ops.top_by_count_cached(ratings, movies, k=3)
     assert rows_of(cached) == rows_of(ops.top_by_count(ratings, movies, k=3)) == rows_of(cached)
+
+
+def test_cut_inside_a_tie_breaks_on_movie_id(spark):
+    # Made-up ratings: four movies tied at two ratings each, cut at k=2.
+    ratings = spark.createDataFrame([(u, m, 4, 0) for m in (40, 10, 30, 20) for u in (1, 2)],
+                                    "user_id bigint, movie_id bigint, rating int, rated_at bigint")
+    movies = spark.createDataFrame([(m, f"t{m}", "A") for m in (10, 20, 30, 40)],
+                                   "movie_id bigint, title string, genres string")
+    assert rows_of(ops.top_by_count(ratings, movies, k=2)) == [(1, 10, "t10", 2), (2, 20, "t20", 2)]
+    # Titled rankings break ties on title, then id, in the ranking's direction.
+    assert [r.movie_id for r in ops.top_by_sum(ratings, movies, k=2).orderBy("rank").collect()] == [40, 30]

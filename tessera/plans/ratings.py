@@ -220,9 +220,9 @@ SELECT row_number() OVER (ORDER BY n DESC, title DESC, movie_id DESC) AS "rank",
 FROM ({TITLED_STATS_SQL})"""
 
 LOAD_RATINGS_SQL = """
-SELECT user_id, movie_id, rating, to_timestamp(rated_at) AS rated_at FROM ratings
+SELECT user_id, movie_id, rating, make_timestamp(rated_at * 1000000) AS rated_at FROM ratings
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5
-  AND rated_at IS NOT NULL"""
+  AND rated_at IS NOT NULL AND abs(rated_at) <= 9223372036854"""
 
 RATING_COUNT_REPORT_SQL = f"""
 SELECT 'top_count' AS section, "rank", movie_id, title, n AS value FROM ({TOP_MOVIES_BY_COUNT_SQL})

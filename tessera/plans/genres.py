@@ -14,7 +14,7 @@ from tessera.operators import ratings as rating_ops
 from tessera.operators.ranking import global_position
 from tessera.plans.ratings import TOP_TITLES_BY_COUNT_SQL
 from tessera.session import output_root
-from tessera.sources.tables import publish, read_table
+from tessera.sources.tables import publish, read_table, stage_scope
 
 
 def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,14 +83,15 @@ def title_genre_report(spark: SparkSession, tables_dir: str, out_root: str | Non
         return df.select(F.lit(name).alias("section"), F.col("rank").cast("int").alias("rank"),
                          F.col(label).alias("name"), value.cast("double").alias("value"))
 
-    genres = global_position(ops.distinct_genres(movies), [F.col("genre").asc()])
-    report = (section("top_titles", rating_ops.top_titles_by_count(ratings, movies), "title", F.col("n"))
-              .unionByName(section("genres_by_movies", ops.top_genres_by_movie_count(spark),
-                                   "genre", F.col("n_movies")))
-              .unionByName(section("genres_by_mean_id", ops.top_genres_by_mean_movie_id(spark),
-                                   "genre", F.col("mean_movie_id")))
-              .unionByName(section("distinct_genres", genres, "genre", F.lit(None))))
-    path = publish(report, out_root, "sections", partition_by=["section"])
+    with stage_scope(spark):
+        genres = global_position(ops.distinct_genres(movies), [F.col("genre").asc()])
+        report = (section("top_titles", rating_ops.top_titles_by_count(ratings, movies), "title", F.col("n"))
+                  .unionByName(section("genres_by_movies", ops.top_genres_by_movie_count(spark),
+                                       "genre", F.col("n_movies")))
+                  .unionByName(section("genres_by_mean_id", ops.top_genres_by_mean_movie_id(spark),
+                                       "genre", F.col("mean_movie_id")))
+                  .unionByName(section("distinct_genres", genres, "genre", F.lit(None))))
+        path = publish(report, out_root, "sections", partition_by=["section"])
     return spark.read.schema(report.schema).parquet(path).select("section", "rank", "name", "value")
 
 

@@ -21,7 +21,7 @@ from tessera.functions.text import label_name
 from tessera.operators import evaluation, mail, naive_bayes
 from tessera.operators.ranking import head_rows
 from tessera.session import output_root
-from tessera.sources.tables import materialize, publish, read_published, read_table
+from tessera.sources.tables import materialize, publish, read_published, read_table, stage_scope
 from tessera.sources.raw import read_label_file
 from tessera.sources.text import read_whole_files
 
@@ -205,18 +205,19 @@ def run_spam_job(spark: SparkSession, mails: DataFrame, label_lines: DataFrame,
     shares) and accuracies under ``out_root``; returns the confusion cells
     with their split's accuracy.
     """
-    data = prepare(mails, label_lines, cut=cut, write_stages=True)
-    publish(data.label_quarantine, out_root, "label_quarantine")
-    publish(data.vocabulary, out_root, "vocabulary")
-    model = spark.read.parquet(publish(train(data), out_root, "model"))
-    preds = materialize(predictions(data, model), "predictions")
-    confusion = evaluation.confusion_matrix(preds, SPLITS)
-    accuracy = evaluation.accuracy_by_split(preds, SPLITS)
-    report = confusion.join(accuracy.select("split", "accuracy"), "split").select(
-        "split", "label", "prediction", "n", "accuracy")
-    publish(evaluation.normalized_confusion(confusion), out_root, "confusion")
-    publish(accuracy, out_root, "accuracy")
-    path = publish(report, out_root, "report")
+    with stage_scope(spark):
+        data = prepare(mails, label_lines, cut=cut, write_stages=True)
+        publish(data.label_quarantine, out_root, "label_quarantine")
+        publish(data.vocabulary, out_root, "vocabulary")
+        model = spark.read.parquet(publish(train(data), out_root, "model"))
+        preds = materialize(predictions(data, model), "predictions")
+        confusion = evaluation.confusion_matrix(preds, SPLITS)
+        accuracy = evaluation.accuracy_by_split(preds, SPLITS)
+        report = confusion.join(accuracy.select("split", "accuracy"), "split").select(
+            "split", "label", "prediction", "n", "accuracy")
+        publish(evaluation.normalized_confusion(confusion), out_root, "confusion")
+        publish(accuracy, out_root, "accuracy")
+        path = publish(report, out_root, "report")
     return spark.read.schema(report.schema).parquet(path)
 
 

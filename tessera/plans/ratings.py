@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tessera.operators import loading
 from tessera.operators import ratings as ops
 from tessera.session import output_root
-from tessera.sources.tables import materialize, publish, read_table
+from tessera.sources.tables import materialize, publish, read_table, stage_scope
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -128,20 +128,21 @@ def rating_count_report(spark: SparkSession, tables_dir: str, out_root: str | No
     """
     out_root = out_root or output_root(spark, "rating_count_report")
     ratings, movies = _inputs(spark, tables_dir)
-    stats = materialize(ops.movie_stats(ratings), "movie-stats")
-    sections = []
-    for name, ranked, value in (
-            ("top_count", ops.top_count_of(stats, movies), "n"),
-            ("bottom_count", ops.bottom_count_of(stats, movies), "n"),
-            ("top_sum", ops.top_sum_of(stats, movies), "total"),
-            ("bottom_sum", ops.bottom_sum_of(stats, movies), "total")):
-        sections.append(ranked.select(F.lit(name).alias("section"), "rank", "movie_id", "title",
-                                      F.col(value).cast("bigint").alias("value")))
-    report = sections[0]
-    for section in sections[1:]:
-        report = report.unionByName(section)
-    path = publish(report.coalesce(1), out_root, "sections", partition_by=["section"])
-    publish(ops.rating_totals(ratings, movies, stats=stats).coalesce(1), out_root, "totals")
+    with stage_scope(spark):
+        stats = materialize(ops.movie_stats(ratings), "movie-stats")
+        sections = []
+        for name, ranked, value in (
+                ("top_count", ops.top_count_of(stats, movies), "n"),
+                ("bottom_count", ops.bottom_count_of(stats, movies), "n"),
+                ("top_sum", ops.top_sum_of(stats, movies), "total"),
+                ("bottom_sum", ops.bottom_sum_of(stats, movies), "total")):
+            sections.append(ranked.select(F.lit(name).alias("section"), "rank", "movie_id", "title",
+                                          F.col(value).cast("bigint").alias("value")))
+        report = sections[0]
+        for section in sections[1:]:
+            report = report.unionByName(section)
+        path = publish(report.coalesce(1), out_root, "sections", partition_by=["section"])
+        publish(ops.rating_totals(ratings, movies, stats=stats).coalesce(1), out_root, "totals")
     return spark.read.schema(report.schema).parquet(path).select(
         "section", "rank", "movie_id", "title", "value")
 

@@ -12,6 +12,7 @@ job ever deletes a folder it did not just create.
 
 from __future__ import annotations
 
+import contextlib
 import time
 import uuid
 from collections.abc import Sequence
@@ -84,6 +85,29 @@ def read_published(spark: SparkSession, root: str, name: str,
     return spark.read.format(fmt).load(path)
 
 
+_OPEN_SCOPES: list[list[str]] = []
+
+
+@contextlib.contextmanager
+def stage_scope(spark: SparkSession):
+    """Remove, when the block succeeds, the stage folders ``materialize`` made inside it.
+
+    For whole jobs whose results are published and read back from their
+    snapshots: once those are written, the intermediate stages are no longer
+    read.  Only folders created inside this block are removed.
+    """
+    made: list[str] = []
+    _OPEN_SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _OPEN_SCOPES.pop()
+    jvm = spark.sparkContext._jvm
+    for path in made:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared folder and read it back.
 
@@ -94,4 +118,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/stages/{label}-{_new_snapshot_name()}"
     df.write.mode("errorifexists").parquet(path)
+    if _OPEN_SCOPES:
+        _OPEN_SCOPES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -61,3 +61,14 @@ def test_command_line_runs_a_job(spark, tables_dir, capsys, tmp_path):
     assert "rank" in capsys.readouterr().out
     assert main(["load_movies", tables_dir, "--out", str(tmp_path / "out"), "--show", "0"]) == 0
     assert (tmp_path / "out" / "movies").is_dir()
+
+
+def test_stage_scope_removes_only_its_own_stages(spark, tmp_path):
+    from tessera.sources.tables import materialize, stage_scope
+    keep = materialize(spark.range(3), "outside")
+    with stage_scope(spark):
+        inner = materialize(spark.range(5), "inside")
+        assert inner.count() == 5
+        inner_path = inner.inputFiles()[0].rsplit("/", 1)[0]
+    assert keep.count() == 3                      # made outside the scope: untouched
+    assert not os.path.exists(inner_path.removeprefix("file:"))

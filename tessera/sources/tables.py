@@ -13,6 +13,7 @@ job ever deletes a folder it did not just create.
 from __future__ import annotations
 
 import contextlib
+import threading
 import time
 import uuid
 from collections.abc import Sequence
@@ -85,7 +86,13 @@ def read_published(spark: SparkSession, root: str, name: str,
     return spark.read.format(fmt).load(path)
 
 
-_OPEN_SCOPES: list[list[str]] = []
+_SCOPES = threading.local()  # per thread: a stack of lists of stage folders
+
+
+def _open_scopes() -> list[list[str]]:
+    if not hasattr(_SCOPES, "stack"):
+        _SCOPES.stack = []
+    return _SCOPES.stack
 
 
 @contextlib.contextmanager
@@ -97,11 +104,11 @@ def stage_scope(spark: SparkSession):
     read.  Only folders created inside this block are removed.
     """
     made: list[str] = []
-    _OPEN_SCOPES.append(made)
+    _open_scopes().append(made)
     try:
         yield
     finally:
-        _OPEN_SCOPES.pop()
+        _open_scopes().pop()
     jvm = spark.sparkContext._jvm
     for path in made:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -118,6 +125,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/stages/{label}-{_new_snapshot_name()}"
     df.write.mode("errorifexists").parquet(path)
-    if _OPEN_SCOPES:
-        _OPEN_SCOPES[-1].append(path)
+    if _open_scopes():
+        _open_scopes()[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -26,7 +26,8 @@ def data_dir(scale: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app_name="tessera-tests")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-tests-"))
+    if not session.sparkContext.getCheckpointDir():  # only when the environment names none
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-tests-"))
     yield session
     session.stop()
 

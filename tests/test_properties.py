@@ -86,3 +86,21 @@ def test_global_position_matches_python_sort(spark, values, parts):
     ranked = global_position(df, [F.col("v").desc(), F.col("id").asc()]).collect()
     want = sorted(enumerate(values), key=lambda t: (-t[1], t[0]))
     assert sorted((r.rank, r.id) for r in ranked) == [(pos + 1, i) for pos, (i, _) in enumerate(want)]
+
+
+NUMBER_TEXT = st.text(alphabet=st.sampled_from(list("0123456789+-.eE ,xn/a?") + ["\t"]), max_size=8)
+
+
+@SETTINGS
+@given(texts=st.lists(NUMBER_TEXT, min_size=1, max_size=40))
+def test_decimal_parsing_matches_python(spark, texts):
+    import re
+
+    from tessera.functions.numbers import DECIMAL_PATTERN, to_double_or_default
+
+    def py_parse(text):
+        trimmed = text.strip(" \t")
+        return float(trimmed) if re.fullmatch(DECIMAL_PATTERN.strip("^$"), trimmed) else 0.0
+
+    rows = _frame(spark, texts).select("i", to_double_or_default("t").alias("x")).collect()
+    assert {r.i: r.x for r in rows} == {i: py_parse(t) for i, t in enumerate(texts)}

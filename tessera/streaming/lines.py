@@ -31,7 +31,11 @@ LINE_COLUMNS = ["line_id", "file_name", "line_no", "value"]
 
 def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1,
                 fmt: str = "parquet") -> DataFrame:
-    """Lines landing under ``source_dir`` as a stream, ``files_per_trigger`` files at a time."""
+    """Lines landing under ``source_dir`` as a stream, ``files_per_trigger`` files at a time.
+
+    Landed files carry the line columns (line_id, file_name, line_no, value,
+    sent_at) in ``fmt``: Parquet by default, or JSON lines.
+    """
     return (spark.readStream.schema(DOC_LINES).format(fmt)
             .option("maxFilesPerTrigger", files_per_trigger).load(source_dir))
 

@@ -56,3 +56,14 @@ def test_repeated_stops_lose_and_repeat_nothing(spark, tmp_path):
     words = {r.word: r.n for r in lines.read_word_counts(spark, counts).collect()}
     # w1 is the first word of one line per file (5) and the last word of file 1 (3).
     assert words["shared"] == 15 and words["w1"] == 8 and words["w4"] == 3
+
+
+def test_json_landing(spark, tmp_path):
+    land, t = str(tmp_path / "landing"), dt.datetime(2022, 1, 1)
+    spark.createDataFrame([(1, "a.txt", 1, "uno dos", t), (2, "a.txt", 2, "dos", t)], DOC_LINES) \
+        .write.json(land)
+    table, counts = str(tmp_path / "table"), str(tmp_path / "counts")
+    lines.ingest_lines(spark, land, table, str(tmp_path / "ck1"), fmt="json").awaitTermination()
+    lines.running_word_counts(spark, land, counts, str(tmp_path / "ck2"), fmt="json").awaitTermination()
+    assert lines.read_lines_table(spark, table).count() == 2
+    assert {r.word: r.n for r in lines.read_word_counts(spark, counts).collect()} == {"uno": 1, "dos": 2}

@@ -57,6 +57,13 @@ def top_genres_by_mean_movie_id(spark: SparkSession, tables_dir: str) -> DataFra
     return ops.top_genres_by_mean_movie_id(spark)
 
 
+def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every genre with its number of valid ratings and their mean."""
+    stats = ops.genre_rating_stats(read_table(spark, tables_dir, "ratings"), _movies(spark, tables_dir))
+    return stats.select("genre", "n_ratings",
+                        (F.col("total").cast("double") / F.col("n_ratings")).alias("mean_rating"))
+
+
 def top_genres_by_rating_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five genres whose movies received the most valid ratings."""
     return ops.top_genres_by_rating_count(read_table(spark, tables_dir, "ratings"),
@@ -140,3 +147,6 @@ UNION ALL SELECT 'genres_by_movies', "rank", genre, n_movies FROM ({TOP_GENRES_B
 UNION ALL SELECT 'genres_by_mean_id', "rank", genre, mean_movie_id FROM ({TOP_GENRES_BY_MEAN_MOVIE_ID_SQL})
 UNION ALL SELECT 'distinct_genres', CAST(row_number() OVER (ORDER BY genre) AS INT), genre, NULL
 FROM ({DISTINCT_GENRES_SQL})"""
+
+GENRE_RATING_STATS_REPORT_SQL = f"""
+SELECT genre, n_ratings, CAST(total AS DOUBLE) / n_ratings AS mean_rating FROM ({GENRE_RATING_STATS_SQL})"""

@@ -18,6 +18,7 @@ CASES = {
                                    plans.TOP_GENRES_BY_RATING_COUNT_SQL),
     "top_genres_by_mean_rating": (plans.top_genres_by_mean_rating, plans.TOP_GENRES_BY_MEAN_RATING_SQL),
     "title_genre_report": (plans.title_genre_report, plans.TITLE_GENRE_REPORT_SQL),
+    "genre_rating_stats": (plans.genre_rating_stats, plans.GENRE_RATING_STATS_REPORT_SQL),
 }
 
 

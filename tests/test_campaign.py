@@ -73,6 +73,7 @@ def test_comparison_counts(spark, tables_dir, duck):
 
 
 def test_unseen_values_quotes_and_bad_numbers(spark):
+    # Made-up calls: stray quotes, an unseen job, a null job, unparseable numbers, an odd label.
     fields = ops.CAMPAIGN_FIELDS
     base = {f: "1" for f in fields}
     rows = []

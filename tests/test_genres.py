@@ -29,6 +29,7 @@ def test_matches_sql(name, spark, tables_dir, duck):
 
 
 def test_pieces_exact_and_distinct(spark):
+    # Made-up movies: case variants, a repeated piece, a trailing and a leading pipe.
     movies = spark.createDataFrame(
         [(1, "A", "Comedy|comedy|Comedy|"), (2, "B", "(no genres listed)"), (3, "C", "|Drama")],
         "movie_id bigint, title string, genres string")

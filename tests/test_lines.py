@@ -20,6 +20,8 @@ def test_matches_sql(name, spark, tables_dir, duck):
 
 
 def test_unicode_white_space(spark):
+    # Made-up lines: a tab, doubled spaces, an ideographic space, empty and blank lines,
+    # and a zero-width space (not white space, so it stays inside a token).
     lines = spark.createDataFrame(
         [(1, "Banco,\tbanco  x"), (2, "a b　c"), (3, ""), (4, "   "), (5, "​z")],
         "line_id bigint, value string")

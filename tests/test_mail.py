@@ -51,6 +51,7 @@ def test_label_lines(spark):
 
 
 def test_terms_clean_and_bounds(spark):
+    # A made-up mail: a word split by a line feed, tags, accents, digits, a long run.
     mails = spark.createDataFrame(
         [("TRAINING/x.eml", "Hel\nlo <b>World</b> a ÉTÉ 42x abcdefghijklmnop [link]")],
         "mail_path string, body string")
@@ -58,6 +59,7 @@ def test_terms_clean_and_bounds(spark):
 
 
 def test_vocabulary_threshold_and_sparse_filter(spark):
+    # Made-up term counts: one term seen 10 times, two seen 11 times (one in a single mail).
     counts = spark.createDataFrame(
         [("m1", "ten", 10.0), ("m1", "eleven", 11.0), ("m2", "once", 11.0), ("m3", "ten", 1.0)],
         "name string, term string, count double")

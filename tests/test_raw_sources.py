@@ -15,13 +15,14 @@ def test_header_csv_drops_repeated_header_and_quotes(spark, tmp_path):
 
 
 def test_flower_text_and_arity(spark, tmp_path):
-    path = tmp_path / "iris.data"
+    path = tmp_path / "iris.data"  # made-up measurements, one unparseable, then a blank line
     path.write_text("5.1,3.5,1.4,0.2,Iris-setosa\n4.9,x,1.4,0.2,Iris-setosa\n\n")
     got = [(r.sepal_length, r.sepal_width, r.species) for r in raw.read_flower_text(spark, str(path)).collect()]
     assert sorted(got, key=repr) == [(4.9, None, "Iris-setosa"), (5.1, 3.5, "Iris-setosa")]
 
 
 def test_points_baskets_labels_and_ratings(spark, tmp_path):
+    # Made-up point, basket, label and rating lines in their original formats.
     (tmp_path / "p.txt").write_text("0 1 2\n1 a b\n")
     pts = points.check_points(raw.read_point_lines(spark, str(tmp_path / "p.txt")))
     assert sorted(r.status for r in pts.collect()) == ["quarantined", "valid"]

@@ -6,6 +6,8 @@ from tessera.sources.text import read_delimited, read_lines, read_whole_files
 
 
 def test_whole_files_keep_empty_and_odd_names(spark, tmp_path):
+    # Made-up mail files: a CRLF body, an empty file with a space and a plus in
+    # its name, and a file with a deliberately invalid UTF-8 byte.
     (tmp_path / "TRAINING").mkdir()
     (tmp_path / "TESTING").mkdir()
     (tmp_path / "TRAINING" / "TRAIN_1.eml").write_bytes(b"Subject: a\n\nhello\r\nworld")
@@ -17,7 +19,7 @@ def test_whole_files_keep_empty_and_odd_names(spark, tmp_path):
 
 
 def test_delimited_and_lines(spark, tmp_path):
-    path = tmp_path / "movies.txt"
+    path = tmp_path / "movies.txt"  # made-up movie lines, one with a quoted separator
     path.write_text('1;"Quoted; Title";Comedy|Drama\n2;Plain;Action\n')
     got = rows_of(read_delimited(spark, str(path), schemas.MOVIES))
     assert got == [(1, '"Quoted', ' Title"'), (2, "Plain", "Action")]

@@ -1,0 +1 @@
+"""Column expressions used by the jobs: text tokenising and cleaning, number parsing, key-hash sampling."""

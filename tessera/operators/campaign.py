@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import to_double_or_default
+from tessera.operators.joins import join_dimension
 from tessera.operators.loading import first_reason, with_status
 from tessera.sources.schemas import CAMPAIGN_FIELDS
 
@@ -105,7 +106,12 @@ def _long_codes(calls: DataFrame, codes: DataFrame, columns) -> DataFrame:
     long = calls.select("call_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("kv")
     ).select("call_id", "kv.column", "kv.value")
-    return (long.join(codes, ["column", "value"], "left").join(F.broadcast(sizes), "column", "left")
+    # (column, value) pairs such as ('y', 'no') are hot keys: one composite key
+    # lets the dimension join broadcast the codes or salt the hot pairs.
+    pair = F.concat_ws("\u0000", "column", "value")
+    keyed_codes = codes.select(pair.alias("_pair"), "code")
+    coded = join_dimension(long.withColumn("_pair", pair), keyed_codes, "_pair", how="left")
+    return (coded.join(F.broadcast(sizes), "column", "left")
             .select("call_id", "column", "value",
                     F.coalesce("code", "n_values", F.lit(0)).cast("int").alias("code")))
 

@@ -35,21 +35,29 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str,
                    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                   hot_share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
-    """Inner join of ``fact`` with ``dim`` (unique ``key``), broadcast or salted."""
+                   hot_share: float = HOT_SHARE, salts: int = SALTS, how: str = "inner") -> DataFrame:
+    """Join of ``fact`` with ``dim`` (unique ``key``), broadcast or salted.
+
+    ``how`` is "inner" or "left" (facts without a dimension row are kept).
+    """
     if at_most(dim, max_broadcast_rows):
-        return fact.join(F.broadcast(dim), key)
-    return salted_join(fact, dim, key, hot_keys(fact, key, hot_share), salts)
+        return fact.join(F.broadcast(dim), key, how)
+    return salted_join(fact, dim, key, hot_keys(fact, key, hot_share), salts, how)
+
 
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int = SALTS,
+                how: str = "inner") -> DataFrame:
+    """Join on ``key`` that splits each key in ``hot`` over ``salts`` partitions.
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int = SALTS) -> DataFrame:
-    """Inner join on ``key`` that splits each key in ``hot`` over ``salts`` partitions."""
+    Every salted fact row meets exactly one copy of its dimension row, so
+    inner and left joins keep their usual results.
+    """
     if not hot:
-        return fact.join(dim, key)
+        return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
     # A hash of the whole row picks the bucket, so a recomputed partition salts alike.
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)).cast("int")
     salted_fact = fact.withColumn("_salt", F.when(is_hot, bucket).otherwise(F.lit(0)))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_dim = dim.withColumn("_salt", F.explode(copies))
-    return salted_fact.join(salted_dim, [key, "_salt"]).drop("_salt")
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -72,3 +72,13 @@ def test_stage_scope_removes_only_its_own_stages(spark, tmp_path):
         inner_path = inner.inputFiles()[0].rsplit("/", 1)[0]
     assert keep.count() == 3                      # made outside the scope: untouched
     assert not os.path.exists(inner_path.removeprefix("file:"))
+
+
+def test_salted_left_join_keeps_unmatched_facts(spark):
+    from tessera.operators.joins import join_dimension, salted_join
+    # Made-up facts: key 1 is hot, key 9 has no dimension row.
+    fact = spark.createDataFrame([(1, i) for i in range(200)] + [(9, 0), (2, 1)], "k int, v int")
+    dim = spark.createDataFrame([(1, "a"), (2, "b")], "k int, name string")
+    plain = sorted(fact.join(dim, "k", "left").collect())
+    assert sorted(salted_join(fact, dim, "k", [1], salts=8, how="left").collect()) == plain
+    assert sorted(join_dimension(fact, dim, "k", max_broadcast_rows=0, hot_share=0.5, how="left").collect()) == plain

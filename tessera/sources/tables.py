@@ -45,10 +45,10 @@ def _new_snapshot_name() -> str:
 
 
 def publish(df: DataFrame, root: str, name: str,
-            partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
+            partition_by: Sequence[str] = (), fmt: str = "parquet", options: dict | None = None) -> str:
     """Write ``df`` as a new snapshot of table ``name`` and return its folder."""
     path = f"{root.rstrip('/')}/{name}/{_new_snapshot_name()}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -22,18 +22,20 @@ from tessera.sources.tables import materialize, read_table
 WINDOW = 13
 BLOCK_ROWS = 1_000_000  # rows of a few numbers and a digest each, below 100 MB
 # Everything below U+0080 but letters and digits separates words.
-MARKS = "".join(chr(c) for c in range(0x80) if not chr(c).isalnum())
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words_of(text: Column) -> Column:
-    """Words of a text with A-Z in lower case; none for null."""
+    """Words of a text with A-Z in lower case, between two empty ones where marks open or end it."""
     # lower() is fast, but also changes letters beyond A-Z; texts that have such capitals take the slow way.
     other_capitals = text.rlike(r"[\p{IsUppercase}\p{Lt}&&[^\x00-\x7F]]")
-    lowered = F.when(other_capitals, F.translate(text, CAPITALS, SMALL)).otherwise(F.lower(text))
-    inner = F.btrim(lowered, F.lit(MARKS))
-    return F.when(F.length(inner) > 0, F.split(inner, SEPARATOR)).otherwise(F.array().cast("array<string>"))
+    return F.split(F.when(other_capitals, F.translate(text, CAPITALS, SMALL)).otherwise(F.lower(text)), SEPARATOR)
+
+
+def word_count(text: Column) -> Column:
+    """Number of words of a text; 0 for null."""
+    return F.coalesce(F.size(F.array_remove(F.split(text, SEPARATOR), "")), F.lit(0)).cast("bigint")
 
 
 def _digest(words: Column) -> Column:
@@ -56,7 +58,7 @@ def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
 
 def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """One row per item and window: item_id, words, digest; a shorter item is one window, an empty one none."""
-    words = items.select(F.col(id_col).cast("string").alias("item_id"), words_of(F.col(text_col)).alias("all"))
+    words = items.select(F.col(id_col).cast("string").alias("item_id"), F.array_remove(words_of(F.col(text_col)), "").alias("all"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1)))
     return (words.where(F.size("all") > 0).select("item_id", "all", F.explode(starts).alias("start"))
             .select("item_id", F.slice("all", F.col("start"), F.lit(window)).alias("words"))
@@ -69,7 +71,8 @@ def _prefixes(texts: DataFrame, windows: DataFrame, block_rows: int) -> DataFram
               .select("digest", F.size("words").alias("length"), F.posexplode("words").alias("place", "word"))
               .select("digest", "length", "place", F.xxhash64("word").alias("word")))
     vocabulary = materialize(places.select("word").distinct(), "item-words")
-    found = texts.select(F.explode("words").alias("word")).select(F.xxhash64("word").alias("word"))
+    # The outer form: for explode() Spark adds a filter that splits every text once more.
+    found = texts.select(F.explode_outer("words").alias("word")).select(F.xxhash64("word").alias("word"))
     counts = _union([found.join(part, "word").groupBy("word").agg(F.count("*").alias("n"))
                      for part in _blocks(vocabulary, "word", block_rows)], vocabulary.withColumn("n", F.lit(0).cast("bigint")))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "place")).alias("rarest")
@@ -91,7 +94,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                         words_of(F.col(text_col)).alias("words"))
     windows = materialize(item_windows(items, item_id_col, item_text_col, window), "item-windows")
     prefixes = materialize(_prefixes(texts, windows, block_rows), "item-prefixes")
-    spread = texts.select("*", F.posexplode("words").alias("at", "token")).withColumn("word", F.xxhash64("token"))
+    spread = texts.select("*", F.posexplode_outer("words").alias("at", "token")).withColumn("word", F.xxhash64("token"))
     start = F.col("at") - F.col("place")
     hits = _union([
         spread.join(part, "word")
@@ -120,9 +123,8 @@ def with_contamination(docs: DataFrame, found: DataFrame, id_col: str = "doc_id"
     A document is contaminated if at least one word in twenty is hit.
     """
     hits = found.select(F.col("id").alias("_id"), F.col("copy").alias("_copy"), F.col("n_hit").alias("_hit"), F.col("items").alias("_items"))
-    n_words = F.coalesce(F.regexp_count(text_col, F.lit(SEPARATOR.replace("[", "[^", 1))), F.lit(0)).cast("bigint")
     # Words are counted before the join, so that it need not carry texts that nobody selects.
-    counted = docs.withColumns({"_text": F.xxhash64(text_col), "_words": n_words})
+    counted = docs.withColumns({"_text": F.xxhash64(text_col), "_words": word_count(docs[text_col])})
     joined = counted.join(hits, counted[id_col].eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_copy")), "left")
     n_hit = F.coalesce("_hit", F.lit(0)).cast("bigint")
     return joined.select(*docs.columns, F.struct(

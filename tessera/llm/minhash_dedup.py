@@ -163,13 +163,13 @@ def _still_apart(pairs: DataFrame, links: DataFrame, groups: DataFrame, nodes: D
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_cent: int = SIMILARITY) -> DataFrame:
-    """Every row's near-duplicate group: id, copy, n_shingles, component_id.
+    """Every row's near-duplicate group: id, copy, n_shingles, component_id, first.
 
     Documents are linked if the intersection of their shingle sets holds
     ``per_cent`` of the union; a group is what links reach, named by its least
-    id.  A text without words is null or empty to all others and stays alone.
-    Rows may repeat ids; ``copy`` is a hash of the text, and a row without id
-    belongs to its group but never names it.
+    id.  A text without words, or null, is linked with nothing.  Rows may repeat
+    ids; ``copy`` is a hash of the text, and a row without id never names a
+    group that has ids.  ``first`` marks one id and text of every group.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -204,9 +204,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     member = nodes.join(groups, "node", "left").select("print", "n_shingles", F.coalesce("component", "node").alias("group"))
     placed = materialize(rows.select("id", "copy", "n_shingles", "print").join(member, ["print", "n_shingles"], "left"), "members")
-    names = placed.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
-    return (placed.join(names, "group", "left")
-            .select("id", "copy", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "copy")).alias("first")
+    names = placed.where("group is not null").groupBy("group").agg(first)
+    same = F.col("id").eqNullSafe(F.col("first.id")) & F.col("copy").eqNullSafe(F.col("first.copy"))
+    return (placed.join(names, "group", "left").select(
+        "id", "copy", "n_shingles", F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
+        (F.col("group").isNull() | same).alias("first")))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

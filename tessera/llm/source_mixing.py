@@ -154,19 +154,23 @@ def _closing_documents(taken: DataFrame, targets: DataFrame, repeats: int) -> Da
     return best.groupBy("best.row").agg(F.first("best.times").alias("times"))
 
 
-def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mix all documents: sources weigh 3, 1, 2 in turn and share half as many words again as there are."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
-    return words_taken(materialize(docs, "document-sizes"))
+def mix_to_shares(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total: float = 1.5) -> DataFrame:
+    """:func:`mix_sources` with targets by weight, and each document's source_size and target.
 
-
-def words_taken(docs: DataFrame) -> DataFrame:
-    """Sizes, targets and words taken of ``docs`` (doc_id, sources with one entry, size)."""
+    ``docs`` has doc_id, sources with one entry, and size.  Sources in
+    code-point order, null last, take the ``weights`` in turn, and share
+    ``total`` times all words; none gets more than its repeats can fill.
+    """
     source = F.col("sources")[0]
     sizes = {r.source: r.words for r in docs.groupBy(source.alias("source")).agg(F.sum("size").alias("words")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)}
-    targets = share_targets(sizes, weights, 1.5 * sum(sizes.values()))
+    targets = share_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(names)}, total * sum(sizes.values()))
     goals = docs.sparkSession.createDataFrame([(s, sizes[s], targets[s]) for s in names], "_source string, source_size bigint, target double")
-    return (mix_sources(docs, targets).join(F.broadcast(goals), source.eqNullSafe(F.col("_source")))
-            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken")))
+    return mix_sources(docs, targets).join(F.broadcast(goals), source.eqNullSafe(F.col("_source"))).drop("_source")
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the mix takes of every document, beside its source's size and target."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
+    return mix_to_shares(materialize(docs, "document-sizes")).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))

@@ -3,21 +3,20 @@
 Categorical fields get ordinal codes learned on the training calls: the
 position of a value among the field's distinct training values in
 code-point order; an unseen value gets the field's number of training values.
-The codes form a small lookup table (one row per field and training value).
-When its measured size is under a bound it is applied as literal maps in a
-single projection (no shuffle); beyond the bound the calls are unpivoted and
-joined to the table (and pivoted back by call id where a wide row is needed).
+The codes form a lookup table (one row per field and training value), written
+once, and every field is coded by a left join with its part of that table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import to_double_or_default
-from tessera.operators.joins import join_dimension
 from tessera.operators.loading import first_reason, with_status
+from tessera.operators.ranking import global_position
 from tessera.sources.schemas import CAMPAIGN_FIELDS
+from tessera.sources.tables import materialize
 
 CATEGORICAL = ["job", "marital", "education", "in_default", "housing", "loan", "contact",
                "month", "day_of_week", "poutcome", "y"]
@@ -25,9 +24,6 @@ FEATURES = CAMPAIGN_FIELDS[:-1]  # the twenty fields before the label, in file o
 LABEL = "y"
 TRAIN, TEST = "train", "test"
 
-# Largest code table applied as literal maps; larger tables are joined.
-MAX_LITERAL_CODES = 10_000
-
 
 def check_calls(raw: DataFrame) -> DataFrame:
     """Calls with double quotes removed from every text field (null becomes '').
@@ -54,66 +50,39 @@ def category_cardinalities(values: DataFrame) -> DataFrame:
 def category_codes(values: DataFrame) -> DataFrame:
     """column, value, code: code-point rank of each training value within its field.
 
-    Each window partition is one categorical field, whose size is its number
-    of distinct values.
+    All values are numbered in one distributed order, and a field's codes count
+    from its first value, so no task sorts a whole field.
     """
-    order = Window.partitionBy("column").orderBy("value")
-    return values.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    ranked = global_position(values, [F.col("column").asc(), F.col("value").asc()], rank_col="position")
+    firsts = ranked.groupBy("column").agg(F.min("position").alias("first"))  # one row per field
+    codes = ranked.join(F.broadcast(firsts), "column").select(
+        "column", "value", (F.col("position") - F.col("first")).cast("int").alias("code"))
+    return materialize(codes, "category-codes")
+
+
+def _unseen_codes(codes: DataFrame) -> dict[str, int]:
+    """The code of unseen values, the number of training values, by field."""
+    return {r.column: r.n for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def encode_categories(calls: DataFrame, codes: DataFrame, columns=CATEGORICAL) -> DataFrame:
     """Replace each categorical field of ``calls`` by its code (an int); other columns stay."""
-    exprs = _small_code_exprs(codes, columns)
-    if exprs is not None:
-        return calls.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in calls.columns])
-    wide = (_long_codes(calls, codes, columns)
-            .groupBy("call_id").pivot("column", list(columns)).agg(F.first("code")))
-    return calls.drop(*columns).join(wide, "call_id").select(*calls.columns)
+    unseen, coded = _unseen_codes(codes), calls
+    for c in columns:
+        own = codes.where(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias("_code"))
+        coded = (coded.join(own, c, "left")
+                 .withColumn(c, F.coalesce("_code", F.lit(unseen.get(c, 0))).cast("int")).drop("_code"))
+    return coded.select(*calls.columns)
 
 
 def call_codes(calls: DataFrame, codes: DataFrame, columns=CATEGORICAL) -> DataFrame:
     """call_id, column, value, code: one row per call and categorical field."""
-    exprs = _small_code_exprs(codes, columns)
-    if exprs is None:
-        return _long_codes(calls, codes, columns)
-    return calls.select("call_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), exprs[c].alias("code"))
-        for c in columns])).alias("kv")).select("call_id", "kv.column", "kv.value", "kv.code")
-
-
-def _small_code_exprs(codes: DataFrame, columns) -> dict | None:
-    """Per-field code expressions from literal maps, or None when the table is too big."""
-    rows = codes.limit(MAX_LITERAL_CODES + 1).collect()  # bounded: checks the size and fetches
-    if len(rows) > MAX_LITERAL_CODES:
-        return None
-    per_column: dict[str, dict[str, int]] = {c: {} for c in columns}
-    for row in rows:
-        per_column[row.column][row.value] = row.code
-    exprs = {}
-    for c, table in per_column.items():
-        unseen = F.lit(len(table))
-        if table:
-            lookup = F.create_map(*[F.lit(x) for kv in sorted(table.items()) for x in kv])
-            exprs[c] = F.coalesce(lookup[F.col(c)], unseen).cast("int")
-        else:
-            exprs[c] = unseen.cast("int")
-    return exprs
-
-
-def _long_codes(calls: DataFrame, codes: DataFrame, columns) -> DataFrame:
-    """call_id, column, value, code by joining the unpivoted calls to the code table."""
-    sizes = codes.groupBy("column").agg(F.count(F.lit(1)).alias("n_values"))
+    unseen = _unseen_codes(codes)
     long = calls.select("call_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("kv")
-    ).select("call_id", "kv.column", "kv.value")
-    # (column, value) pairs such as ('y', 'no') are hot keys: one composite key
-    # lets the dimension join broadcast the codes or salt the hot pairs.
-    pair = F.concat_ws("\u0000", "column", "value")
-    keyed_codes = codes.select(pair.alias("_pair"), "code")
-    coded = join_dimension(long.withColumn("_pair", pair), keyed_codes, "_pair", how="left")
-    return (coded.join(F.broadcast(sizes), "column", "left")
-            .select("call_id", "column", "value",
-                    F.coalesce("code", "n_values", F.lit(0)).cast("int").alias("code")))
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), F.lit(unseen.get(c, 0)).cast("int").alias("unseen"))
+        for c in columns])).alias("kv")).select("call_id", "kv.*")
+    return (long.join(codes, ["column", "value"], "left")
+            .select("call_id", "column", "value", F.coalesce("code", "unseen").alias("code")))
 
 
 def to_points(calls: DataFrame, codes: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def check_chatlogs(records: DataFrame) -> DataFrame:
     """Records tagged for loading: a conversation id must be present and all digits."""
     reason = first_reason([
         (F.col("conversation_id").isNotNull(), "missing conversation_id"),
-        (F.col("conversation_id").rlike("^[0-9]+$"), "conversation_id not numeric"),
+        (F.col("conversation_id").rlike(r"^[0-9]+\z"), "conversation_id not numeric"),
     ])
     return with_status(records, reason)
 

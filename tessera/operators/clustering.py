@@ -67,16 +67,19 @@ def center_table(points: DataFrame, cents: list[list[float]]) -> DataFrame:
                  F.count(F.lit(1)).alias("size")))
 
 
-def lloyd_fixed_point(points: DataFrame, cents: list[list[float]], max_rounds: int = 20) -> list[list[float]]:
-    """Continue Lloyd steps from ``cents`` until the centres stop moving.
+def lloyd_fixed_point(points: DataFrame, cents: list[list[float]], max_rounds: int = 100,
+                      tolerance: float = 1e-9) -> list[list[float]]:
+    """Continue Lloyd steps from ``cents`` until no coordinate moves by more than ``tolerance``.
 
     Each step is one distributed aggregate returning k rows.  Spark's KMeans
     normally hands over a fixed point already, so this confirms it in one step.
+    Centres that still move after ``max_rounds`` steps raise an error.
     """
     for _ in range(max_rounds):
         rows = {r.cluster: [float(x) for x in r.center] for r in center_table(points, cents).collect()}
         updated = [rows.get(i, c) for i, c in enumerate(cents)]
-        if updated == cents:
-            break
+        moved = max(abs(a - b) for old, new in zip(cents, updated, strict=True) for a, b in zip(old, new, strict=True))
+        if moved <= tolerance:
+            return cents
         cents = updated
-    return cents
+    raise RuntimeError(f"cluster centres still move after {max_rounds} more steps")

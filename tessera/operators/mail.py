@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import base_name, clean_text, letter_terms, parent_folder
-from tessera.operators.joins import join_dimension
 from tessera.operators.loading import first_reason, with_status
 from tessera.operators.ranking import global_position
 
@@ -31,17 +30,6 @@ def clean_mail_text(mails: DataFrame) -> DataFrame:
     return mails.select(base_name("mail_path").alias("name"), clean_text("body").alias("text"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
-
-    Tokenising is the heaviest per-row work of the text jobs.  Large inputs
-    already have many partitions and pass through untouched; an input read as
-    a handful of splits would otherwise tokenise on a handful of cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def mail_terms(mails: DataFrame, key: str = "name") -> DataFrame:
     """``key`` and terms: lower-cased letter runs of 2-15 characters of the cleaned body.
 
@@ -132,10 +120,10 @@ def build_vocabulary(corpus_counts: DataFrame, min_count: int = 11) -> DataFrame
 def bag_of_words(counts: DataFrame, vocabulary: DataFrame, key: str = "name") -> DataFrame:
     """Sparse rows (name, idx, count) of vocabulary terms; other terms drop out.
 
-    The join is on term, and common terms are hot keys: the vocabulary is
-    broadcast when a bounded count allows, otherwise hot terms are salted.
+    Common terms are hot keys of this join; where Spark does not broadcast the
+    vocabulary, it splits their partitions while it runs.
     """
-    return join_dimension(counts, vocabulary.select("term", "idx"), "term").select(key, "idx", "count")
+    return counts.join(vocabulary.select("term", "idx"), "term").select(key, "idx", "count")
 
 
 def nonzero_counts(bow: DataFrame, min_nonzeros: int = 2, key: str = "name") -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import join_dimension
 from tessera.operators.loading import first_reason, with_status
 from tessera.operators.ranking import global_position, top_k
 
@@ -75,32 +74,31 @@ def movies_with_min_sum(ratings: DataFrame, min_sum: int = 100) -> DataFrame:
     return movie_stats(ratings).where(F.col("total") >= min_sum).select("movie_id", "total")
 
 
+def movie_row_stats(ratings: DataFrame) -> DataFrame:
+    """movie_id, n_rows (all its rows), n and total (of its valid ratings), for every movie_id with a row."""
+    return ratings.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(valid_rating()).alias("n"),
+        F.sum(F.when(valid_rating(), F.col("rating"))).cast("bigint").alias("total"))
+
+
 def rating_totals(ratings: DataFrame, movies: DataFrame,
-                  min_count: int = 100, min_sum: int = 100, stats: DataFrame | None = None) -> DataFrame:
+                  min_count: int = 100, min_sum: int = 100, row_stats: DataFrame | None = None) -> DataFrame:
     """One row: all rating rows, valid ratings, movies, and threshold passers.
 
-    Ratings, movies and the per-movie statistics are each reduced to one
-    partial row and the partial rows are summed, so combining the totals
-    needs no join.
+    The ratings are read once: everything follows from one row per movie,
+    precomputed as ``row_stats`` (see :func:`movie_row_stats`) or made here.
     """
     zero = F.lit(0).cast("bigint")
-    from_ratings = ratings.agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(valid_rating()).alias("n_ratings"))
-    from_ratings = from_ratings.select("n_rows", "n_ratings", zero.alias("n_movies"),
-                                       zero.alias("n_min_count"), zero.alias("n_min_sum"))
+    stats = movie_row_stats(ratings) if row_stats is None else row_stats
+    from_ratings = (stats.join(movies.select("movie_id", F.lit(True).alias("titled")), "movie_id", "left")
+                    .agg(F.sum("n_rows").alias("n_rows"), F.sum("n").alias("n_ratings"), zero.alias("n_movies"),
+                         F.count_if(F.col("titled").isNotNull() & (F.col("n") >= min_count)).alias("n_min_count"),
+                         F.count_if(F.col("total") >= min_sum).alias("n_min_sum")))
     from_movies = movies.agg(F.count(F.lit(1)).alias("n_movies")).select(
         zero.alias("n_rows"), zero.alias("n_ratings"), "n_movies",
         zero.alias("n_min_count"), zero.alias("n_min_sum"))
-    titled = movies.select("movie_id", F.lit(True).alias("titled"))
-    stats = movie_stats(ratings) if stats is None else stats
-    passing = (stats.join(titled, "movie_id", "left")
-               .agg(F.count_if(F.col("titled").isNotNull() & (F.col("n") >= min_count)).alias("n_min_count"),
-                    F.count_if(F.col("total") >= min_sum).alias("n_min_sum"))
-               .select(zero.alias("n_rows"), zero.alias("n_ratings"), zero.alias("n_movies"),
-                       "n_min_count", "n_min_sum"))
-    parts = from_ratings.unionByName(from_movies).unionByName(passing)
-    return parts.agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                       ("n_rows", "n_ratings", "n_movies", "n_min_count", "n_min_sum")])
+    names = ("n_rows", "n_ratings", "n_movies", "n_min_count", "n_min_sum")
+    return from_ratings.unionByName(from_movies).agg(*[F.sum(c).cast("bigint").alias(c) for c in names])
 
 
 def top_by_count(ratings: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
@@ -188,11 +186,11 @@ def bottom_by_average(ratings: DataFrame, movies: DataFrame,
 def ratings_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Fact-to-dimension join: every valid rating of a known movie with its title.
 
-    This is the one join that keeps rating granularity, so a hot movie would
-    load one task: the movie side is broadcast when a bounded count allows,
-    otherwise hot movies are salted across partitions (see ``joins``).
+    This is the one join that keeps rating granularity.  It is a plain
+    equi-join: Spark broadcasts the movies when they are small in bytes, and
+    otherwise splits the partitions of hot movies while it runs.
     """
-    return (join_dimension(valid_ratings(ratings), movies.select("movie_id", "title"), "movie_id")
+    return (valid_ratings(ratings).join(movies.select("movie_id", "title"), "movie_id")
             .select("user_id", "movie_id", "title", "rating", "rated_at"))
 
 
@@ -225,15 +223,16 @@ def check_ratings(raw: DataFrame) -> DataFrame:
     is present (and representable as a timestamp); otherwise the reason names
     the first failed check.  Repeated rows are kept: every line counts.
     """
+    representable = F.col("rated_at").between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     reason = first_reason([
         (F.col("user_id").isNotNull(), "missing user_id"),
         (F.col("movie_id").isNotNull(), "missing movie_id"),
         (F.col("rating").isNotNull(), "missing rating"),
         (valid_rating(), "rating out of range"),
         (F.col("rated_at").isNotNull(), "missing rated_at"),
-        (F.abs(F.col("rated_at")) <= _MAX_EPOCH_SECONDS, "rated_at out of range"),
+        (representable, "rated_at out of range"),
     ])
-    safe_seconds = F.when(F.abs(F.col("rated_at")) <= _MAX_EPOCH_SECONDS, F.col("rated_at"))
+    safe_seconds = F.when(representable, F.col("rated_at"))
     return with_status(raw, reason).select(
         "user_id", "movie_id", "rating", F.timestamp_seconds(safe_seconds).alias("rated_at"),
         F.col("rated_at").alias("rated_at_epoch"), "reason", "status")

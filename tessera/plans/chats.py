@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from tessera.operators import chats as ops
 from tessera.operators import loading
 from tessera.session import output_root
-from tessera.sources.tables import publish, read_table
+from tessera.sources.tables import publish, read_table, table_path
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def load_chatlogs(spark: SparkSession, tables_dir: str, out_root: str | None = N
 
 def chatlog_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level field names of the records, numbered in code-point order."""
-    return ops.list_columns(spark, _records(spark, tables_dir))
+    # The files' own schema, not the declared one.
+    return ops.list_columns(spark, spark.read.parquet(table_path(tables_dir, "chatlogs")))
 
 
 def chatlog_attribute(spark: SparkSession, tables_dir: str, attr: str = "agent_name") -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,11 +19,16 @@ def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged.where(F.col("status") == loading.VALID).select("sample_id", "features", "class")
 
 
-def _fit_centers(points: DataFrame, model_path: str | None = None, seed: int = SEED):
-    model = ops.fit(points, k=K, max_iter=MAX_ITER, seed=seed)
-    if model_path:
-        model.write().save(model_path)
-    return ops.lloyd_fixed_point(points, ops.centers(model))
+def _fit_centers(points: DataFrame, out_root: str, seed: int = SEED) -> list[list[float]]:
+    """Fit, save the centres as the published table ``model``, and return them as saved.
+
+    Fitting and confirming a fixed point take ``MAX_ITER`` steps at most in all.
+    """
+    model = ops.fit(points, k=K, max_iter=MAX_ITER // 2, seed=seed)
+    cents = ops.lloyd_fixed_point(points, ops.centers(model), max_rounds=MAX_ITER - MAX_ITER // 2)
+    spark = points.sparkSession
+    path = publish(spark.createDataFrame(list(enumerate(cents)), "cluster int, center array<double>"), out_root, "model")
+    return [r.center for r in spark.read.parquet(path).orderBy("cluster").collect()]  # k rows
 
 
 def load_flowers(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -42,14 +45,15 @@ def flower_kmeans_centers(spark: SparkSession, tables_dir: str, out_root: str |
     """cluster, center and size; the fitted model is saved under the output root."""
     out_root = out_root or output_root(spark, "flower_kmeans_centers")
     points = _complete(spark, tables_dir)
-    cents = _fit_centers(points, f"{out_root}/model/{uuid.uuid4().hex}", seed)
+    cents = _fit_centers(points, out_root, seed)
     return ops.center_table(points, cents)
 
 
-def flower_kmeans_assign(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Nearest cluster of every complete flower, beside its species."""
+def flower_kmeans_assign(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                         seed: int = SEED) -> DataFrame:
+    """Nearest saved centre of every complete flower, beside its species."""
     points = _complete(spark, tables_dir)
-    return ops.assign(points, _fit_centers(points, seed=seed))
+    return ops.assign(points, _fit_centers(points, out_root or output_root(spark, "flower_kmeans_assign"), seed))
 
 
 def flower_kmeans_report(spark: SparkSession, tables_dir: str, out_root: str | None = None,
@@ -64,7 +68,7 @@ def flower_kmeans_report(spark: SparkSession, tables_dir: str, out_root: str | N
     snapshot = loading.publish_checked(tagged, out_root, "flowers")
     schema = T.StructType([f for f in tagged.schema.fields if f.name != "status"])
     points = loading.read_checked(spark, snapshot, schema).select("sample_id", "features", "class")
-    cents = _fit_centers(points, f"{out_root}/model/{uuid.uuid4().hex}", seed)
+    cents = _fit_centers(points, out_root, seed)
     table = ops.center_table(points, cents)
     publish(table.orderBy("cluster").select(F.concat(
         F.col("cluster").cast("string"), F.lit(": "),

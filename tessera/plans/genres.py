@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators import genres as ops
 from tessera.operators import ratings as rating_ops
-from tessera.operators.ranking import global_position
+from tessera.operators.ranking import global_position, top_k
 from tessera.plans.ratings import TOP_TITLES_BY_COUNT_SQL
 from tessera.session import output_root
-from tessera.sources.tables import publish, read_table, stage_scope
+from tessera.sources.tables import materialize, publish, read_table, stage_scope
 
 
 def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,12 +91,14 @@ def title_genre_report(spark: SparkSession, tables_dir: str, out_root: str | Non
                          F.col(label).alias("name"), value.cast("double").alias("value"))
 
     with stage_scope(spark):
-        genres = global_position(ops.distinct_genres(movies), [F.col("genre").asc()])
+        # One aggregate, written with its ranks, serves all genre sections.
+        per_genre = spark.table(ops.GENRE_VIEW).groupBy("genre").agg(
+            F.count(F.lit(1)).alias("n_movies"), F.avg("movie_id").alias("mean_movie_id"))
+        genres = materialize(global_position(per_genre, [F.col("genre").asc()]), "genres")
+        top = lambda value: top_k(genres.drop("rank"), [F.col(value).desc(), F.col("genre").asc()], 5)
         report = (section("top_titles", rating_ops.top_titles_by_count(ratings, movies), "title", F.col("n"))
-                  .unionByName(section("genres_by_movies", ops.top_genres_by_movie_count(spark),
-                                       "genre", F.col("n_movies")))
-                  .unionByName(section("genres_by_mean_id", ops.top_genres_by_mean_movie_id(spark),
-                                       "genre", F.col("mean_movie_id")))
+                  .unionByName(section("genres_by_movies", top("n_movies"), "genre", F.col("n_movies")))
+                  .unionByName(section("genres_by_mean_id", top("mean_movie_id"), "genre", F.col("mean_movie_id")))
                   .unionByName(section("distinct_genres", genres, "genre", F.lit(None))))
         path = publish(report, out_root, "sections", partition_by=["section"])
     return spark.read.schema(report.schema).parquet(path).select("section", "rank", "name", "value")

@@ -11,7 +11,7 @@ test mails with the saved vocabulary and model.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,49 +29,75 @@ SPLITS = (mail.TRAIN, mail.VALIDATION)
 TEST_PREFIX = "TESTING/"
 
 
-@dataclass
 class SpamData:
-    """Lazily built stages of the spam job."""
-    labels: DataFrame
-    label_quarantine: DataFrame
-    labelled: DataFrame          # name, label, body, split
-    counts: DataFrame            # name, term, count for every mail
-    vocabulary: DataFrame        # idx, term, n
-    bow: DataFrame               # name, idx, count
-    kept: DataFrame              # name, nonzeros
-    points: DataFrame            # name, label, split of kept labelled mails
-
-
-def prepare(mails: DataFrame, label_lines: DataFrame, cut: str = "TRAIN_8",
-            min_count: int = 11, min_nonzeros: int = 2, write_stages: bool = False,
-            lemmas: DataFrame | None = None, stopwords: DataFrame | None = None) -> SpamData:
-    """Build every stage up to the training points.
+    """Stages of the spam job, each built when it is first read.
 
     ``lemmas`` (term, lemma) and ``stopwords`` (term) optionally normalise
-    terms.  With ``write_stages`` the per-mail term counts and the bag of
-    words are written once to the shared folder, because vocabulary, training
-    and prediction all read them.
+    terms.  With ``write_stages`` only labelled mails are tokenised, and what
+    training and prediction both read is written once to the shared folder.
     """
-    labels, quarantine = mail.resolve_labels(mail.check_label_lines(label_lines))
-    labelled = mail.split_by_name(mail.join_mail_labels(labels, mails), cut)
-    counts = mail.term_counts(mail.mail_terms(mail.spread(mails)), lemmas=lemmas, stopwords=stopwords)
-    if write_stages:
-        counts = materialize(counts, "term-counts")
-    train_names = labelled.where(F.col("split") == mail.TRAIN).select("name")
-    corpus = mail.corpus_term_counts(counts.join(train_names, "name", "left_semi"))
-    vocabulary = mail.build_vocabulary(corpus, min_count)
-    bow = mail.bag_of_words(counts, vocabulary)
-    if write_stages:
-        bow = materialize(bow, "bag-of-words")
-    kept = mail.nonzero_counts(bow, min_nonzeros)
-    points = labelled.join(kept.select("name"), "name", "left_semi").select("name", "label", "split")
-    return SpamData(labels, quarantine, labelled, counts, vocabulary, bow, kept, points)
+
+    def __init__(self, mails: DataFrame, label_lines: DataFrame, cut: str = "TRAIN_8",
+                 min_count: int = 11, min_nonzeros: int = 2, write_stages: bool = False,
+                 lemmas: DataFrame | None = None, stopwords: DataFrame | None = None):
+        self.mails, self.cut, self.min_count, self.min_nonzeros = mails, cut, min_count, min_nonzeros
+        self.write_stages, self.lemmas, self.stopwords = write_stages, lemmas, stopwords
+        self.labels, self.label_quarantine = mail.resolve_labels(mail.check_label_lines(label_lines))
+
+    def _written(self, stage: DataFrame, label: str) -> DataFrame:
+        return materialize(stage, label) if self.write_stages else stage
+
+    def _counts(self, mails: DataFrame) -> DataFrame:
+        return mail.term_counts(mail.mail_terms(mails), lemmas=self.lemmas, stopwords=self.stopwords)
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """name, label, body, split"""
+        return mail.split_by_name(mail.join_mail_labels(self.labels, self.mails), self.cut)
+
+    def _labelled_mails(self) -> DataFrame:
+        return self.labelled.select(F.col("name").alias("mail_path"), "body", "split")
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """name, term, count of every mail, or of labelled ones when stages are written"""
+        return self._written(self._counts(self._labelled_mails() if self.write_stages else self.mails), "term-counts")
+
+    @cached_property
+    def corpus(self) -> DataFrame:
+        """term, n over the training mails"""
+        if self.write_stages:
+            train_names = self.labelled.where(F.col("split") == mail.TRAIN).select("name")
+            return mail.corpus_term_counts(self.counts.join(train_names, "name", "left_semi"))
+        return mail.corpus_term_counts(self._counts(self._labelled_mails().where(F.col("split") == mail.TRAIN)))
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """idx, term, n"""
+        return mail.build_vocabulary(self.corpus, self.min_count)
+
+    @cached_property
+    def bow(self) -> DataFrame:
+        """name, idx, count"""
+        return self._written(mail.bag_of_words(self.counts, self.vocabulary), "bag-of-words")
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """name, nonzeros"""
+        return mail.nonzero_counts(self.bow, self.min_nonzeros)
+
+    @cached_property
+    def points(self) -> DataFrame:
+        """name, label, split of kept labelled mails"""
+        found = self.labelled.join(self.kept.select("name"), "name", "left_semi").select("name", "label", "split")
+        return self._written(found, "spam-points")
 
 
 def train(data: SpamData) -> DataFrame:
-    """Naive Bayes model rows from the kept training mails."""
+    """Naive Bayes model rows, with their terms, from the kept training mails."""
     train_points = data.points.where(F.col("split") == mail.TRAIN)
-    return naive_bayes.train_sparse(train_points, data.bow, data.vocabulary)
+    model = naive_bayes.train_sparse(train_points, data.bow, data.vocabulary)
+    return model.join(data.vocabulary.select("idx", "term"), "idx").select("label", "idx", "term", "log_prior", "log_likelihood")
 
 
 def predictions(data: SpamData, model: DataFrame) -> DataFrame:
@@ -82,8 +108,8 @@ def predictions(data: SpamData, model: DataFrame) -> DataFrame:
 
 
 def _data(spark: SparkSession, tables_dir: str, write_stages: bool = False) -> SpamData:
-    return prepare(read_table(spark, tables_dir, "mails"), read_table(spark, tables_dir, "mail_labels"),
-                   write_stages=write_stages)
+    return SpamData(read_table(spark, tables_dir, "mails"), read_table(spark, tables_dir, "mail_labels"),
+                    write_stages=write_stages)
 
 
 # --- Queries over a folder of tables. ----------------------------------------
@@ -140,9 +166,7 @@ def split_mails_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mail_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus frequency of every term over the training mails."""
-    data = _data(spark, tables_dir)
-    train_names = data.labelled.where(F.col("split") == mail.TRAIN).select("name")
-    return mail.corpus_term_counts(data.counts.join(train_names, "name", "left_semi"))
+    return _data(spark, tables_dir).corpus
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -164,22 +188,17 @@ def drop_sparse_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_mail_naive_bayes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Naive Bayes parameters, published with the vocabulary for later scoring."""
+    """Naive Bayes parameters, published with their terms for later scoring."""
     out_root = out_root or output_root(spark, "train_mail_naive_bayes")
-    data = _data(spark, tables_dir, write_stages=True)
-    publish(data.vocabulary, out_root, "vocabulary")
-    model = train(data)
+    model = train(_data(spark, tables_dir, write_stages=True))
     path = publish(model, out_root, "model")
-    # Reported to 9 decimals; the saved model keeps full precision.
-    return spark.read.schema(model.schema).parquet(path).select(
-        "label", "idx", F.round("log_prior", 9).alias("log_prior"),
-        F.round("log_likelihood", 9).alias("log_likelihood"))
+    return spark.read.schema(model.schema).parquet(path).select("label", "idx", "log_prior", "log_likelihood")
 
 
 def spam_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes class of every kept training and validation mail."""
     data = _data(spark, tables_dir, write_stages=True)
-    return predictions(data, train(data))
+    return predictions(data, materialize(train(data), "spam-model"))
 
 
 def spam_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +225,7 @@ def run_spam_job(spark: SparkSession, mails: DataFrame, label_lines: DataFrame,
     with their split's accuracy.
     """
     with stage_scope(spark):
-        data = prepare(mails, label_lines, cut=cut, write_stages=True)
+        data = SpamData(mails, label_lines, cut=cut, write_stages=True)
         publish(data.label_quarantine, out_root, "label_quarantine")
         publish(data.vocabulary, out_root, "vocabulary")
         model = spark.read.parquet(publish(train(data), out_root, "model"))
@@ -236,13 +255,15 @@ def spam_classifier_from_files(spark: SparkSession, mail_root: str, label_file:
 
 def score_mails(spark: SparkSession, mails: DataFrame, model_root: str, out_root: str,
                 prefix: str = TEST_PREFIX, min_nonzeros: int = 2) -> DataFrame:
-    """Name the class of every mail under ``prefix`` with a saved vocabulary and model.
+    """Name the class of every mail under ``prefix`` with a saved model.
 
-    Mails with fewer than ``min_nonzeros`` vocabulary terms get no row.
+    The model's rows carry their terms, so its weights always meet the
+    vocabulary that they were trained on.  Mails with fewer than
+    ``min_nonzeros`` vocabulary terms get no row.
     """
-    vocabulary = read_published(spark, model_root, "vocabulary")
     model = read_published(spark, model_root, "model")
-    test = mail.spread(mails.where(F.col("mail_path").startswith(prefix)))
+    vocabulary = model.select("idx", "term").distinct()
+    test = mails.where(F.col("mail_path").startswith(prefix))
     counts = mail.term_counts(mail.mail_terms(test, key="mail_path"), key="mail_path")
     bow = mail.bag_of_words(counts, vocabulary, key="mail_path")
     kept = mail.nonzero_counts(bow, min_nonzeros, key="mail_path").select("mail_path")
@@ -359,7 +380,7 @@ BUILD_VOCABULARY_SQL = _SPAM_STAGES_SQL + "SELECT idx, term, n FROM vocab"
 BAG_OF_WORDS_SQL = _SPAM_STAGES_SQL + "SELECT name, idx, count FROM bow"
 DROP_SPARSE_MAILS_SQL = _SPAM_STAGES_SQL + "SELECT name, nonzeros FROM kept"
 TRAIN_MAIL_NAIVE_BAYES_SQL = _SPAM_STAGES_SQL + """
-SELECT label, idx, round(log_prior, 9) AS log_prior, round(log_likelihood, 9) AS log_likelihood FROM model"""
+SELECT label, idx, log_prior, log_likelihood FROM model"""
 SPAM_PREDICTIONS_SQL = _SPAM_STAGES_SQL + "SELECT name, split, label, prediction FROM preds"
 SPAM_CONFUSION_MATRIX_SQL = _SPAM_STAGES_SQL + "SELECT split, label, prediction, n FROM confusion"
 SPAM_NORMALIZED_CONFUSION_SQL = _SPAM_STAGES_SQL + """

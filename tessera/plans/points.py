@@ -59,10 +59,8 @@ def points_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def points_column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-feature statistics, reported to 9 decimals."""
-    stats = ops.column_stats(_points(spark, tables_dir))
-    return stats.select("position", F.round("mean", 9).alias("mean"),
-                        F.round("variance", 9).alias("variance"), "num_nonzeros")
+    """Mean, sample variance and non-zero count of each feature."""
+    return ops.column_stats(_points(spark, tables_dir)).select("position", "mean", "variance", "num_nonzeros")
 
 
 def points_logistic_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +137,7 @@ WHERE label IN (0, 1)"""
 POINTS_ROW_COUNT_SQL = f"SELECT count(*) AS n_rows FROM ({VALID_POINTS_SQL})"
 
 POINTS_COLUMN_STATS_SQL = f"""
-SELECT CAST(position - 1 AS INT) AS position, round(avg(x), 9) AS mean, round(var_samp(x), 9) AS variance,
+SELECT CAST(position - 1 AS INT) AS position, avg(x) AS mean, var_samp(x) AS variance,
        count(*) FILTER (WHERE x <> 0) AS num_nonzeros
 FROM (SELECT unnest(features) AS x, generate_subscripts(features, 1) AS position
       FROM ({VALID_POINTS_SQL}))

@@ -129,7 +129,8 @@ def rating_count_report(spark: SparkSession, tables_dir: str, out_root: str | No
     out_root = out_root or output_root(spark, "rating_count_report")
     ratings, movies = _inputs(spark, tables_dir)
     with stage_scope(spark):
-        stats = materialize(ops.movie_stats(ratings), "movie-stats")
+        row_stats = materialize(ops.movie_row_stats(ratings), "movie-stats")
+        stats = row_stats.where(F.col("n") > 0).select("movie_id", "n", "total")
         sections = []
         for name, ranked, value in (
                 ("top_count", ops.top_count_of(stats, movies), "n"),
@@ -141,8 +142,8 @@ def rating_count_report(spark: SparkSession, tables_dir: str, out_root: str | No
         report = sections[0]
         for section in sections[1:]:
             report = report.unionByName(section)
-        path = publish(report.coalesce(1), out_root, "sections", partition_by=["section"])
-        publish(ops.rating_totals(ratings, movies, stats=stats).coalesce(1), out_root, "totals")
+        path = publish(report, out_root, "sections", partition_by=["section"])
+        publish(ops.rating_totals(ratings, movies, row_stats=row_stats), out_root, "totals")
     return spark.read.schema(report.schema).parquet(path).select(
         "section", "rank", "movie_id", "title", "value")
 
@@ -223,7 +224,7 @@ FROM ({TITLED_STATS_SQL})"""
 LOAD_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, make_timestamp(rated_at * 1000000) AS rated_at FROM ratings
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5
-  AND rated_at IS NOT NULL AND abs(rated_at) <= 9223372036854"""
+  AND rated_at BETWEEN -9223372036854 AND 9223372036854"""
 
 RATING_COUNT_REPORT_SQL = f"""
 SELECT 'top_count' AS section, "rank", movie_id, title, n AS value FROM ({TOP_MOVIES_BY_COUNT_SQL})
@@ -239,5 +240,5 @@ SELECT * FROM (
               WHEN rating IS NULL THEN 'missing rating'
               WHEN rating NOT BETWEEN 1 AND 5 THEN 'rating out of range'
               WHEN rated_at IS NULL THEN 'missing rated_at'
-              WHEN abs(rated_at) > 9223372036854 THEN 'rated_at out of range' END AS reason
+              WHEN rated_at NOT BETWEEN -9223372036854 AND 9223372036854 THEN 'rated_at out of range' END AS reason
   FROM ratings) WHERE reason IS NOT NULL"""

@@ -96,16 +96,9 @@ def test_unseen_values_quotes_and_bad_numbers(spark):
     assert points[2][:2] == [40.0, 1.0]
     assert points[3][:2] == [0.0, 2.0]      # '1,5' does not parse; 'chef' is unseen
     assert points[4][:2] == [0.0, 2.0]      # null job became '', also unseen
-    # The join path (used for large code tables) gives the same codes.
-    via_maps = sorted(ops.call_codes(calls, codes).collect())
-    limit, ops.MAX_LITERAL_CODES = ops.MAX_LITERAL_CODES, 0
-    try:
-        via_join = sorted(ops.call_codes(calls, codes).collect())
-        joined = {r.call_id: r.job for r in ops.encode_categories(calls, codes).collect()}
-    finally:
-        ops.MAX_LITERAL_CODES = limit
-    assert via_join == via_maps
-    assert joined == {1: 0, 2: 1, 3: 2, 4: 2}
+    long = {r.call_id: r.code for r in ops.call_codes(calls, codes).where("column = 'job'").collect()}
+    joined = {r.call_id: r.job for r in ops.encode_categories(calls, codes).collect()}
+    assert long == joined == {1: 0, 2: 1, 3: 2, 4: 2}
 
 
 def test_shift_keeps_negative_test_values(spark):

@@ -34,16 +34,26 @@ def test_snapshots_replace_and_ignore_uncommitted(spark, tmp_path):
     assert latest_snapshot(spark, root, "t") == second
 
 
-def test_salted_join_equals_plain_join(spark):
-    from tessera.operators.joins import hot_keys, join_dimension, salted_join
-    # Made-up facts: key 1 holds most rows, key 9 has no dimension row.
-    fact = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0), (3, 1), (9, 2)], "k int, v int")
-    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, name string")
-    plain = sorted(fact.join(dim, "k").collect())
-    assert hot_keys(fact, "k", 0.5) == [1]
-    assert sorted(salted_join(fact, dim, "k", [1], salts=8).collect()) == plain
-    assert sorted(join_dimension(fact, dim, "k", max_broadcast_rows=0, hot_share=0.5).collect()) == plain
-    assert sorted(join_dimension(fact, dim, "k").collect()) == plain
+def test_spark_splits_a_hot_key_of_the_title_join(spark):
+    from tessera.operators.ratings import ratings_with_titles
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up ratings: movie 1 holds nearly all rows.
+        ids = F.when(F.col("id") % 50 == 0, F.col("id") % 40).otherwise(1)
+        ratings = spark.range(0, 60_000, numPartitions=8).select(
+            F.col("id").alias("user_id"), ids.alias("movie_id"), F.lit(3).alias("rating"), F.col("id").alias("rated_at"))
+        movies = spark.range(40).select(F.col("id").alias("movie_id"), F.lit("t").alias("title"))
+        joined = ratings_with_titles(ratings, movies)
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_cluster_settings_scale_with_input():
@@ -72,13 +82,3 @@ def test_stage_scope_removes_only_its_own_stages(spark, tmp_path):
         inner_path = inner.inputFiles()[0].rsplit("/", 1)[0]
     assert keep.count() == 3                      # made outside the scope: untouched
     assert not os.path.exists(inner_path.removeprefix("file:"))
-
-
-def test_salted_left_join_keeps_unmatched_facts(spark):
-    from tessera.operators.joins import join_dimension, salted_join
-    # Made-up facts: key 1 is hot, key 9 has no dimension row.
-    fact = spark.createDataFrame([(1, i) for i in range(200)] + [(9, 0), (2, 1)], "k int, v int")
-    dim = spark.createDataFrame([(1, "a"), (2, "b")], "k int, name string")
-    plain = sorted(fact.join(dim, "k", "left").collect())
-    assert sorted(salted_join(fact, dim, "k", [1], salts=8, how="left").collect()) == plain
-    assert sorted(join_dimension(fact, dim, "k", max_broadcast_rows=0, hot_share=0.5, how="left").collect()) == plain

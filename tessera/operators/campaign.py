@@ -35,6 +35,34 @@ def check_calls(raw: DataFrame) -> DataFrame:
     return with_status(cleaned, first_reason([(F.col(LABEL).isin("yes", "no"), "label not yes or no")]))
 
 
+def check_call_lines(lines: DataFrame) -> DataFrame:
+    """Lines of the campaign's text files as calls, tagged for loading; header lines are dropped.
+
+    ``lines`` has line_id, file_name and value.  Quotes and line ends are
+    removed before a line is split at every semicolon, and a call has all
+    fields and a label of yes or no.  Its source file is the file's name
+    without folder and ending.
+    """
+    pieces = F.split(F.translate("value", '"\r\n', ""), ";", -1)
+    header = F.array(*[F.lit(c) for c in CAMPAIGN_FIELDS])
+    source = F.regexp_replace(F.element_at(F.split("file_name", "/", -1), -1), r"\.csv\z", "")
+    rows = lines.select(F.col("line_id").alias("call_id"), source.alias("source_file"), pieces.alias("pieces"), "value").where(F.col("pieces") != header)
+    tagged = with_status(rows, first_reason([
+        (F.size("pieces") == len(CAMPAIGN_FIELDS), "wrong number of fields"),
+        (F.element_at("pieces", -1).isin("yes", "no"), "label not yes or no")]))
+    return tagged.select("call_id", "source_file", *[F.get("pieces", F.lit(i)).alias(c) for i, c in enumerate(CAMPAIGN_FIELDS)],
+                         "value", "reason", "status")
+
+
+def conversion_rates(calls: DataFrame) -> DataFrame:
+    """column, value, n_calls, n_yes and yes_share for every value of the categorical fields but the label."""
+    pairs = calls.select(LABEL, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CATEGORICAL if c != LABEL])).alias("kv"))
+    counts = pairs.groupBy("kv.column", "kv.value").agg(
+        F.count(F.lit(1)).alias("n_calls"), F.count_if(F.col(LABEL) == "yes").alias("n_yes"))
+    return counts.withColumn("yes_share", F.col("n_yes") / F.col("n_calls"))
+
+
 def category_values(train: DataFrame, columns=CATEGORICAL) -> DataFrame:
     """column and value: each categorical field's distinct training values, in one pass."""
     stacked = train.select(F.explode(F.array(*[

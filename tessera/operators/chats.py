@@ -27,6 +27,48 @@ def check_chatlogs(records: DataFrame) -> DataFrame:
     return with_status(records, reason)
 
 
+def check_chatlog_lines(lines: DataFrame) -> DataFrame:
+    """Lines of JSON chat logs with the source's field names, as records tagged for loading.
+
+    ``lines`` has line_id and value.  A line must be one JSON object whose
+    conversationId is a text of digits; other fields may be missing or null.
+    """
+    record = F.try_parse_json("value")
+    kind = lambda path: F.schema_of_variant(F.try_variant_get("record", path, "variant"))
+    text = lambda path: F.try_variant_get("record", path, "string")
+    time = lambda column: F.try_to_timestamp(column)
+    messages = F.try_variant_get("record", "$.messages", "array<struct<seq:int,sender:string,sentAt:string,text:string>>")
+    is_id = (kind("$.conversationId") == "STRING") & text("$.conversationId").rlike(r"^[0-9]+\z")
+    tagged = with_status(lines.withColumn("record", record), first_reason([
+        (F.col("record").isNotNull() & F.schema_of_variant("record").startswith("OBJECT"), "not a JSON object"),
+        (is_id, "conversationId not a text of digits")]))
+    return tagged.select(
+        "line_id", text("$.conversationId").alias("conversation_id"), text("$.accountNum").try_cast("bigint").alias("account_num"),
+        text("$.agentName").alias("agent_name"), text("$.category").alias("category"), text("$.channel").alias("channel"),
+        time(text("$.startedAt")).alias("started_at"),
+        F.transform(messages, lambda m: F.struct(m["seq"].alias("seq"), m["sender"].alias("sender"), time(m["sentAt"]).alias("sent_at"),
+                                                 m["text"].alias("text"))).alias("messages"),
+        "value", "reason", "status")
+
+
+def response_report(records: DataFrame) -> DataFrame:
+    """agent, n_conversations, n_answered, and mean and longest wait in seconds for a first reply.
+
+    Agents are told apart without outer white space and case; records with the
+    same agent and conversation are one conversation, so redelivery changes nothing.
+    """
+    agent = F.lower(F.regexp_replace("agent_name", r"(?U)^\s+|\s+$", ""))
+    sent = records.select(agent.alias("agent"), "conversation_id", F.explode_outer("messages").alias("m"))
+    when = lambda sender: F.when(F.col("m.sender") == sender, F.unix_micros("m.sent_at"))
+    talks = (sent.groupBy("agent", "conversation_id")
+             .agg(F.min(when("customer")).alias("question"), F.collect_set(when("agent")).alias("replies")))
+    reply = F.array_min(F.filter("replies", lambda t: t >= F.col("question")))
+    waits = talks.select("agent", ((reply - F.col("question")) / 1e6).alias("wait"))
+    return waits.groupBy("agent").agg(
+        F.count(F.lit(1)).alias("n_conversations"), F.count("wait").alias("n_answered"),
+        F.avg("wait").alias("mean_wait_seconds"), F.max("wait").alias("max_wait_seconds"))
+
+
 def list_columns(spark: SparkSession, records: DataFrame) -> DataFrame:
     """Top-level field names with their 1-based rank in code-point order.
 

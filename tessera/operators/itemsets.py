@@ -39,6 +39,21 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.01,
                         F.col("freq").cast("bigint").alias("freq"))
 
 
+def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.5) -> DataFrame:
+    """antecedent, consequent, freq, confidence and lift of rules from items to one further item.
+
+    ``itemsets`` are all frequent ones, so every part of a rule is among them.
+    """
+    whole = itemsets.where(F.col("size") >= 2).select("items", "freq", F.explode("items").alias("consequent"))
+    rules = whole.select(F.array_except("items", F.array("consequent")).alias("antecedent"), "consequent", "freq")
+    base = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("base"))
+    single = itemsets.where(F.col("size") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("alone"))
+    confidence = F.col("freq") / F.col("base")
+    return (rules.join(base, "antecedent").where(confidence >= min_confidence).join(single, "consequent")
+            .select("antecedent", "consequent", "freq", confidence.alias("confidence"),
+                    (confidence / (F.col("alone") / F.lit(n_baskets))).alias("lift")))
+
+
 def rank_itemsets(itemsets: DataFrame, min_items: int = 2) -> DataFrame:
     """Itemsets of at least ``min_items`` items ranked by freq, then joined items."""
     kept = itemsets.where(F.col("size") >= min_items).withColumn("_key", F.array_join("items", ","))

@@ -126,6 +126,24 @@ def bag_of_words(counts: DataFrame, vocabulary: DataFrame, key: str = "name") ->
     return counts.join(vocabulary.select("term", "idx"), "term").select(key, "idx", "count")
 
 
+def indicator_terms(labelled_bow: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """rank, term, n_spam, n_other and weight of every vocabulary term, most spam-like first.
+
+    ``labelled_bow`` has label (0 for spam), idx and count.  The weight is the
+    difference of the smoothed log likelihoods of spam and other mail.
+    """
+    total = lambda label: F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)).cast("bigint")
+    counts = labelled_bow.groupBy("idx").agg(total(0).alias("n_spam"), total(1).alias("n_other"))
+    terms = vocabulary.select("idx", "term").join(counts, "idx", "left").select(
+        "term", F.coalesce("n_spam", F.lit(0)).alias("n_spam"), F.coalesce("n_other", F.lit(0)).alias("n_other"))
+    sums = terms.agg(F.count(F.lit(1)).alias("d"), F.sum("n_spam").alias("s"), F.sum("n_other").alias("o")).first()
+    ratio = (F.col("n_spam") + 1) / (F.col("n_other") + 1)
+    shift = F.log(F.lit(float((sums.o or 0) + sums.d))) - F.log(F.lit(float((sums.s or 0) + sums.d)))
+    ranked = global_position(terms.withColumn("ratio", ratio), [F.col("ratio").desc(), F.col("term").asc()])
+    weight = F.log((F.col("n_spam") + 1).cast("double")) - F.log((F.col("n_other") + 1).cast("double")) + shift
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "term", "n_spam", "n_other", weight.alias("weight"))
+
+
 def nonzero_counts(bow: DataFrame, min_nonzeros: int = 2, key: str = "name") -> DataFrame:
     """``key`` and nonzeros (distinct vocabulary terms) of mails with at least ``min_nonzeros``."""
     return (bow.groupBy(key).agg(F.count(F.lit(1)).alias("nonzeros"))

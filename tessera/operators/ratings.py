@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.loading import first_reason, with_status
 from tessera.operators.ranking import global_position, top_k
+from tessera.sources.tables import materialize
 
 
 def valid_rating():
@@ -117,14 +118,14 @@ def top_count_of(stats: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
             .select("rank", "movie_id", "title", "n"))
 
 
-def top_by_count_cached(ratings: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
-    """``top_by_count`` with the k-row cut persisted (bounded by k rows).
+def top_count_cut(ratings: DataFrame, k: int = 20) -> DataFrame:
+    """The k most rated movie ids with rank and n, written once so that later answers only add titles."""
+    return materialize(top_k(rating_counts(ratings), [F.col("n").desc(), F.col("movie_id").asc()], k), "top-movies")
 
-    The first action aggregates the ratings; later actions on the result (a
-    report that reads it several times) only join the cached k rows to titles.
-    """
-    ranked = top_k(rating_counts(ratings), [F.col("n").desc(), F.col("movie_id").asc()], k).persist()
-    return (movies.select("movie_id", "title").join(F.broadcast(ranked), "movie_id")
+
+def title_cut(cut: DataFrame, movies: DataFrame) -> DataFrame:
+    """rank, movie_id, title and n of a cut; k rows at most are broadcast."""
+    return (movies.select("movie_id", "title").join(F.broadcast(cut), "movie_id")
             .select("rank", "movie_id", "title", "n"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import itemsets as ops
 from tessera.session import output_root
-from tessera.sources.tables import publish, read_table
+from tessera.sources.tables import materialize, publish, read_table
 
 MIN_SUPPORT = 0.01
 
@@ -33,6 +33,14 @@ def rank_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rank_itemsets(ops.frequent_itemsets(_items(spark, tables_dir), MIN_SUPPORT))
 
 
+def basket_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What customers also buy: rules with confidence and lift, seen in 1% of the baskets and twice at least."""
+    items = _items(spark, tables_dir)
+    n = items.count()
+    support = max(MIN_SUPPORT, 1.5 / max(n, 1))  # a single basket shows no habit
+    return ops.association_rules(materialize(ops.frequent_itemsets(items, support), "itemsets"), n)
+
+
 def basket_itemset_report(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """The whole basket job: load, mine at 1% support, rank itemsets of 2+ items, write lines."""
     out_root = out_root or output_root(spark, "basket_itemset_report")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tessera.operators import campaign as ops
 from tessera.operators import evaluation, loading, logistic, naive_bayes
 from tessera.session import output_root
-from tessera.sources.tables import publish, read_table
+from tessera.sources.tables import materialize, publish, read_table
 
 LOGISTIC_REG = 0.01
 
@@ -31,12 +31,15 @@ def _train(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("source_file") == ops.TRAIN)
 
 
-def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    calls = _calls(spark, tables_dir)
+def _points_of(calls: DataFrame) -> DataFrame:
     codes = ops.category_codes(ops.category_values(_train(calls)))
     return ops.to_points(calls, codes)
 
 
+def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _points_of(_calls(spark, tables_dir))
+
+
 def _shifted(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = _points(spark, tables_dir)
     minimums = ops.feature_minimums(_train(points))
@@ -111,11 +114,13 @@ def campaign_logistic_predictions(spark: SparkSession, tables_dir: str) -> DataF
     return _logistic_predictions(_shifted(spark, tables_dir))
 
 
-def campaign_classifier_comparison(spark: SparkSession, tables_dir: str,
-                                   out_root: str | None = None) -> DataFrame:
-    """The whole job; publishes the training minimums, both models and the per-model counts."""
-    out_root = out_root or output_root(spark, "campaign_classifier_comparison")
-    points = _points(spark, tables_dir).persist()
+def compare_classifiers(calls: DataFrame, out_root: str) -> DataFrame:
+    """The whole job over cleaned calls (see ``load_campaign_calls`` for their columns).
+
+    Publishes the training minimums, both models and the per-model counts.
+    """
+    spark = calls.sparkSession
+    points = materialize(_points_of(calls), "campaign-points")
     minimums = ops.feature_minimums(_train(points))
     publish(spark.createDataFrame(list(zip(range(len(minimums)), ops.FEATURES, minimums)),
                                   "position int, name string, minimum double"), out_root, "minimums")
@@ -132,9 +137,33 @@ def campaign_classifier_comparison(spark: SparkSession, tables_dir: str,
                         ("logistic_l2", _logistic_predictions(shifted, w))):
         counts = evaluation.binary_counts(preds, positive=0.0).select(F.lit(name).alias("model"), "*")
         rows = counts if rows is None else rows.unionByName(counts)
-    path = publish(rows.coalesce(1), out_root, "comparison")
-    points.unpersist()
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(publish(rows, out_root, "comparison"))
+
+
+def campaign_classifier_comparison(spark: SparkSession, tables_dir: str,
+                                   out_root: str | None = None) -> DataFrame:
+    """Test counts and accuracy of both classifiers over the campaign's calls."""
+    return compare_classifiers(_calls(spark, tables_dir), out_root or output_root(spark, "campaign_classifier_comparison"))
+
+
+def load_campaign_files(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Calls read from the lines of the original text files, published by status and source file."""
+    out_root = out_root or output_root(spark, "load_campaign_files")
+    tagged = ops.check_call_lines(read_table(spark, tables_dir, "campaign_lines"))
+    snapshot = publish(tagged, out_root, "calls", partition_by=["status", "source_file"])
+    schema = T.StructType([f for f in tagged.schema.fields if f.name != "status"])
+    return loading.read_checked(spark, snapshot, schema).select("call_id", "source_file", *ops.CAMPAIGN_FIELDS)
+
+
+def campaign_file_comparison(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Test counts and accuracy of both classifiers, from the original text files on."""
+    out_root = out_root or output_root(spark, "campaign_file_comparison")
+    return compare_classifiers(load_campaign_files(spark, tables_dir, out_root), out_root)
+
+
+def campaign_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of called people who said yes, for every value of every categorical field."""
+    return ops.conversion_rates(_calls(spark, tables_dir))
 
 
 # --- The same results in SQL, over views named after the input tables. -------
@@ -204,3 +233,12 @@ CAMPAIGN_POINTS_SQL = _STAGES_SQL + "SELECT call_id, source_file, label, feature
 CAMPAIGN_FEATURE_MINIMUMS_SQL = _STAGES_SQL + "SELECT position, name, minimum FROM minimums"
 CAMPAIGN_SHIFTED_POINTS_SQL = _STAGES_SQL + "SELECT call_id, source_file, label, features FROM shifted"
 CAMPAIGN_NAIVE_BAYES_PREDICTIONS_SQL = _STAGES_SQL + "SELECT call_id, label, prediction FROM nb_preds"
+CAMPAIGN_CONVERSION_RATES_SQL = _STAGES_SQL + """
+SELECT "column", value, count(*) AS n_calls, count(*) FILTER (WHERE y = 'yes') AS n_yes,
+       count(*) FILTER (WHERE y = 'yes') / count(*) AS yes_share
+FROM long JOIN calls USING (call_id) WHERE "column" <> 'y' GROUP BY "column", value"""
+LOAD_CAMPAIGN_FILES_SQL = f"""
+SELECT line_id AS call_id, replace(string_split(file_name, '/')[-1], '.csv', '') AS source_file,
+       {", ".join(f'f[{i + 1}] AS "{c}"' for i, c in enumerate(ops.CAMPAIGN_FIELDS))}
+FROM (SELECT *, string_split(translate(value, chr(34) || chr(13) || chr(10), ''), ';') AS f FROM campaign_lines)
+WHERE len(f) = 21 AND f[21] IN ('yes', 'no')"""

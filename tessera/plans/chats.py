@@ -63,11 +63,37 @@ def flatten_messages(spark: SparkSession, tables_dir: str, out_root: str | None
     return spark.read.schema(flat.schema).parquet(path)
 
 
+def load_chatlog_files(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Records read from the original JSON lines; invalid lines are quarantined."""
+    out_root = out_root or output_root(spark, "load_chatlog_files")
+    tagged = ops.check_chatlog_lines(read_table(spark, tables_dir, "chatlog_lines"))
+    snapshot = loading.publish_checked(tagged, out_root, "chatlogs")
+    schema = T.StructType([f for f in tagged.schema.fields if f.name != "status"])
+    return loading.read_checked(spark, snapshot, schema).drop("value")
+
+
+def agent_response_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per support agent: conversations, answered ones, and waits for a first reply."""
+    return ops.response_report(_records(spark, tables_dir))
+
+
 # --- The same results in SQL, over views named after the input tables. -------
 
 LOAD_CHATLOGS_SQL = """
 SELECT * FROM chatlogs WHERE regexp_full_match(conversation_id, '[0-9]+')"""
 
+AGENT_RESPONSE_REPORT_SQL = """
+WITH records AS (SELECT lower(regexp_replace(agent_name, '^\\s+|\\s+$', '', 'g')) AS agent, conversation_id, messages FROM chatlogs),
+talks AS (SELECT DISTINCT agent, conversation_id FROM records),
+sent AS (SELECT agent, conversation_id, m.sender AS sender, m.sent_at AS sent_at
+         FROM (SELECT agent, conversation_id, unnest(messages) AS m FROM records)),
+questions AS (SELECT agent, conversation_id, min(sent_at) AS question FROM sent WHERE sender = 'customer' GROUP BY ALL),
+replies AS (SELECT agent, conversation_id, question, min(sent_at) AS reply FROM sent JOIN questions USING (agent, conversation_id)
+            WHERE sender = 'agent' AND sent_at >= question GROUP BY ALL),
+waits AS (SELECT agent, (epoch_us(reply) - epoch_us(question)) / 1e6 AS wait FROM talks LEFT JOIN replies USING (agent, conversation_id))
+SELECT agent, count(*) AS n_conversations, count(wait) AS n_answered, avg(wait) AS mean_wait_seconds, max(wait) AS max_wait_seconds
+FROM waits GROUP BY agent"""
+
 CHATLOG_COLUMNS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY column_name) AS INT) AS position, column_name AS name
 FROM (DESCRIBE chatlogs)"""

@@ -201,6 +201,13 @@ def spam_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions(data, materialize(train(data), "spam-model"))
 
 
+def spam_indicator_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vocabulary ranked by how strongly each term points to spam."""
+    data = _data(spark, tables_dir, write_stages=True)
+    train_points = data.points.where(F.col("split") == mail.TRAIN).select("name", "label")
+    return mail.indicator_terms(data.bow.join(train_points, "name"), data.vocabulary)
+
+
 def spam_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mail counts by split, true class and predicted class, zeros included."""
     return evaluation.confusion_matrix(spam_predictions(spark, tables_dir), SPLITS)

@@ -9,6 +9,9 @@ after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +82,18 @@ def top_movies_by_count(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     return ops.top_by_count(*_inputs(spark, tables_dir), k=k)
 
 
+def top_movies_by_count_cached(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ranking answered a second time from its kept k-row cut; the second answer's time is logged."""
+    ratings, movies = _inputs(spark, tables_dir)
+    cut = ops.top_count_cut(ratings, k)
+    ops.title_cut(cut, movies).collect()
+    start = time.perf_counter()
+    second = ops.title_cut(cut, movies)
+    rows = second.collect()  # k rows
+    logging.getLogger(__name__).info("second answer took %.3f s", time.perf_counter() - start)
+    return spark.createDataFrame(rows, second.schema)
+
+
 def bottom_movies_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten least rated movies among those with at least 100 ratings."""
     return ops.bottom_by_count(*_inputs(spark, tables_dir))

@@ -97,7 +97,7 @@ def test_load_ratings_quarantine(tiny, spark, tmp_path):
 
 def test_cached_variant_gives_the_same_rows(tiny):
     ratings, movies = tiny
-    cached = ops.top_by_count_cached(ratings, movies, k=3)
+    cached = ops.title_cut(ops.top_count_cut(ratings, k=3), movies)
     assert rows_of(cached) == rows_of(ops.top_by_count(ratings, movies, k=3)) == rows_of(cached)
 
 

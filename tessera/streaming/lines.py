@@ -34,8 +34,14 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1
     """Lines landing under ``source_dir`` as a stream, ``files_per_trigger`` files at a time.
 
     Landed files carry the line columns (line_id, file_name, line_no, value,
-    sent_at) in ``fmt``: Parquet by default, or JSON lines.
+    sent_at) in ``fmt``: Parquet by default, or JSON lines.  Plain text files
+    (``fmt="text"``) give value and file_name, their path, and null elsewhere.
     """
+    if fmt == "text":
+        lines = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_trigger)
+                 .option("recursiveFileLookup", True).load(source_dir))
+        given = {"value": F.col("value"), "file_name": F.col("_metadata.file_path")}
+        return lines.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in DOC_LINES.fields])
     return (spark.readStream.schema(DOC_LINES).format(fmt)
             .option("maxFilesPerTrigger", files_per_trigger).load(source_dir))
 
@@ -77,6 +83,28 @@ def running_word_counts(spark: SparkSession, source_dir: str, counts_dir: str, c
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
+def running_file_totals(spark: SparkSession, source_dir: str, totals_dir: str, checkpoint_dir: str,
+                        files_per_trigger: int = 1) -> StreamingQuery:
+    """Start counting lines and words of plain text files as they arrive; updated totals go to ``totals_dir``."""
+    totals = (line_stream(spark, source_dir, files_per_trigger, "text").groupBy("file_name")
+              .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(F.size(tokenize("value"))).cast("bigint").alias("n_words")))
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(totals_dir)
+
+    return (totals.writeStream.outputMode("update").foreachBatch(append_batch)
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
+def read_file_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """file_name, n_lines and n_words: the current totals of every file that has a line."""
+    schema = "file_name string, n_lines bigint, n_words bigint"
+    if not _exists(spark, totals_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(totals_dir).groupBy("file_name").agg(
+        F.max("n_lines").alias("n_lines"), F.max("n_words").alias("n_words"))
+
+
 def read_word_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """word and n: the current count of every word (the largest count emitted for it)."""
     schema = "word string, n bigint, batch_id bigint"

@@ -67,3 +67,18 @@ def test_json_landing(spark, tmp_path):
     lines.running_word_counts(spark, land, counts, str(tmp_path / "ck2"), fmt="json").awaitTermination()
     assert lines.read_lines_table(spark, table).count() == 2
     assert {r.word: r.n for r in lines.read_word_counts(spark, counts).collect()} == {"uno": 1, "dos": 2}
+
+
+def test_text_files_are_counted_once_across_stops(spark, tmp_path):
+    from tessera.streaming.lines import read_file_totals, running_file_totals
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.txt").write_bytes("one two\r\n\n three four\n".encode())
+    (landing / "b.txt").write_bytes(b"x\ry")
+    args = (spark, str(landing), str(tmp_path / "totals"), str(tmp_path / "checkpoint"))
+    running_file_totals(*args).awaitTermination()
+    (landing / "c.txt").write_bytes(b"\n")
+    running_file_totals(*args).awaitTermination()
+    running_file_totals(*args).awaitTermination()
+    found = {r.file_name.rsplit("/", 1)[1]: (r.n_lines, r.n_words) for r in read_file_totals(spark, str(tmp_path / "totals")).collect()}
+    assert found == {"a.txt": (3, 4), "b.txt": (2, 2), "c.txt": (1, 0)}

@@ -26,6 +26,7 @@ from tessera.sources.tables import read_table
 
 ROWS_BITS = 14  # table rows that words share by hash
 WIDTH = 32  # numbers in a vector
+ENTRIES = 4  # non-zero entries of an index vector
 REACH = 2  # neighbours on either side
 BLOCK = 1 << 10  # table rows summed as one piece
 FIT_DOCS = 20_000  # labelled documents to train on, about
@@ -52,35 +53,28 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(64 - ROWS_BITS)).astype(np.int64), np.searchsorted(starts, offsets)
 
 
-def _index_vectors() -> np.ndarray:
-    """One fixed random vector of few non-zero signs per table row."""
-    draws = mix(np.arange(1, (1 << ROWS_BITS) * 4 + 1, dtype=np.uint64)).reshape(-1, 4)
-    vectors = np.zeros((1 << ROWS_BITS, WIDTH), np.float32)
-    for draw in draws.T:
-        np.add.at(vectors, (np.arange(len(draws)), (draw % np.uint64(WIDTH)).astype(int)),
-                  np.where(draw >> np.uint64(63), 1, -1))
-    return vectors
+def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """The fixed random vector of every table row: places and signs of its few entries, which may share a place."""
+    draws = mix(np.arange(1, (1 << ROWS_BITS) * ENTRIES + 1, dtype=np.uint64)).reshape(-1, ENTRIES)
+    return (draws % np.uint64(WIDTH)).astype(np.int64), np.where(draws >> np.uint64(63), 1.0, -1.0)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """This partition's sums of neighbours' index vectors, in blocks of table rows."""
-    index, sums = _index_vectors(), np.zeros((1 << ROWS_BITS, WIDTH + 1))
+    places, signs = _index_vectors()
+    near, counts = np.zeros((1 << ROWS_BITS) * WIDTH), np.zeros(1 << ROWS_BITS)
     for batch in batches:
         for rows in slices(batch, "text"):
             words, edges = _words(rows.column("text"))
-            if not len(words):
-                continue
-            total = np.zeros((len(words) + 1, WIDTH), np.float64)
-            np.cumsum(index[words], axis=0, out=total[1:])
-            place = np.arange(len(words))
             text = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-            low, high = np.maximum(place - REACH, edges[text]), np.minimum(place + REACH + 1, edges[text + 1])
-            near = total[high] - total[low] - index[words]
-            order = np.argsort(words, kind="stable")
-            found, first = np.unique(words[order], return_index=True)
-            sums[found, :WIDTH] += np.add.reduceat(near[order], first, axis=0)
-            sums[found, WIDTH] += np.diff(np.append(first, len(words)))
-    yield from _blocks(sums.reshape(-1, BLOCK * (WIDTH + 1)))
+            counts += np.bincount(words, minlength=len(counts))
+            for reach in range(1, REACH + 1):
+                together = text[reach:] == text[:-reach]
+                left, right = words[:-reach][together], words[reach:][together]
+                for word, neighbour in ((left, right), (right, left)):
+                    cells = word[:, None] * WIDTH + places[neighbour]
+                    near += np.bincount(cells.ravel(), signs[neighbour].ravel(), minlength=len(near))
+    yield from _blocks(np.hstack([near.reshape(-1, WIDTH), counts[:, None]]).reshape(-1, BLOCK * (WIDTH + 1)))
 
 
 def _blocks(sums: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,10 @@ def auc(scores, labels):
 def test_word_vectors_match_a_plain_count(spark):
     texts = ["the cat, the hat", None, "", "a b c d e f", "the cat sat", "é!! é"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
-    index = _index_vectors().astype(float)
+    places, signs = _index_vectors()
+    index = np.zeros((len(places), WIDTH))
+    for k in range(places.shape[1]):
+        index[np.arange(len(places)), places[:, k]] += signs[:, k]
     sums, counts = np.zeros((len(index), WIDTH)), np.zeros(len(index))
     for text in texts:
         words = _words(pa.array([text], pa.string()))[0]

@@ -4,7 +4,8 @@ Documents with equal shingle sets are one node.  Every node's signature is
 sorted in several orders, each starting at another position; nodes next to each
 other that share at least the first few values are candidates.  Where many
 signatures start alike, the sort separates them by longer and longer prefixes,
-so dense regions are cut deeper and every node still meets its closest ones.
+so dense regions are cut deeper and every node still meets its closest ones:
+the next but one is a candidate only if twice as many values agree, and so on.
 
 Candidates are confirmed on full shingle sets: first each node's most similar
 one, then every other pair that could still join two groups.  An edited copy
@@ -94,7 +95,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn, node = batch.column("turn").to_numpy(), batch.column("node").to_numpy()
         label = np.frombuffer(b"".join(batch.column("label").to_pylist()), np.uint16).reshape(-1, LABEL)
         for step in range(1, NEIGHBOURS + 1):
-            near = np.flatnonzero((turn[step:] == turn[:-step]) & (label[step:, :DEPTH] == label[:-step, :DEPTH]).all(axis=1))
+            depth = DEPTH * step
+            near = np.flatnonzero((turn[step:] == turn[:-step]) & (label[step:, :depth] == label[:-step, :depth]).all(axis=1))
             near = near[near + step >= old]
             yield out(batch.take(pa.array(near)), node[near + step])
         tail = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
@@ -183,7 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = materialize(_candidates(nodes).join(side("a"), "a").join(side("b"), "b")
                         .select("a", "b", _agreement("of_a", "of_b").alias("estimate"))
                         .where(F.col("estimate") >= per_cent / 100 - DOUBT), "candidates")
-    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    met = pairs.select(F.col("a").alias("node")).distinct().unionByName(pairs.select(F.col("b").alias("node")).distinct()).distinct()
     samples = nodes.join(met, "node").select("node", F.col("sample.id").alias("_id"), F.col("sample.copy").alias("_copy"))
     sets = materialize(texts.join(samples, (F.col("copy") == F.col("_copy")) & F.col("id").eqNullSafe(F.col("_id")))
                        .select("node", "text").mapInArrow(_shingle_sets, "node bigint, shingles binary")

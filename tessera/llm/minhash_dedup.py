@@ -148,11 +148,15 @@ def _confirm(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
     return pairs.select("a", "b").join(one("a"), "a").join(one("b"), "b").where(_similar(per_cent)("set_a", "set_b")).select("a", "b")
 
 
-def _still_apart(pairs: DataFrame, links: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Candidates in different groups, and each of their nodes with the hubs of the other's group."""
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs whose nodes are in different groups: a, b, group_a, group_b (null for a node without links)."""
     group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
-    apart = (pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
-             .where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))))
+    return (pairs.select("a", "b").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+            .where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))))
+
+
+def _with_hubs(apart: DataFrame, links: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs that lie apart, and each of their nodes with the hubs of the other's group."""
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
     hubs = (groups.join(degrees, "node").join(nodes.select("node", "copies"), "node").groupBy("component")
             .agg(F.array_distinct(F.array(F.max_by("node", F.struct("copies", "n", "node")),
@@ -197,7 +201,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = materialize(_confirm(best, sets, per_cent), "near-links")
     tried, groups = best, connected_components(links)
     while True:
-        rest = materialize(_still_apart(pairs, links, groups, nodes).join(tried, ["a", "b"], "left_anti"), "pairs-apart")
+        pairs = materialize(_apart(pairs, groups), "pairs-apart")  # nodes of one group never part again
+        rest = materialize(_with_hubs(pairs, links, groups, nodes).join(tried, ["a", "b"], "left_anti"), "pairs-to-confirm")
         more = materialize(_confirm(rest, sets, per_cent), "near-links")
         if more.isEmpty():
             break

@@ -4,8 +4,8 @@ Vectors of one label are dealt to the shards of their nearest centres, a few
 each, so that shards overlap.  Each shard builds a graph in which every vector
 keeps close neighbours that do not lie behind one another, and a vector's lists
 from all its shards are united.  For every vector a greedy search then walks
-from its home shard's medoid towards it and, once in range, on through all
-vectors in range, comparing in double precision.
+from its home shard's medoid until it meets the vector itself, and on through
+all vectors in range, comparing in double precision.
 
 Recall is audited against a full comparison for a bounded sample of vectors; if
 it is too low, vectors are dealt to more shards.
@@ -25,11 +25,11 @@ from tessera.sources.tables import materialize, read_table
 
 COSINE = 0.93
 SLACK = 0.08  # the search also passes through vectors this far out of range
-SHARD = 2_048  # vectors per centre, about; centres are vectors drawn by a hash
+SHARD = 2_048  # vectors in a shard, about, guests included; centres are vectors drawn by a hash
 OVERLAP = 3  # shards per vector
 NEAREST, DEGREE, SPREAD = 64, 24, 1.2  # neighbours looked at and kept, and how far apart kept ones lie
 STEPS = 48  # nodes a search may try before it comes into range
-AUDITED, LEAST_RECALL = 256, 0.98
+AUDITED, LEAST_RECALL = 1_024, 0.99
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +115,10 @@ def _search(cosine: float):
             for step in range(n + STEPS):
                 waiting = (close > -2) & ~done
                 now = waiting & (close >= cosine - SLACK)
-                if step < STEPS:
-                    best = np.where(waiting, close, -3).argmax(axis=1)
-                    now[np.arange(len(own)), best] |= waiting[np.arange(len(own)), best]
+                walking = np.flatnonzero(~done[np.arange(len(own)), own]) if step < STEPS else own[:0]
+                if len(walking):
+                    best = np.where(waiting[walking], close[walking], -3).argmax(axis=1)
+                    now[walking, best] |= waiting[walking, best]
                 rows, at = np.nonzero(now)
                 if not len(rows):
                     break
@@ -198,7 +199,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                         .agg(F.first("unit").alias("unit"), F.count("*").alias("copies"))
                         .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     sizes = {r.space: r.n for r in nodes.groupBy("space").agg(F.count("*").alias("n")).collect()}  # a row per label
-    share = F.create_map(*[F.lit(v) for s, n in sizes.items() for v in (s, 1 / shard if n > shard else 0.0)] or [F.lit(""), F.lit(0.0)])
+    share = F.create_map(*[F.lit(v) for s, n in sizes.items() for v in (s, OVERLAP / shard if n > shard else 0.0)] or [F.lit(""), F.lit(0.0)])
     drawn = nodes.where(F.pmod(F.xxhash64("print"), F.lit(1_000_000)) < share[F.col("space")] * 1_000_000).select("space", "unit").toArrow()
     centres = {s: _matrix(drawn.filter(pa.compute.equal(drawn["space"], s))["unit"]) for s in drawn["space"].unique().to_pylist()}
     overlap, most = OVERLAP, max(map(len, centres.values()), default=1)

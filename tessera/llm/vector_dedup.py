@@ -80,12 +80,13 @@ def _build(table: pa.Table) -> pa.Table:
         order = np.argsort(-np.take_along_axis(close, near, 1), axis=1, kind="stable")
         near = np.take_along_axis(near, order, 1)
         far = 1 - np.take_along_axis(close, near, 1)
+        spots = x[near]
+        between = 1 - spots @ spots.transpose(0, 2, 1)
         alive, chosen = np.ones(near.shape, bool), np.zeros(near.shape, bool)
         for k in range(width):
             take = alive[:, k] & (chosen.sum(axis=1) < DEGREE)
             chosen[:, k] = take
-            between = 1 - np.einsum("id,ijd->ij", x[near[:, k]], x[near])
-            alive &= ~(take[:, None] & (SPREAD * between <= far))
+            alive &= ~(take[:, None] & (SPREAD * between[:, k] <= far))
         kept += [nodes[row[pick]] for row, pick in zip(near, chosen, strict=True)]
     return pa.table({"node": nodes, "neighbours": pa.array(kept, pa.list_(pa.int64()))})
 

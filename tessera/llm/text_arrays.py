@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _powers: list[np.ndarray] = []
@@ -58,7 +58,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _power_tables(n: int) -> list[np.ndarray]:
     if not _powers or len(_powers[0]) < n:
-        steps = np.full((2, max(n, 2 * SLICE_BYTES)), [[_FACTOR], [_INVERSE]], np.uint64)
+        steps = np.full((2, max(n, SLICE_BYTES + SLICE_BYTES // 4)), [[_FACTOR], [_INVERSE]], np.uint64)
         steps[:, 0] = 1
         _powers[:] = np.cumprod(steps, axis=1)
     return _powers

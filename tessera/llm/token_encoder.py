@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.text_arrays import byte_codes, gather, span_hashes, text_bytes
 
-MAX_PIECES = 3_000_000  # remembered pieces, about 100 MB; beyond it the memory starts afresh
+MAX_PIECES = 500_000  # remembered pieces, about 20 MB; beyond it the memory starts afresh
 _encoders: dict[str, ColumnEncoder] = {}
 
 

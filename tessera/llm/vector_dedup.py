@@ -1,11 +1,9 @@
-"""Near-duplicate vectors through a pruned neighbour graph.
+"""Near-duplicate vectors through overlapping shards.
 
 Vectors of one label are dealt to the shards of their nearest centres, a few
-each, so that shards overlap.  Each shard builds a graph in which every vector
-keeps close neighbours that do not lie behind one another, and a vector's lists
-from all its shards are united.  For every vector a greedy search then walks
-from its home shard's medoid until it meets the vector itself, and on through
-all vectors in range, comparing in double precision.
+each, so that shards overlap.  Every vector is compared in double precision
+with all vectors of its home shard, guests from other shards included; a label
+that fits one shard is thus compared in full.
 
 Recall is audited against a full comparison for a bounded sample of vectors; if
 it is too low, vectors are dealt to more shards.
@@ -24,11 +22,8 @@ from tessera.llm.components import connected_components
 from tessera.sources.tables import materialize, read_table
 
 COSINE = 0.93
-SLACK = 0.08  # the search also passes through vectors this far out of range
 SHARD = 2_048  # vectors in a shard, about, guests included; centres are vectors drawn by a hash
 OVERLAP = 3  # shards per vector
-NEAREST, DEGREE, SPREAD = 64, 24, 1.2  # neighbours looked at and kept, and how far apart kept ones lie
-STEPS = 48  # nodes a search may try before it comes into range
 AUDITED, LEAST_RECALL = 1_024, 0.99
 
 
@@ -67,73 +62,16 @@ def _deal(centres: dict[str, np.ndarray], overlap: int):
     return deal
 
 
-def _build(table: pa.Table) -> pa.Table:
-    """Robust-pruned neighbour lists within one shard."""
-    x, nodes = _matrix(table["unit"]), table["node"].to_numpy()
-    n, kept = len(x), []
-    width = min(NEAREST, n - 1)
-    for start in range(0, n, 256):
-        own = np.arange(start, min(start + 256, n))
-        close = x[own] @ x.T
-        close[np.arange(len(own)), own] = -2
-        near = np.argpartition(-close, width - 1, axis=1)[:, :width] if width else np.zeros((len(own), 0), np.int64)
-        order = np.argsort(-np.take_along_axis(close, near, 1), axis=1, kind="stable")
-        near = np.take_along_axis(near, order, 1)
-        far = 1 - np.take_along_axis(close, near, 1)
-        spots = x[near]
-        between = 1 - spots @ spots.transpose(0, 2, 1)
-        alive, chosen = np.ones(near.shape, bool), np.zeros(near.shape, bool)
-        for k in range(width):
-            take = alive[:, k] & (chosen.sum(axis=1) < DEGREE)
-            chosen[:, k] = take
-            alive &= ~(take[:, None] & (SPREAD * between[:, k] <= far))
-        kept += [nodes[row[pick]] for row, pick in zip(near, chosen, strict=True)]
-    return pa.table({"node": nodes, "neighbours": pa.array(kept, pa.list_(pa.int64()))})
-
-
-def _search(cosine: float):
-    def search(table: pa.Table) -> pa.Table:
+def _compare(cosine: float):
+    def compare(table: pa.Table) -> pa.Table:
         """In-range vectors of the shard's own ones: how many, and links that join the same components."""
         x, nodes, copies = _matrix(table["unit"]), table["node"].to_numpy(), table["copies"].to_numpy()
-        n, home = len(x), np.flatnonzero(table["home"].to_numpy())
-        order = np.argsort(nodes)
-        lists = table["neighbours"].combine_chunks()
-        owner = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy()))
-        other = lists.flatten().to_numpy()
-        place = np.minimum(np.searchsorted(nodes, other, sorter=order), n - 1)
-        here = nodes[order[place]] == other  # neighbours from other shards may not be in this one
-        a, b = owner[here], order[place[here]]
-        ends = np.unique(np.concatenate([a * n + b, b * n + a]))  # both ways, so that every node can be reached
-        first = np.searchsorted(ends // n, np.arange(n + 1))
-        ends = ends % n
-        medoid = int(np.argmax(x @ x.sum(axis=0)))
-        group, out = np.arange(n), {"node": [], "n_links": [], "partner": []}
+        home = np.flatnonzero(table["home"].to_numpy())
+        group, out = np.arange(len(x)), {"node": [], "n_links": [], "partner": []}
         for start in range(0, len(home), 256):
             own = home[start:start + 256]
-            close = np.full((len(own), n), -2.0)
-            close[:, medoid] = x[own] @ x[medoid]
-            done = np.zeros(close.shape, bool)
-            for step in range(n + STEPS):
-                waiting = (close > -2) & ~done
-                now = waiting & (close >= cosine - SLACK)
-                walking = np.flatnonzero(~done[np.arange(len(own)), own]) if step < STEPS else own[:0]
-                if len(walking):
-                    best = np.where(waiting[walking], close[walking], -3).argmax(axis=1)
-                    now[walking, best] |= waiting[walking, best]
-                rows, at = np.nonzero(now)
-                if not len(rows):
-                    break
-                done |= now
-                lengths = first[at + 1] - first[at]
-                fresh = np.zeros(close.shape, bool)
-                spots = np.repeat(first[at] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                fresh[np.repeat(rows, lengths), ends[spots]] = True
-                rows, at = np.nonzero(fresh & (close == -2))
-                for k in range(0, len(rows), 50_000):
-                    r, c = rows[k:k + 50_000], at[k:k + 50_000]
-                    close[r, c] = np.einsum("id,id->i", x[own[r]], x[c])
-            close[np.arange(len(own)), own] = -2
-            linked = close >= cosine
+            linked = x[own] @ x.T >= cosine
+            linked[np.arange(len(own)), own] = False
             out["node"] += nodes[own].tolist()
             out["n_links"] += (linked @ copies + copies[own] - 1).tolist()
             out["partner"] += [None] * len(own)
@@ -148,17 +86,14 @@ def _search(cosine: float):
                         group[group == name] = group[me]
         return pa.table({"node": pa.array(out["node"], pa.int64()), "n_links": pa.array(out["n_links"], pa.int64()),
                          "partner": pa.array(out["partner"], pa.int64())})
-    return search
+    return compare
 
 
 def _links(nodes: DataFrame, centres: dict[str, np.ndarray], overlap: int, cosine: float) -> DataFrame:
-    columns = "node bigint, space string, copies bigint, unit binary"
-    members = materialize(nodes.select("node", "space", "copies", "unit").mapInArrow(
-        _deal(centres, overlap), f"{columns}, shard int, home boolean"), "vector-shards")
-    lists = members.groupBy("space", "shard").applyInArrow(_build, "node bigint, neighbours array<bigint>")
-    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    return materialize(members.join(united, "node").groupBy("space", "shard")
-                       .applyInArrow(_search(cosine), "node bigint, n_links bigint, partner bigint"), "vector-links")
+    members = nodes.select("node", "space", "copies", "unit").mapInArrow(
+        _deal(centres, overlap), "node bigint, space string, copies bigint, unit binary, shard int, home boolean")
+    return materialize(members.groupBy("space", "shard").applyInArrow(_compare(cosine), "node bigint, n_links bigint, partner bigint"),
+                       "vector-links")
 
 
 def _recall(nodes: DataFrame, found: DataFrame, cosine: float) -> float:

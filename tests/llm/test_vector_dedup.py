@@ -60,6 +60,18 @@ def test_many_shards(spark):
     assert sum(got[i][1] == want[i][1] for i in want) >= 0.98 * len(want)
 
 
+def unit_directions(draw, n):
+    x = draw.normal(size=(n, 64))
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def test_tight_groups_far_apart(spark):
+    draw = np.random.default_rng(7)
+    x = np.repeat(unit_directions(draw, 3), 100, axis=0) + 0.2 * unit_directions(draw, 300)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    assert found(near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))) == expected(rows)
+
+
 def test_whole_table(spark, tables_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
     want = expected(rows)

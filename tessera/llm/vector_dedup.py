@@ -5,8 +5,10 @@ each, so that shards overlap.  Every vector is compared in double precision
 with all vectors of its home shard, guests from other shards included; a label
 that fits one shard is thus compared in full.
 
-Recall is audited against a full comparison for a bounded sample of vectors; if
-it is too low, vectors are dealt to more shards.
+Recall of each label with several shards is audited: vectors are drawn and
+compared with the whole label until enough of them have links to different
+vectors.  Where too few of those links were found, the label's vectors are dealt
+to more shards, in the end to all.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from tessera.sources.tables import materialize, read_table
 COSINE = 0.93
 SHARD = 2_048  # vectors in a shard, about, guests included; centres are vectors drawn by a hash
 OVERLAP = 3  # shards per vector
-AUDITED, LEAST_RECALL = 1_024, 0.99
+AUDITED, LEAST_RECALL = 1_024, 0.99  # vectors with links that an audit looks at per label, and the share of their links to find
+DRAWN = 16_384  # vectors an audit draws at a time
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,12 +70,13 @@ def _compare(cosine: float):
         """In-range vectors of the shard's own ones: how many, and links that join the same components."""
         x, nodes, copies = _matrix(table["unit"]), table["node"].to_numpy(), table["copies"].to_numpy()
         home = np.flatnonzero(table["home"].to_numpy())
-        group, out = np.arange(len(x)), {"node": [], "n_links": [], "partner": []}
+        group, out = np.arange(len(x)), {"node": [], "n_near": [], "n_links": [], "partner": []}
         for start in range(0, len(home), 256):
             own = home[start:start + 256]
             linked = x[own] @ x.T >= cosine
             linked[np.arange(len(own)), own] = False
             out["node"] += nodes[own].tolist()
+            out["n_near"] += linked.sum(axis=1).tolist()
             out["n_links"] += (linked @ copies + copies[own] - 1).tolist()
             out["partner"] += [None] * len(own)
             for row, me in zip(linked, own, strict=True):
@@ -81,39 +85,63 @@ def _compare(cosine: float):
                 for name, k in zip(names, seen, strict=True):
                     if name != group[me]:
                         out["node"].append(int(nodes[me]))
+                        out["n_near"].append(None)
                         out["n_links"].append(None)
                         out["partner"].append(int(nodes[partners[k]]))
                         group[group == name] = group[me]
-        return pa.table({"node": pa.array(out["node"], pa.int64()), "n_links": pa.array(out["n_links"], pa.int64()),
-                         "partner": pa.array(out["partner"], pa.int64())})
+        space = pa.array([table["space"][0].as_py()] * len(out["node"]), pa.string())
+        return pa.table({"space": space, **{name: pa.array(values, pa.int64()) for name, values in out.items()}})
     return compare
 
 
 def _links(nodes: DataFrame, centres: dict[str, np.ndarray], overlap: int, cosine: float) -> DataFrame:
     members = nodes.select("node", "space", "copies", "unit").mapInArrow(
         _deal(centres, overlap), "node bigint, space string, copies bigint, unit binary, shard int, home boolean")
-    return materialize(members.groupBy("space", "shard").applyInArrow(_compare(cosine), "node bigint, n_links bigint, partner bigint"),
-                       "vector-links")
+    return materialize(members.groupBy("space", "shard").applyInArrow(
+        _compare(cosine), "space string, node bigint, n_near bigint, n_links bigint, partner bigint"), "vector-links")
 
 
-def _recall(nodes: DataFrame, found: DataFrame, cosine: float) -> float:
-    """Share of a sample's links that were found, by comparing it with all vectors."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "space", "copies", "unit").toArrow()
-    if not sample.num_rows:
-        return 1.0
-    spaces = {s: sample.filter(pa.compute.equal(sample["space"], s)) for s in sample["space"].unique().to_pylist()}
+def _lossy(nodes: DataFrame, found: DataFrame, spaces: set[str], cosine: float) -> set[str]:
+    """Those of the spaces where drawn vectors miss too many of their links to different vectors.
+
+    Each vector with links counts alike, and exact copies count once, so that
+    neither large groups nor copies outweigh lost links.
+    """
+    order, last = F.xxhash64("node", F.lit("audit")), None
+    linked, recall = dict.fromkeys(spaces, 0), dict.fromkeys(spaces, 0.0)
+    while open_spaces := [s for s in spaces if linked[s] < AUDITED]:
+        left = nodes.where(F.col("space").isin(open_spaces)).select("space", "node", "unit", order.alias("turn"))
+        sample = (left if last is None else left.where(F.col("turn") > last)).orderBy("turn").limit(DRAWN).toArrow()
+        if sample.num_rows:
+            last = pa.compute.max(sample["turn"]).as_py()
+            for r in _audit(nodes, found, sample, cosine).collect():
+                linked[r.space] += r.linked
+                recall[r.space] += r.recall
+        if sample.num_rows < DRAWN:
+            break
+    return {s for s in spaces if recall[s] < LEAST_RECALL * linked[s]}
+
+
+def _audit(nodes: DataFrame, found: DataFrame, sample: pa.Table, cosine: float) -> DataFrame:
+    """Per space, how many of the sample's vectors have links, and the sum of their shares of links found."""
+    queries = {s: sample.filter(pa.compute.equal(sample["space"], s)) for s in sample["space"].unique().to_pylist()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
         for batch in batches:
-            for space, queries in spaces.items():
-                rows = batch.filter(pa.compute.equal(batch.column("space"), space))
-                if rows.num_rows:
-                    near = _matrix(queries["unit"]) @ _matrix(rows.column("unit")).T >= cosine
-                    yield pa.record_batch({"node": queries["node"].combine_chunks(), "n": near @ rows.column("copies").to_numpy()})
+            for space in batch.column("space").unique().to_pylist():
+                if space in queries:
+                    x = _matrix(batch.filter(pa.compute.equal(batch.column("space"), space)).column("unit")).T
+                    own = _matrix(queries[space]["unit"])
+                    near = [np.count_nonzero(own[k:k + 256] @ x >= cosine, axis=1) for k in range(0, len(own), 256)]
+                    totals[space] = totals.get(space, 0) + np.concatenate(near)
+        for space, n in totals.items():
+            yield pa.record_batch({"node": queries[space]["node"].combine_chunks(), "n": pa.array(n, pa.int64())})
 
-    truth = nodes.select("space", "copies", "unit").mapInArrow(count, "node bigint, n bigint").groupBy("node").agg((F.sum("n") - 1).alias("n"))
-    got = found.where("n_links is not null").join(truth, "node").agg(F.sum("n_links"), F.sum("n")).first()
-    return got[0] / got[1] if got[1] else 1.0
+    truth = (nodes.select("space", "unit").mapInArrow(count, "node bigint, n bigint")
+             .groupBy("node").agg((F.sum("n") - 1).alias("n")).where("n > 0"))  # less the vector itself
+    return (found.where("n_near is not null").join(truth, "node").groupBy("space")
+            .agg(F.count("*").alias("linked"), F.sum(F.least(F.col("n_near") / F.col("n"), F.lit(1.0))).alias("recall")))
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
@@ -138,12 +166,14 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     share = F.create_map(*[F.lit(v) for s, n in sizes.items() for v in (s, OVERLAP / shard if n > shard else 0.0)] or [F.lit(""), F.lit(0.0)])
     drawn = nodes.where(F.pmod(F.xxhash64("print"), F.lit(1_000_000)) < share[F.col("space")] * 1_000_000).select("space", "unit").toArrow()
     centres = {s: _matrix(drawn.filter(pa.compute.equal(drawn["space"], s))["unit"]) for s in drawn["space"].unique().to_pylist()}
-    overlap, most = OVERLAP, max(map(len, centres.values()), default=1)
-    while True:
-        found = _links(nodes, centres, overlap, cosine)
-        if overlap >= most or _recall(nodes, found, cosine) >= LEAST_RECALL:
-            break
-        overlap *= 2
+    found, overlap = _links(nodes, centres, OVERLAP, cosine), OVERLAP
+    doubtful = set(centres)
+    while doubtful := {s for s in doubtful if len(centres[s]) > overlap}:  # else each shard holds the whole label
+        doubtful = _lossy(nodes, found, doubtful, cosine)
+        if doubtful:
+            overlap *= 2
+            again = F.col("space").isin(list(doubtful))
+            found = found.where(~again).unionByName(_links(nodes.where(again), centres, overlap, cosine))
     groups = connected_components(found.where("partner is not null").select(F.col("node").alias("a"), F.col("partner").alias("b")))
     facts = (nodes.select("node", "space", "print").join(found.where("n_links is not null").select("node", "n_links"), "node")
              .join(groups, "node", "left").select("space", "print", "n_links", F.coalesce("component", "node").alias("group")))

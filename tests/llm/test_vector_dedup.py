@@ -72,6 +72,18 @@ def test_tight_groups_far_apart(spark):
     assert found(near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))) == expected(rows)
 
 
+def test_rare_pairs_beside_many_copies(spark):
+    draw = np.random.default_rng(11)
+    base = unit_directions(draw, 2_000)
+    aside = unit_directions(draw, 40)
+    aside -= (aside * base[:40]).sum(axis=1, keepdims=True) * base[:40]
+    pairs = 0.94 * base[:40] + np.sqrt(1 - 0.94 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    x = np.concatenate([base, pairs, np.repeat(base[100:200], 30, axis=0)])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    assert found(near_vectors(vectors, shard=100)) == expected(rows)
+
+
 def test_whole_table(spark, tables_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
     want = expected(rows)

@@ -23,6 +23,7 @@ from tessera.sources.tables import read_table
 WIDEST_COLUMN = 40  # wider table columns are not padded
 INVISIBLE = {"head", "title", "script", "style", "noscript", "template", "iframe", "object", "audio", "video", "canvas", "svg",
              "datalist"}
+HEAD_PARTS = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}  # all else ends an open head
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "menu", "dl", "table", "blockquote", "pre", "figure", "hr"}
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset",
@@ -94,6 +95,8 @@ class Page(HTMLParser):
                     return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
+            self._close(self.open.pop())
         if tag in ENDS_PARAGRAPH:
             self._end_nearest({"p"}, FENCES)
         if tag in IMPLIED_ENDS:
@@ -171,6 +174,8 @@ class Page(HTMLParser):
             self._end_nearest({tag}, set() if anywhere else FENCES if tag in BLOCKS else BLOCKS | CELLS)
 
     def handle_data(self, text: str) -> None:
+        if self.open[-1].tag == "head" and text.strip():
+            self._close(self.open.pop())
         item = self.open[-1]
         if item.gone or not item.seen or item.rows is not None and not text.strip():
             return

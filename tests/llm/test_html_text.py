@@ -17,6 +17,10 @@ CASES = {
     "folded": ("<details><summary>s</summary>t</details><details open><summary>u</summary>v</details>", "s\nu\nv"),
     "preformatted": ("<pre>a  b\n   c\n</pre>", "a  b\n   c"),
     "references": ("&amp;&eacute;&#65;&bogus;", "&éA&bogus;"),
+    "head ended by an element": ("<head><meta charset=utf-8><title>x</title>\n<style>p{}</style><p>Text<p>more", "Text\n\nmore"),
+    "head ended by text": ("<html><head><title>x</title>Text <b>more</b>", "Text more"),
+    "second head": ("<head><head><title>x</title></head><p>a<head>b", "ab"),
+    "head with markup in its parts": ("<head><noscript><p>x</p></noscript><template><p>y</p></template></head>z", "z"),
     "stray ends": ("</div></p>a</b></td>b", "ab"),
     "null": (None, ""), "empty": ("", ""), "a tag cut short is text": ("a<p", "a<p"), "no markup": ("a < b", "a < b"),
 }

@@ -111,7 +111,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     found = materialize(rows.repartitionByRange("turn", "label").sortWithinPartitions("turn", "label", "node")
                         .mapInArrow(_neighbours, f"{columns}, partner bigint"), "neighbours")
     # A few outer rows per partition: neighbours that its borders keep apart.
-    outer = (found.where("partner is null").select("turn", "label", "node").coalesce(1)
+    outer = (found.where("partner is null").select("turn", "label", "node").repartition(1)
              .sortWithinPartitions("turn", "label", "node").mapInArrow(_neighbours, f"{columns}, partner bigint"))
     pairs = found.select("node", "partner").unionByName(outer.select("node", "partner")).where("partner is not null")
     return pairs.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).where("a != b").distinct()

@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from tessera.llm.minhash_dedup import document_groups, near_duplicates
+from tessera.llm.minhash_dedup import VALUES, _candidates, document_groups, near_duplicates
 from tessera.llm.shingles import shingle_hashes
 
 
@@ -78,3 +78,9 @@ def test_whole_table(spark, tables_dir):
     want = {i: (n, c if n else i) for (i, _), (n, c) in expected(rows).items()}
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in document_groups(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_neighbours_are_read_by_many_tasks(spark):
+    nodes = spark.createDataFrame([(i, bytes(2 * VALUES)) for i in range(10)], "node bigint, signature binary")
+    plan = _candidates(nodes)._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in plan and "Exchange SinglePartition" in plan

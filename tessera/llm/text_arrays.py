@@ -15,8 +15,6 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
-_powers: list[np.ndarray] = []
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -56,21 +54,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
-    if not _powers or len(_powers[0]) < n:
-        steps = np.full((2, max(n, SLICE_BYTES + SLICE_BYTES // 4)), [[_FACTOR], [_INVERSE]], np.uint64)
-        steps[:, 0] = 1
-        _powers[:] = np.cumprod(steps, axis=1)
-    return _powers
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes; ``codes`` gives every byte value its 64-bit code."""
-    powers, inverses = _power_tables(len(data) + 1)
+    """A 64-bit hash of each ascending span's bytes; ``codes`` gives every byte value its 64-bit code.
+
+    Every pair of a byte and its place in the span has a pseudo-random number
+    of its own, and a span's hash is their sum.  Regular texts, whose bytes
+    cancel out in a polynomial of their places, are therefore told apart.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    first = starts[0]
+    data = data[first:ends[-1]]
+    place = np.arange(len(data)) - np.repeat(starts - first, np.diff(starts, append=ends[-1]))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * powers[:len(data)], out=sums[1:])
-    lengths = (ends - starts).astype(np.uint64)
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + lengths)
+    np.cumsum(mix(codes[data] + place.view(np.uint64) * np.uint64(_FACTOR)), out=sums[1:])
+    return mix(sums[ends - first] - sums[starts - first] + (ends - starts).astype(np.uint64))
 
 
 def byte_codes(fold_case: bool) -> np.ndarray:

@@ -80,12 +80,7 @@ class ColumnEncoder:
         data, offsets = text_bytes(column)
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(column), np.int64)
-        cut = np.zeros(len(data), bool)
-        cut[:-1] = (data[:-1] == 0x20) & self.solid[data[1:]]
-        cut[1:] |= self.letter[data[:-1]] & self.mark[data[1:]]
-        cut[offsets[1:-1][offsets[1:-1] < len(data)] - 1] = False  # a space that ends its text
-        cut[offsets[:-1][offsets[:-1] < len(data)]] = True
-        starts = np.flatnonzero(cut)
+        starts = self._cut(data, offsets)
         ends = np.append(starts[1:], len(data))
         hashes, first, piece = np.unique(span_hashes(data, starts, ends, self.codes),
                                          return_index=True, return_inverse=True)
@@ -102,6 +97,15 @@ class ColumnEncoder:
         return (gather(self.ids, self.starts[at][piece], counts),
                 np.diff(before[np.searchsorted(starts, offsets)]))
 
+    def _cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where pieces start: at every text, and wherever no token can lie across."""
+        cut = np.zeros(len(data), bool)
+        cut[:-1] = (data[:-1] == 0x20) & self.solid[data[1:]]
+        cut[1:] |= self.letter[data[:-1]] & self.mark[data[1:]]
+        cut[offsets[1:-1][offsets[1:-1] < len(data)] - 1] = False  # a space that ends its text
+        cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+        return np.flatnonzero(cut)
+
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         lengths = ends - starts
         spaced = (data[starts] == 0x20) & (lengths > 1) & self.solid[data[np.minimum(starts + 1, len(data) - 1)]]
@@ -118,8 +122,11 @@ class ColumnEncoder:
         for i, one in zip(alone, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             counts[i] = len(one.ids)
             ids.append(np.array(one.ids, np.int32))
-        order = np.concatenate([np.flatnonzero(spaced), alone])  # as their ids follow each other
-        begin = np.empty(len(starts), np.int64)
+        self._remember(hashes, np.concatenate([np.flatnonzero(spaced), alone]), counts, ids)
+
+    def _remember(self, hashes: np.ndarray, order: np.ndarray, counts: np.ndarray, ids: list[np.ndarray]) -> None:
+        """Keep new pieces; their ids follow those known so far, in ``order``."""
+        begin = np.empty(len(hashes), np.int64)
         begin[order] = len(self.ids) + np.cumsum(counts[order]) - counts[order]
         keys = np.concatenate([self.keys, hashes])
         sort = np.argsort(keys, kind="stable")

@@ -49,6 +49,7 @@ class PieceEncoder(ColumnEncoder):
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.token_texts = [bytes([int(x[3:5], 16)]) if self.model.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
         self.by_words = not any(" " in x.decode(errors="replace").lstrip(" ") for x in self.token_texts)
+        self.sizes, self.space = np.array([len(x) for x in self.token_texts]), [self.model.piece_to_id("▁")]
         self.by_pieces, self.codes = True, byte_codes(fold_case=False)
         self._forget()
 
@@ -60,9 +61,17 @@ class PieceEncoder(ColumnEncoder):
         return np.flatnonzero(cut)
 
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        lengths = ends - starts
+        joined = gather(data, starts, lengths)
+        if self.by_words:
+            ids = np.array(self.model.encode(joined[1:].tobytes().decode()), np.int32)
+            if b"".join([self.token_texts[i] for i in ids]) == joined.tobytes():
+                stops = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(lengths)) + 1
+                self._remember(hashes, np.arange(len(starts)), np.diff(stops, prepend=0), [self.ids, ids])
+                return
+        # The model changes some of these words, so each is encoded on its own; it adds no space to nothing.
         words = [data[a + 1:b].tobytes().decode() for a, b in zip(starts, ends, strict=True)]
-        space = [self.model.piece_to_id("▁")]  # a last space on its own, which the model adds to other words only
-        found = [np.array(x if word else space, np.int32) for x, word in zip(self.model.encode(words, num_threads=1), words, strict=True)]
+        found = [np.array(x if word else self.space, np.int32) for x, word in zip(self.model.encode(words, num_threads=1), words, strict=True)]
         self._remember(hashes, np.arange(len(words)), np.array([len(x) for x in found], np.int64), [self.ids, *found])
 
 
@@ -83,8 +92,9 @@ class _Side:
         self.flat = np.frombuffer(b"".join(token_texts), np.uint8)
         self.lengths = np.array([len(x) for x in token_texts], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        # Each id's decimal digits, padded with zero bytes in front, and a place for the sign after it.
-        self.digits = np.frombuffer(b"".join(str(i).encode().rjust(7, b"\0") + b"," for i in range(len(token_texts))), np.uint8).reshape(-1, 8)
+        # Each id's decimal digits in eight bytes, padded with zeros in front, the last one left for the sign after it.
+        self.digits = np.frombuffer(b"".join(str(i).encode().rjust(7, b"\0") + b"\0" for i in range(len(token_texts))), np.uint64)
+        self.widths = np.array([len(str(i)) + 1 for i in range(len(token_texts))])
 
     def encode(self, column: pa.Array, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Encode all texts; true for those that the tokens' bytes give back."""
@@ -133,13 +143,15 @@ class Aligner:
         a, b = self.a, self.b
         to_a, to_b = np.append(0, np.flatnonzero(last_a) + 1), np.append(0, np.flatnonzero(last_b) + 1)  # tokens up to each group
         group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
-        signs = np.empty((len(a.ids) + len(b.ids), 8), np.uint8)
+        signs, widths = np.empty(len(a.ids) + len(b.ids), np.uint64), np.empty(len(a.ids) + len(b.ids), np.int64)
         place_a, place_b = np.arange(len(a.ids)) + to_b[group_a], np.arange(len(b.ids)) + to_a[group_b + 1]
         signs[place_a], signs[place_b] = a.digits[a.ids], b.digits[b.ids]
-        signs[place_a[last_a], 7], signs[place_b[last_b], 7] = ord("|"), ord(";")
-        written = signs != 0
-        ends = np.append(0, np.cumsum(written.sum(axis=1)))[np.append(0, np.cumsum(a.counts + b.counts))]
-        line = signs[written].tobytes()
+        widths[place_a], widths[place_b] = a.widths[a.ids], b.widths[b.ids]
+        signs = signs.view(np.uint8)
+        signs[7::8] = ord(",")
+        signs[8 * place_a[last_a] + 7], signs[8 * place_b[last_b] + 7] = ord("|"), ord(";")
+        ends = np.append(0, np.cumsum(widths))[np.append(0, np.cumsum(a.counts + b.counts))]
+        line = signs[signs != 0].tobytes()
         return [hashlib.sha256(line[x:y - 1]).hexdigest() if y > x else "" for x, y in zip(ends, ends[1:], strict=False)]
 
 

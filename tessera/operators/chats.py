@@ -33,6 +33,9 @@ def check_chatlog_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has line_id and value.  A line must be one JSON object whose
     conversationId is a text of digits; other fields may be missing or null.
     """
+    # The parser ignores what follows a complete value, so the line must also hold up inside a list and inside an object.
+    alone = ((F.size(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).cast("array<variant>")) == 1)
+             & F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"line":'), "value", F.lit(',"end":0}'))), "$.end", "int").isNotNull())
     record = F.try_parse_json("value")
     kind = lambda path: F.schema_of_variant(F.try_variant_get("record", path, "variant"))
     text = lambda path: F.try_variant_get("record", path, "string")
@@ -40,7 +43,7 @@ def check_chatlog_lines(lines: DataFrame) -> DataFrame:
     messages = F.try_variant_get("record", "$.messages", "array<struct<seq:int,sender:string,sentAt:string,text:string>>")
     is_id = (kind("$.conversationId") == "STRING") & text("$.conversationId").rlike(r"^[0-9]+\z")
     tagged = with_status(lines.withColumn("record", record), first_reason([
-        (F.col("record").isNotNull() & F.schema_of_variant("record").startswith("OBJECT"), "not a JSON object"),
+        (F.col("record").isNotNull() & F.schema_of_variant("record").startswith("OBJECT") & alone, "not a JSON object"),
         (is_id, "conversationId not a text of digits")]))
     return tagged.select(
         "line_id", text("$.conversationId").alias("conversation_id"), text("$.accountNum").try_cast("bigint").alias("account_num"),

@@ -39,14 +39,21 @@ def centers(model: KMeansModel) -> list[list[float]]:
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
 
+def _squared_distance(features: Column, center: list[float]) -> Column:
+    return F.aggregate(F.zip_with(features, F.array(*[F.lit(x) for x in center]), lambda a, b: (a - b) * (a - b)),
+                       F.lit(0.0), lambda s, v: s + v)
+
+
+def nearest_distance(features: Column, cents: list[list[float]]) -> Column:
+    """Squared distance to the nearest centre."""
+    return F.array_min(F.array(*[_squared_distance(features, c) for c in cents]))
+
+
 def nearest(features: Column, cents: list[list[float]]) -> Column:
     """Index of the nearest centre; the lower index wins ties."""
-    def dist(c):
-        return F.aggregate(F.zip_with(features, F.array(*[F.lit(x) for x in c]), lambda a, b: (a - b) * (a - b)),
-                           F.lit(0.0), lambda s, v: s + v)
-    best, best_d = F.lit(0), dist(cents[0])
+    best, best_d = F.lit(0), _squared_distance(features, cents[0])
     for i, c in enumerate(cents[1:], start=1):
-        d = dist(c)
+        d = _squared_distance(features, c)
         closer = d < best_d
         best = F.when(closer, F.lit(i)).otherwise(best)
         best_d = F.when(closer, d).otherwise(best_d)
@@ -73,11 +80,18 @@ def lloyd_fixed_point(points: DataFrame, cents: list[list[float]], max_rounds: i
 
     Each step is one distributed aggregate returning k rows.  Spark's KMeans
     normally hands over a fixed point already, so this confirms it in one step.
-    Centres that still move after ``max_rounds`` steps raise an error.
+    A cluster that has lost all its rows is moved to the row farthest from its centre, while
+    there is one away from all centres.  Centres that still move after ``max_rounds``
+    steps raise an error.
     """
     for _ in range(max_rounds):
         rows = {r.cluster: [float(x) for x in r.center] for r in center_table(points, cents).collect()}
         updated = [rows.get(i, c) for i, c in enumerate(cents)]
+        lost = next((i for i in range(len(cents)) if i not in rows), None)
+        if lost is not None and rows:
+            row = points.agg(F.max(F.struct(nearest_distance(F.col("features"), cents).alias("distance"), "features")).alias("far")).first()
+            if row.far.distance > 0:
+                updated = [*cents[:lost], [float(x) for x in row.far.features], *cents[lost + 1:]]
         moved = max(abs(a - b) for old, new in zip(cents, updated, strict=True) for a, b in zip(old, new, strict=True))
         if moved <= tolerance:
             return cents

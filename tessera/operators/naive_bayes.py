@@ -89,14 +89,14 @@ def _lookup(key: Column, values: dict) -> Column:
 
 def predict_sparse(bow: DataFrame, model: DataFrame, classes: Sequence[float] = BINARY,
                    key: str = "name") -> DataFrame:
-    """(``key``, prediction) for every point that has at least one vocabulary count."""
+    """(``key``, prediction) for every point that has at least one vocabulary count; none if the model has no terms."""
     priors = {r.label: r.log_prior for r in model.groupBy("label").agg(F.first("log_prior").alias("log_prior")).collect()}
     wide = model.groupBy("idx").agg(*[
         F.max(F.when(F.col("label") == F.lit(c), F.col("log_likelihood"))).alias(f"_ll{i}")
         for i, c in enumerate(classes)])
     sums = (bow.join(wide, "idx").groupBy(key)
             .agg(*[F.sum(F.col("count") * F.col(f"_ll{i}")).alias(f"_s{i}") for i in range(len(classes))]))
-    scores = [(c, F.lit(priors[c]) + F.col(f"_s{i}")) for i, c in enumerate(classes)]
+    scores = [(c, F.lit(priors.get(c, 0.0)) + F.col(f"_s{i}")) for i, c in enumerate(classes)]
     return sums.select(key, _argmax(scores).alias("prediction"))
 
 

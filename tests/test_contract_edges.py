@@ -62,3 +62,31 @@ def test_half_a_retrain_changes_no_class(spark, tmp_path):
     # A retrain that stopped after its vocabulary, with other term numbers.
     publish(spark.createDataFrame([(1, "cheap", 20), (0, "meeting", 20)], "idx int, term string, n bigint"), root, "vocabulary")
     assert len({name for _, name in before}) == 2 and score() == before
+
+
+def test_spam_model_without_vocabulary(spark, tmp_path):
+    """One made-up mail: no term is frequent enough for the vocabulary, so nothing is predicted."""
+    spark.createDataFrame([("TRAINING/TRAIN_1.eml", "Subject: a\n\nhello"), ("TESTING/TEST_1.eml", "hello")], "mail_path string, body string").write.parquet(f"{tmp_path}/mails.parquet")
+    spark.createDataFrame([("0 TRAIN_1.eml",)], "line string").write.parquet(f"{tmp_path}/mail_labels.parquet")
+    tables = str(tmp_path)
+    assert sorted(map(tuple, mail_plans.spam_accuracy(spark, tables).collect())) == [("train", 0, None), ("validation", 0, None)]
+    assert [r.n for r in mail_plans.spam_confusion_matrix(spark, tables).collect()] == [0] * 8
+    assert mail_plans.spam_predictions(spark, tables).count() == 0
+    assert [r.n for r in mail_plans.spam_classifier(spark, tables).collect()] == [0] * 8
+    assert mail_plans.spam_scoring(spark, tables).count() == 0
+
+
+def test_lines_with_more_than_one_json_object(spark):
+    good = '{"conversationId":"1"}'
+    lines = [good, f"  {good}\t", f"{good} junk", f"{good}{good}", f"{good},{good}", f"{good}]", f"{good}]junk", f"{good}}}", f'{good},"end":0}}', f"[{good}]", "{}", "", None,
+             '{"conversationId":"1","other":[{"a":"]}"}]}']
+    found = chats.check_chatlog_lines(spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string"))
+    assert sorted(r.line_id for r in found.where("status = 'valid'").collect()) == [0, 1, 13]
+
+
+def test_cluster_without_rows_gets_a_new_centre(spark):
+    points = spark.createDataFrame([(i, [float(x)] * 4, "a") for i, x in enumerate([0, 0, 1, 10, 11, 50])], "sample_id bigint, features array<double>, class string")
+    cents = clustering.lloyd_fixed_point(points, [[0.0] * 4, [10.0] * 4, [900.0] * 4])
+    assert sorted(r.size for r in clustering.center_table(points, cents).collect()) == [1, 2, 3]
+    same = points.where("sample_id < 2")  # fewer different rows than centres: the rest stay empty
+    assert len(clustering.lloyd_fixed_point(same, [[0.0] * 4, [5.0] * 4])) == 2

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import loading
 from tessera.operators import ratings as ops
+from tessera.operators import sequences
 from tessera.session import output_root
 from tessera.sources.tables import materialize, publish, read_table, stage_scope
 
@@ -134,6 +135,12 @@ def movie_count_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.movie_count_ranking(*_inputs(spark, tables_dir))
 
 
+def movie_viewing_sequences(spark: SparkSession, tables_dir: str, min_users: int = 5) -> DataFrame:
+    """Every run of two or more movies that at least ``min_users`` users rated one directly after another."""
+    valid = ops.check_ratings(read_table(spark, tables_dir, "ratings")).where(F.col("status") == loading.VALID)
+    return sequences.frequent_runs(sequences.viewing_histories(valid), min_users)
+
+
 def rating_count_report(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """The whole rating job: four ranked sections plus the totals row, published.
 

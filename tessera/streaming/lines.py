@@ -55,7 +55,7 @@ def ingest_lines(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
             .trigger(availableNow=True).start())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
@@ -64,7 +64,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_lines_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed rows of an ingested line table (empty before the first batch)."""
     schema = "line_id bigint, file_name string, line_no int, value string"
-    if not _exists(spark, table_dir):
+    if not exists(spark, table_dir):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table_dir).select(*LINE_COLUMNS)
 
@@ -99,7 +99,7 @@ def running_file_totals(spark: SparkSession, source_dir: str, totals_dir: str, c
 def read_file_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """file_name, n_lines and n_words: the current totals of every file that has a line."""
     schema = "file_name string, n_lines bigint, n_words bigint"
-    if not _exists(spark, totals_dir):
+    if not exists(spark, totals_dir):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(totals_dir).groupBy("file_name").agg(
         F.max("n_lines").alias("n_lines"), F.max("n_words").alias("n_words"))
@@ -108,7 +108,7 @@ def read_file_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 def read_word_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """word and n: the current count of every word (the largest count emitted for it)."""
     schema = "word string, n bigint, batch_id bigint"
-    if not _exists(spark, counts_dir):
+    if not exists(spark, counts_dir):
         return spark.createDataFrame([], "word string, n bigint")
     emitted = spark.read.schema(schema).parquet(counts_dir)
     return emitted.groupBy("word").agg(F.max("n").alias("n"))

@@ -15,10 +15,11 @@ def test_header_csv_drops_repeated_header_and_quotes(spark, tmp_path):
 
 
 def test_flower_text_and_arity(spark, tmp_path):
-    path = tmp_path / "iris.data"  # made-up measurements, one unparseable, then a blank line
-    path.write_text("5.1,3.5,1.4,0.2,Iris-setosa\n4.9,x,1.4,0.2,Iris-setosa\n\n")
+    path = tmp_path / "flowers.txt"
+    # Made-up flowers: whole and signed numbers, a measurement that is no number, four fields, six fields, a blank line.
+    path.write_text("7,-0.5,1e1,.25,Testia\n2,two,2,2,Testia\n1,1,1,Testia\n1,1,1,1,Testia,1\n\n")
     got = [(r.sepal_length, r.sepal_width, r.species) for r in raw.read_flower_text(spark, str(path)).collect()]
-    assert sorted(got, key=repr) == [(4.9, None, "Iris-setosa"), (5.1, 3.5, "Iris-setosa")]
+    assert sorted(got, key=repr) == [(2.0, None, "Testia"), (7.0, -0.5, "Testia")]
 
 
 def test_points_baskets_labels_and_ratings(spark, tmp_path):
@@ -32,9 +33,9 @@ def test_points_baskets_labels_and_ratings(spark, tmp_path):
     (tmp_path / "labels").write_text("0 a.eml\n1\tb.eml\n")
     labels, _ = mail.resolve_labels(mail.check_label_lines(raw.read_label_file(spark, str(tmp_path / "labels"))))
     assert rows_of(labels) == [("a.eml", 0.0), ("b.eml", 1.0)]
-    (tmp_path / "r.dat").write_text("1;1193;5;978300760\n2;10;4;978300761\n")
+    (tmp_path / "r.dat").write_text("-4;70000000000;3;0\n12;8;;99\n")
     assert rows_of(raw.read_ratings_text(spark, str(tmp_path / "r.dat"))) == [
-        (1, 1193, 5, 978300760), (2, 10, 4, 978300761)]
+        (-4, 70000000000, 3, 0), (12, 8, None, 99)]
 
 
 def test_lemmas_and_stopwords(spark):

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators import loading
+from tessera.operators import audience, loading
+from tessera.operators import genres as genre_ops
 from tessera.operators import ratings as ops
 from tessera.operators import sequences
 from tessera.session import output_root
@@ -27,6 +28,11 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "movies")
 
 
+def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating rows that loading keeps."""
+    return ops.check_ratings(read_table(spark, tables_dir, "ratings")).where(F.col("status") == loading.VALID)
+
+
 def load_ratings(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Validate raw ratings; publish good rows and quarantined rows (with a reason).
 
@@ -137,8 +143,18 @@ def movie_count_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_viewing_sequences(spark: SparkSession, tables_dir: str, min_users: int = 5) -> DataFrame:
     """Every run of two or more movies that at least ``min_users`` users rated one directly after another."""
-    valid = ops.check_ratings(read_table(spark, tables_dir, "ratings")).where(F.col("status") == loading.VALID)
-    return sequences.frequent_runs(sequences.viewing_histories(valid), min_users)
+    return sequences.frequent_runs(sequences.viewing_histories(_checked(spark, tables_dir)), min_users)
+
+
+def rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and distinct users by genre, year and rating value, with every subtotal."""
+    movies = read_table(spark, tables_dir, "movies")
+    return audience.rating_cube(_checked(spark, tables_dir), movies, genre_ops.explode_genres(movies))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's new users, and the share of them that rates again in every later month."""
+    return audience.user_retention(_checked(spark, tables_dir))
 
 
 def rating_count_report(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -248,6 +264,20 @@ SELECT user_id, movie_id, rating, make_timestamp(rated_at * 1000000) AS rated_at
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5
   AND rated_at BETWEEN -9223372036854 AND 9223372036854"""
 
+RATING_CUBE_SQL = f"""
+WITH known AS (SELECT r.*, year(rated_at) AS year FROM ({LOAD_RATINGS_SQL}) r SEMI JOIN movies USING (movie_id)),
+genres AS (SELECT DISTINCT movie_id, genre FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) WHERE genre <> '')
+SELECT NULL AS genre, CAST(year AS INT) AS year, rating, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users FROM known GROUP BY CUBE (year, rating) HAVING count(*) > 0
+UNION ALL SELECT genre, CAST(year AS INT), rating, count(*), count(DISTINCT user_id) FROM known JOIN genres USING (movie_id)
+GROUP BY GROUPING SETS ((genre), (genre, year), (genre, rating), (genre, year, rating))"""
+
+USER_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', rated_at) AS DATE) AS month FROM ({LOAD_RATINGS_SQL})),
+firsts AS (SELECT user_id, min(month) AS cohort FROM active GROUP BY user_id)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INT) AS months_after, count(*) AS n_users,
+       count(*) / (SELECT count(*) FROM firsts f WHERE f.cohort = a.cohort) AS share
+FROM (SELECT * FROM active JOIN firsts USING (user_id)) a GROUP BY cohort, months_after, month"""
+
 RATING_COUNT_REPORT_SQL = f"""
 SELECT 'top_count' AS section, "rank", movie_id, title, n AS value FROM ({TOP_MOVIES_BY_COUNT_SQL})
 UNION ALL SELECT 'bottom_count', "rank", movie_id, title, n FROM ({BOTTOM_MOVIES_BY_COUNT_SQL})

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Row
 
 from conftest import assert_same_rows, rows_of
+from tessera.operators import audience
 from tessera.operators import ratings as ops
 from tessera.plans import ratings as plans
 
@@ -25,6 +26,8 @@ CASES = {
     "movie_count_ranking": (plans.movie_count_ranking, plans.MOVIE_COUNT_RANKING_SQL),
     "load_ratings": (plans.load_ratings, plans.LOAD_RATINGS_SQL),
     "rating_count_report": (plans.rating_count_report, plans.RATING_COUNT_REPORT_SQL),
+    "rating_cube": (plans.rating_cube, plans.RATING_CUBE_SQL),
+    "user_retention": (plans.user_retention, plans.USER_RETENTION_SQL),
     "rating_quarantine": (plans.rating_quarantine, plans.RATING_QUARANTINE_SQL),
 }
 
@@ -110,3 +113,10 @@ def test_cut_inside_a_tie_breaks_on_movie_id(spark):
     assert rows_of(ops.top_by_count(ratings, movies, k=2)) == [(1, 10, "t10", 2), (2, 20, "t20", 2)]
     # Titled rankings break ties on title, then id, in the ranking's direction.
     assert [r.movie_id for r in ops.top_by_sum(ratings, movies, k=2).orderBy("rank").collect()] == [40, 30]
+
+
+def test_cube_and_retention_of_nothing(spark):
+    none = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
+    movies = spark.createDataFrame([(1, "a")], "movie_id bigint, genre string")
+    assert audience.rating_cube(none, movies, movies).count() == 0
+    assert audience.user_retention(none).count() == 0

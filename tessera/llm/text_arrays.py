@@ -7,16 +7,25 @@ a single text longer than the bound is a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; Spark reuses Python workers, which would keep it between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` into runs of rows whose texts in ``column`` hold about ``limit`` bytes."""
     if not batch.num_rows:

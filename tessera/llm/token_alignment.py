@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import byte_codes, gather, slices, text_bytes
+from tessera.llm.text_arrays import byte_codes, gather, give_back_memory, slices, text_bytes
 from tessera.llm.token_encoder import ColumnEncoder, default_tokenizer, encoder, read_tokenizer
 from tessera.sources.tables import materialize, read_table
 
@@ -51,7 +51,7 @@ class PieceEncoder(ColumnEncoder):
         self.by_words = not any(" " in x.decode(errors="replace").lstrip(" ") for x in self.token_texts)
         self.sizes, self.space = np.array([len(x) for x in self.token_texts]), [self.model.piece_to_id("▁")]
         self.by_pieces, self.codes = True, byte_codes(fold_case=False)
-        self._forget()
+        self.forget()
 
     def _cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data), bool)
@@ -138,6 +138,13 @@ class Aligner:
         return {"n_a": a.counts, "n_b": b.counts, "n_groups": np.diff(groups), "groups_sha256": self._digests(last_a, last_b),
                 "links": pa.ListArray.from_arrays(groups.astype(np.int32), links)}
 
+    def forget(self) -> None:
+        """Drop what the texts of this task have left."""
+        for side in (self.a, self.b):
+            side.tool.forget()
+            side.ids = side.counts = side.ends = None
+        give_back_memory()
+
     def _digests(self, last_a: np.ndarray, last_b: np.ndarray) -> list[str]:
         """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
         a, b = self.a, self.b
@@ -171,6 +178,7 @@ def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, place = np.unique(every, return_inverse=True)
         counts = np.bincount(place, np.concatenate([counts, copies]), len(pairs)).astype(np.int64)
     yield pa.record_batch([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
+    give_back_memory()
 
 
 def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,6 +200,7 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, id_col:
             for rows in slices(batch, "text"):
                 found = tool.align(rows.column("text"))
                 yield pa.record_batch({"key": rows.column("key"), "copies": rows.column("copies"), **found})
+        tool.forget()
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     key = F.unhex(F.sha2("text", 256)).alias("key")

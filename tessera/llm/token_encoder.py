@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.text_arrays import byte_codes, gather, span_hashes, text_bytes
 
-MAX_PIECES = 500_000  # remembered pieces, about 20 MB; beyond it the memory starts afresh
+MAX_PIECES = 200_000  # remembered pieces, about 10 MB; beyond it the memory starts afresh
 _encoders: dict[str, ColumnEncoder] = {}
 
 
@@ -64,9 +64,10 @@ class ColumnEncoder:
         self.letter, self.mark = np.zeros((2, 256), bool)
         self.letter[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
         self.mark[[x for x in range(0x21, 0x7F) if not chr(x).isalnum() and x != 0x27]] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all remembered pieces, as at the end of a task."""
         self.keys = np.zeros(0, np.uint64)  # sorted piece hashes, with each piece's run in ids
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
@@ -85,7 +86,7 @@ class ColumnEncoder:
         hashes, first, piece = np.unique(span_hashes(data, starts, ends, self.codes),
                                          return_index=True, return_inverse=True)
         if len(self.keys) > MAX_PIECES:
-            self._forget()
+            self.forget()
         at = np.searchsorted(self.keys, hashes)
         new = at == len(self.keys)
         new[~new] = self.keys[at[~new]] != hashes[~new]

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import slices
+from tessera.llm.text_arrays import give_back_memory, slices
 from tessera.llm.token_encoder import default_tokenizer, encoder, read_tokenizer
 from tessera.session import output_root
 from tessera.sources.tables import publish, read_table
@@ -51,6 +51,8 @@ def write_tokens(docs: DataFrame, root: str, tokenizer_path: str, id_col: str =
                     "first": first + ends - counts - 1, "n_tokens": counts + 1,
                     "tokens": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids.astype(np.int32))})
                 first += int(ends[-1])
+        tool.forget()
+        give_back_memory()
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()

@@ -144,7 +144,8 @@ class QualityModel:
         return np.tanh((pooled - self.center) / self.scale @ w1 + b1) @ w2 + b2[0]
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.logits(_pool(column, self.vectors)) / self.temperature, -50, 50)))
+        scores = 1 / (1 + np.exp(-np.clip(self.logits(_pool(column, self.vectors)) / self.temperature, -50, 50)))
+        return np.round(scores, 12)  # the last digits depend on the texts that share a batch
 
 
 def _train(model: QualityModel, x: np.ndarray, y: np.ndarray, seed: int) -> None:

@@ -1,5 +1,7 @@
 """The corpus stages, each on rows made for it, and one whole run."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 from tessera.llm.token_encoder import default_tokenizer, encoder, read_tokenizer
 
@@ -50,3 +52,13 @@ def test_whole_run(spark, tables_dir):
         assert r.tokens[:-1] == tool.encode(texts[r.doc_id], add_special_tokens=False).ids
         start += r.n_tokens
     assert len(rows) > 0.8 * len(texts)
+
+
+def test_stages_keep_columns_that_share_their_own_names(spark, tmp_path):
+    spark.createDataFrame([(1, "some passage")], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    names = ["id", "contamination", "found", "_times", "_copy", "size"]
+    rows = docs(spark, [(i, f"plain words in row {i}", "a") for i in range(3)]).withColumns({c: F.lit(c) for c in names})
+    for _, stage in pipeline.STAGES[:-1]:
+        kept = stage(spark, rows, str(tmp_path))
+        assert kept.columns == rows.columns
+        assert all(r[c] == c for r in kept.collect() for c in names)

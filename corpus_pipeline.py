@@ -8,6 +8,9 @@ costs one stage at most.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,22 @@ from tessera.sources.tables import materialize, read_table
 LEAST_LANGUAGE_SCORE = 0.3  # share of a text's trigrams that its language must contain
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+USED_COLUMNS = ("doc_id", "text", "source")
+
+
+def beside_other_columns(stage: Stage) -> Stage:
+    """Let ``stage`` see documents whose other columns cannot clash with its own, and give them their names back."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        names = {c: f"_other{i}" for i, c in enumerate(docs.columns) if c not in USED_COLUMNS}
+        kept = stage(spark, docs.withColumnsRenamed(names), tables_dir)
+        return kept.withColumnsRenamed({new: old for old, new in names.items()}).select(*docs.columns)
+
+    return run_stage
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is in one of the labelled languages."""
     found = language_of(fit_language_filters(docs))(docs["text"])
@@ -30,6 +49,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return judged.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
 
+@beside_other_columns
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every near-duplicate group, that with the least id; of rows that repeat it, one."""
     groups = materialize(near_duplicates(docs), "near-duplicates")
@@ -41,12 +61,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     return single.unionByName(chosen.where("_rows > 1").dropDuplicates(["_id", "_copy"]).select(*docs.columns))
 
 
+@beside_other_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
     judged = with_contamination(docs, find_items(docs, read_table(spark, tables_dir, "benchmark")))
     return judged.where("not contamination.contaminated").select(*docs.columns)
 
 
+@beside_other_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, each repeat as a row."""
     key = F.struct("doc_id", F.xxhash64("text").alias("copy"))

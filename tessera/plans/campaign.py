@@ -9,12 +9,15 @@ as the positive class.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import campaign as ops
-from tessera.operators import evaluation, loading, logistic, naive_bayes
+from tessera.operators import call_list, evaluation, loading, logistic, naive_bayes
+from tessera.operators.ranking import global_position
 from tessera.session import output_root
 from tessera.sources.tables import materialize, publish, read_table
 
@@ -104,6 +107,32 @@ def _logistic_predictions(shifted: DataFrame, w: list[float] | None = None) -> D
             .select("call_id", "label", logistic.predict(F.col("features"), w).alias("prediction")))
 
 
+def campaign_call_list(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Test calls by falling probability of a yes, as known before the call: rank, call_id, probability.
+
+    Saves the model, and publishes the mean log loss over training and test calls
+    beside that of always answering with the training share of yes.  Without
+    training calls every probability is one half, and with one outcome it is that outcome.
+    """
+    out_root = out_root or output_root(spark, "campaign_call_list")
+    calls = _calls(spark, tables_dir)
+    is_yes = calls.select("call_id", (F.col(ops.LABEL) == "yes").cast("double").alias("label"))
+    points = materialize(_points_of(calls).drop("label").join(is_yes, "call_id"), "call-points")
+    share = _train(points).agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):  # nothing to learn from
+        scored = points.withColumn("probability", F.lit(0.5 if share is None else share))
+    else:
+        model = call_list.fit_calls(_train(points))
+        model.save(f"{out_root}/model/{uuid.uuid4().hex}")
+        scored = materialize(call_list.with_probability(points, model), "scored-calls")
+        loss = lambda p: call_list.log_loss(p, F.col("label"))
+        publish(scored.groupBy("source_file").agg(F.count("*").alias("n_calls"), loss(F.col("probability")).alias("log_loss"),
+                                                  loss(F.lit(share)).alias("log_loss_of_share")), out_root, "errors")
+    test = scored.where(F.col("source_file") == ops.TEST).select("call_id", "probability")
+    ranked = global_position(test, [F.col("probability").desc(), F.col("call_id").asc()])
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "call_id", "probability")
+
+
 def campaign_naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes, trained on shifted training calls, predicting every test call."""
     return _naive_bayes_predictions(_shifted(spark, tables_dir))

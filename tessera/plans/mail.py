@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.sampling import hash_keep
 from tessera.functions.text import label_name
-from tessera.operators import evaluation, mail, naive_bayes
+from tessera.operators import evaluation, mail, naive_bayes, topics
 from tessera.operators.ranking import head_rows
 from tessera.session import output_root
 from tessera.sources.tables import materialize, publish, read_published, read_table, stage_scope
@@ -208,6 +208,27 @@ def spam_indicator_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mail.indicator_terms(data.bow.join(train_points, "name"), data.vocabulary)
 
 
+def mail_topics(spark: SparkSession, tables_dir: str, out_root: str | None = None, k: int = 10) -> DataFrame:
+    """What the mails are about: topic, term and weight of ``k`` topics learned from all kept mails, without labels.
+
+    Saves the model, and publishes each mail's mix of topics.  Without kept mails there are no rows.
+    """
+    out_root = out_root or output_root(spark, "mail_topics")
+    data = _data(spark, tables_dir)
+    vocabulary = materialize(data.vocabulary, "vocabulary")
+    counts = materialize(mail.bag_of_words(data.counts, vocabulary), "bag-of-words")
+    kept = mail.nonzero_counts(counts, data.min_nonzeros).select("name")
+    docs = materialize(topics.documents(counts.join(kept, "name", "left_semi")), "mail-terms")
+    if docs.isEmpty():
+        return spark.createDataFrame([], "topic int, term string, weight double")
+    found = topics.fit_topics(docs, vocabulary.count(), k)
+    weights = spark.createDataFrame([(i, w.tolist()) for i, w in enumerate(found)], "topic int, weights array<double>")
+    model = spark.read.parquet(publish(weights, out_root, "model"))
+    publish(topics.topic_mixes(docs, found), out_root, "mail_mixes")
+    by_term = model.select("topic", F.posexplode("weights").alias("idx", "weight")).join(vocabulary.select("idx", "term"), "idx")
+    return spark.read.parquet(publish(by_term.select("topic", "term", "weight"), out_root, "topics"))
+
+
 def spam_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mail counts by split, true class and predicted class, zeros included."""
     return evaluation.confusion_matrix(spam_predictions(spark, tables_dir), SPLITS)

@@ -95,17 +95,22 @@ def _regions(nodes: DataFrame, clustering: int, region: int) -> DataFrame:
         parts, depth = materialize(dealt.withColumn("part", F.xxhash64("part", "centre")).drop("centre"), "vector-parts"), depth + 1
 
 
-def _pruned(x: np.ndarray) -> Iterator[np.ndarray]:
-    """Neighbours that each vector of a shard keeps."""
+def _pruned(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbour lists of a shard: vectors, and neighbours that they keep, each vector also itself."""
     like = x @ x.T
-    for me, mine in enumerate(like):
-        rest, kept = np.argsort(-mine, kind="stable"), [me]
-        rest = rest[rest != me]
-        while len(rest):
-            kept.append(rest[0])
-            rest = rest[1:]
-            rest = rest[like[kept[-1], rest] <= mine[rest]]
-        yield np.array(kept)
+    left, rows = like.copy(), np.arange(len(x))  # a row per vector whose list is open; -inf marks what is kept or dropped
+    np.fill_diagonal(left, -np.inf)
+    ends, kept = [rows], [rows]
+    while len(rows):
+        best = left.argmax(axis=1)
+        going = left[np.arange(len(rows)), best] > -np.inf
+        if not going.all():
+            left, rows, best = left[going], rows[going], best[going]
+        ends.append(rows)
+        kept.append(best)
+        np.copyto(left, -np.inf, where=like[best] > left)
+        left[np.arange(len(rows)), best] = -np.inf
+    return np.concatenate(ends), np.concatenate(kept)
 
 
 class Graph:
@@ -122,7 +127,8 @@ class Graph:
             if len(members):
                 medoid = members[np.argmax(x[members] @ x[members].sum(axis=0))]
                 self.start[near[:, 0] == k] = medoid
-                edges += [members[me] * n + members[kept] for me, kept in enumerate(_pruned(x[members]))]
+                ends, kept = _pruned(x[members])
+                edges.append(members[ends] * n + members[kept])
         ends, self.lists = np.divmod(np.unique(np.concatenate(edges)), n)
         self.first = np.searchsorted(ends, np.arange(n + 1))
 
@@ -189,13 +195,19 @@ def _search(cosine: float, shard: int, overlap: int):
         places = np.full((len(nodes), max(map(len, regions))), np.iinfo(np.int64).max)
         for row, names in zip(places, regions, strict=True):
             row[:len(names)] = names
-        group, near, links, ends = np.arange(len(nodes)), [], [], []
-        for me, row in enumerate(linked):
-            partners = np.flatnonzero(row)
-            shared = np.where(np.isin(places[partners], places[me]), places[partners], np.iinfo(np.int64).max)
-            counted = partners[shared.min(axis=1) == region]
-            near.append(len(counted))
-            links.append(int(copies[counted].sum()))
+        near, links = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64)
+        for k in range(0, len(nodes), 256):
+            one, other = np.nonzero(linked[k:k + 256])
+            shared = np.full(len(one), np.iinfo(np.int64).max)
+            for column in places.T:
+                held = (places[one + k] == column[other, None]).any(axis=1)
+                np.minimum(shared, column[other], out=shared, where=held)
+            one, other = one[shared == region] + k, other[shared == region]
+            near += np.bincount(one, minlength=len(nodes))
+            links += np.bincount(one, copies[other], len(nodes)).astype(np.int64)
+        group, ends = np.arange(len(nodes)), []
+        for me in np.flatnonzero(linked.any(axis=1)):
+            partners = np.flatnonzero(linked[me])
             names, seen = np.unique(group[partners], return_index=True)
             for name, k in zip(names, seen, strict=True):
                 if name != group[me]:
@@ -204,8 +216,8 @@ def _search(cosine: float, shard: int, overlap: int):
         a, b = np.array(ends, np.int64).reshape(-1, 2).T
         none = [None] * len(a)
         return pa.table({"space": pa.array([table["space"][0].as_py()] * (len(nodes) + len(a)), pa.string()),
-                         "node": np.concatenate([nodes, a]), "n_near": pa.array(near + none, pa.int64()),
-                         "n_links": pa.array(links + none, pa.int64()), "partner": pa.array([None] * len(nodes) + b.tolist(), pa.int64())})
+                         "node": np.concatenate([nodes, a]), "n_near": pa.array(near.tolist() + none, pa.int64()),
+                         "n_links": pa.array(links.tolist() + none, pa.int64()), "partner": pa.array([None] * len(nodes) + b.tolist(), pa.int64())})
     return search
 
 

@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets are one node.  Every node's signature is
 sorted in several orders, each starting at another position; nodes next to each
-other that share at least the first few values are candidates.  Where many
+other that share at least the first few values, and about as many of all values
+as similar documents do, are candidates.  Where many
 signatures start alike, the sort separates them by longer and longer prefixes,
 so dense regions are cut deeper and every node still meets its closest ones:
 the next but one is a candidate only if twice as many values agree, and so on.
@@ -22,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tessera.llm.components import connected_components
 from tessera.llm.shingles import shingle_hashes
@@ -63,7 +63,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every node once per order, with the start of its signature in that order."""
+    """Every node once per order, with the start of its signature in that order and the low byte of every value."""
     turns = (np.arange(ORDERS)[:, None] * DEPTH + np.arange(LABEL)) % VALUES
     for batch in batches:
         signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
@@ -73,54 +73,57 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = pa.py_buffer(np.arange(0, (n + 1) * LABEL * 2, LABEL * 2, dtype=np.int32))
         yield pa.record_batch({"turn": np.tile(np.arange(ORDERS, dtype=np.int32), len(signatures)),
                                "label": pa.Array.from_buffers(pa.binary(), n, [None, offsets, pa.py_buffer(labels)]),
+                               "sketch": pa.array([x.tobytes() for x in signatures.astype(np.uint8)], pa.binary()).take(
+                                   pa.array(np.repeat(np.arange(len(signatures)), ORDERS))),
                                "node": np.repeat(batch.column("node").to_numpy(), ORDERS)})
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of near rows with a common prefix; the partition's outer rows have no partner."""
-
-    def out(rows: pa.RecordBatch, partner: np.ndarray | None = None) -> pa.RecordBatch:
-        return pa.record_batch([*rows.columns, pa.nulls(rows.num_rows, pa.int64()) if partner is None else pa.array(partner)],
-                               names=["turn", "label", "node", "partner"])
-
-    tail = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        if tail is None:
-            yield out(batch.slice(0, NEIGHBOURS))
-        else:
-            batch = pa.Table.from_batches([tail, batch]).combine_chunks().to_batches()[0]
-        old = 0 if tail is None else tail.num_rows
-        turn, node = batch.column("turn").to_numpy(), batch.column("node").to_numpy()
-        label = np.frombuffer(b"".join(batch.column("label").to_pylist()), np.uint16).reshape(-1, LABEL)
-        for step in range(1, NEIGHBOURS + 1):
-            depth = DEPTH * step
-            near = np.flatnonzero((turn[step:] == turn[:-step]) & (label[step:, :depth] == label[:-step, :depth]).all(axis=1))
-            near = near[near + step >= old]
-            yield out(batch.take(pa.array(near)), node[near + step])
-        tail = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
-    if tail is not None:
-        yield out(tail)
-
-
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs a < b of nodes that are neighbours in some order."""
-    columns = "turn int, label binary, node bigint"
+def _neighbours(least: float):
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Near rows with a common prefix and an agreement of at least ``least``; and the partition's outer rows, without a partner."""
+
+        def outer(rows: pa.RecordBatch) -> pa.RecordBatch:
+            none = pa.nulls(rows.num_rows, pa.int64()), pa.nulls(rows.num_rows, pa.float64())
+            return pa.record_batch([*rows.select(["turn", "label", "sketch", "node"]).columns, *none], names=names)
+
+        names, tail = ["turn", "label", "sketch", "node", "partner", "estimate"], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if tail is None:
+                yield outer(batch.slice(0, NEIGHBOURS))
+            else:
+                batch = pa.Table.from_batches([tail, batch]).combine_chunks().to_batches()[0]
+            old = 0 if tail is None else tail.num_rows
+            turn, node = batch.column("turn").to_numpy(), batch.column("node").to_numpy()
+            label = np.frombuffer(b"".join(batch.column("label").to_pylist()), np.uint16).reshape(-1, LABEL)
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, VALUES)
+            for step in range(1, NEIGHBOURS + 1):
+                depth = DEPTH * step
+                near = np.flatnonzero((turn[step:] == turn[:-step]) & (label[step:, :depth] == label[:-step, :depth]).all(axis=1))
+                near = near[near + step >= old]
+                estimate = (sketch[near] == sketch[near + step]).mean(axis=1)
+                near, estimate = near[estimate >= least], estimate[estimate >= least]
+                none = pa.nulls(len(near), pa.binary())
+                yield pa.record_batch([pa.array(turn[near]), none, none, pa.array(node[near]), pa.array(node[near + step]), pa.array(estimate)],
+                                      names=names)
+            tail = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
+        if tail is not None:
+            yield outer(tail)
+    return meet
+
+
+def _candidates(nodes: DataFrame, least: float) -> DataFrame:
+    """Pairs a < b of nodes that are neighbours in some order, with the estimate of their similarity."""
+    columns = "turn int, label binary, sketch binary, node bigint"
+    meet = lambda rows: (rows.sortWithinPartitions("turn", "label", "node")
+                         .mapInArrow(_neighbours(least), f"{columns}, partner bigint, estimate double"))
     rows = nodes.select("node", "signature").mapInArrow(_label, columns)
-    found = materialize(rows.repartitionByRange("turn", "label").sortWithinPartitions("turn", "label", "node")
-                        .mapInArrow(_neighbours, f"{columns}, partner bigint"), "neighbours")
+    found = materialize(meet(rows.repartitionByRange("turn", "label")), "neighbours")
     # A few outer rows per partition: neighbours that its borders keep apart.
-    outer = (found.where("partner is null").select("turn", "label", "node").repartition(1)
-             .sortWithinPartitions("turn", "label", "node").mapInArrow(_neighbours, f"{columns}, partner bigint"))
-    pairs = found.select("node", "partner").unionByName(outer.select("node", "partner")).where("partner is not null")
-    return pairs.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).where("a != b").distinct()
-
-
-@F.arrow_udf(DoubleType())
-def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
-    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, VALUES) for c in (a, b))
-    return pa.array((x == y).mean(axis=1))
+    outer = meet(found.where("partner is null").select("turn", "label", "sketch", "node").repartition(1))
+    pairs = found.select("node", "partner", "estimate").unionByName(outer.select("node", "partner", "estimate")).where("partner != node")
+    return pairs.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"), "estimate").distinct()
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +188,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         .agg(F.min(F.struct("id", "copy")).alias("sample"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
                         .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("signature").alias(f"of_{name}"))
-    pairs = materialize(_candidates(nodes).join(side("a"), "a").join(side("b"), "b")
-                        .select("a", "b", _agreement("of_a", "of_b").alias("estimate"))
-                        .where(F.col("estimate") >= per_cent / 100 - DOUBT), "candidates")
+    pairs = materialize(_candidates(nodes, per_cent / 100 - DOUBT), "candidates")
     met = pairs.select(F.col("a").alias("node")).distinct().unionByName(pairs.select(F.col("b").alias("node")).distinct()).distinct()
     samples = nodes.join(met, "node").select("node", F.col("sample.id").alias("_id"), F.col("sample.copy").alias("_copy"))
     sets = materialize(texts.join(samples, (F.col("copy") == F.col("_copy")) & F.col("id").eqNullSafe(F.col("_id")))
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if more.isEmpty():
             break
         tried, links = tried.unionByName(rest), links.unionByName(more)
-        groups = connected_components(links)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     member = nodes.join(groups, "node", "left").select("print", "n_shingles", F.coalesce("component", "node").alias("group"))
     placed = materialize(rows.select("id", "copy", "n_shingles", "print").join(member, ["print", "n_shingles"], "left"), "members")

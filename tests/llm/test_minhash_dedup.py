@@ -82,5 +82,5 @@ def test_whole_table(spark, tables_dir):
 
 def test_neighbours_are_read_by_many_tasks(spark):
     nodes = spark.createDataFrame([(i, bytes(2 * VALUES)) for i in range(10)], "node bigint, signature binary")
-    plan = _candidates(nodes)._jdf.queryExecution().executedPlan().toString()
+    plan = _candidates(nodes, 0.5)._jdf.queryExecution().executedPlan().toString()
     assert "Coalesce" not in plan and "Exchange SinglePartition" in plan

@@ -39,6 +39,10 @@ ENDS_PARAGRAPH = BLOCKS - {"option", "caption", "body", "legend"}
 FENCES = CELLS | {"table", "caption", "button"}
 
 
+def _number(value: str | None, default: int) -> int:
+    return int(value) if re.fullmatch(r"\s*[+-]?[0-9]{1,9}\s*", value or "") else default
+
+
 class Box:
     """Text under construction: the page, or one table cell."""
 
@@ -132,8 +136,10 @@ class Page(HTMLParser):
         tag, box = item.tag, self.boxes[-1]
         if tag in BLOCKS:
             box.gap(2 if tag in SPACED and not (tag in LISTS and self.number["li"]) else 1)
-        if tag == "li":
-            above.count += 1
+        if tag == "ol":
+            item.count = _number(facts.get("start"), 1) - 1
+        elif tag == "li":
+            above.count = _number(facts.get("value"), above.count + 1) if above.tag == "ol" else above.count + 1
             bullet = f"{above.count}. " if above.tag == "ol" else "- "
             box.bullet, item.indent = bullet, above.indent + " " * len(bullet)
         elif tag in ("dd", "blockquote"):
@@ -147,8 +153,7 @@ class Page(HTMLParser):
             if not self.tables[-1]:
                 self.tables[-1].append([])
             item.cell, item.indent = Box(), ""
-            span = facts.get("colspan") or ""
-            item.count = min(int(span), 100) if span.isascii() and span.isdigit() else 1
+            item.count = min(max(_number(facts.get("colspan"), 1), 1), 1_000)  # as many as HTML allows
             self.boxes.append(item.cell)
 
     def _close(self, item: Element) -> None:

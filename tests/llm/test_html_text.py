@@ -53,3 +53,8 @@ def test_whole_table_keeps_every_visible_word(spark, tables_dir):
         plain = re.sub(r"(?s)<!--.*?-->|<(script|style|title|noscript)\b.*?</\1>", "", pages[r.page_id] or "")
         words = lambda text: re.findall(r"\w+", text)
         assert words(re.sub(r"(?m)^\s*\d+\. ", "", r.text)) == words(unescape(re.sub(r"<[^>]*>", " ", plain))), r.page_id
+
+
+def test_list_numbers():
+    assert visible_text("<ol start=5><li>a<li>b<li value=9>c<li>d</ol>") == "5. a\n6. b\n9. c\n10. d"
+    assert visible_text("<ol start=x><li>a<li value=''>b</ol>") == "1. a\n2. b"

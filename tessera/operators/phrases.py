@@ -2,7 +2,8 @@
 
 The index has one row per word occurrence, sorted by word over all files, so a search
 for a few words reads the row groups that may hold them and skips the rest.  A word
-that stands in a third of all lines spans many files.
+that stands in a third of all lines spans many files.  Files and the tasks of a search
+grow in number with the text, not in size.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
+CHARACTERS_PER_FILE = 8_000_000  # text whose words one file of the index holds, about
+PLACES_PER_TASK = 100_000  # places of searched words that a task compares, about
 
 
 def words(text: str) -> Column:
@@ -23,8 +26,9 @@ def words(text: str) -> Column:
 def word_places(lines: DataFrame, key: str = "line_id", text: str = "value") -> DataFrame:
     """The index: word, ``key`` and position (from 1) of every word, spread over files in word order."""
     places = lines.select(F.posexplode(words(text)).alias("place", "word"), key)
+    files = 1 + (lines.agg(F.sum(F.length(text))).first()[0] or 0) // CHARACTERS_PER_FILE
     return (places.select("word", key, (F.col("place") + 1).alias("position"))
-            .repartitionByRange("word", key).sortWithinPartitions("word", key, "position"))
+            .repartitionByRange(files, "word", key).sortWithinPartitions("word", key, "position"))
 
 
 def find_phrases(index: DataFrame, phrases: Sequence[str], key: str = "line_id") -> DataFrame:
@@ -38,7 +42,8 @@ def find_phrases(index: DataFrame, phrases: Sequence[str], key: str = "line_id")
     if not parts:
         return index.select(F.lit("").alias("phrase"), key, "position").limit(0)
     wanted = F.broadcast(spark.createDataFrame(parts, "phrase string, length int, place int, word string"))  # the phrases' own words
-    found = index.where(F.col("word").isin(sorted({r.word for r in parts}))).join(wanted, "word")
+    places = index.where(F.col("word").isin(sorted({r.word for r in parts})))
+    found = places.repartition(1 + places.count() // PLACES_PER_TASK, key).join(wanted, "word")
     # Each word votes for the place where its phrase would begin; a hit has the votes of all its words.
     start = (F.col("position") - F.col("place")).alias("position")
     return (found.where("position > place").groupBy("phrase", "length", key, start).agg(F.count("*").alias("votes"))

@@ -7,27 +7,34 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import materialize
 
+RATINGS = range(1, 6)  # values of checked ratings
+RATINGS_PER_TASK = 250_000  # ratings whose users a task tells apart, about
 
 def rating_cube(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
     """Ratings and distinct users by genre, year and rating, with all subtotals: null means all values.
 
     ``ratings`` are checked ratings, and ``genres`` has one row per movie and genre.  A rating
-    counts in each genre of its movie, and once where genre is null.  Equal ratings of a
-    user are added up first, so the subtotals work on one row for each of those.
+    counts in each genre of its movie, and once where genre is null.  Ratings are dealt by
+    user once.  Each user's ratings of a genre and year become one row with a number per rating
+    value, which tells the ratings and whether the user counts for every subset of the dimensions.
     """
-    key = ["user_id", "year", "rating"]
-    known = ratings.join(movies.select("movie_id"), "movie_id", "left_semi")
-    counted = materialize(known.groupBy("movie_id", "user_id", F.year("rated_at").alias("year"), "rating").agg(F.count("*").alias("n")), "counted-ratings")
-    sums = [F.sum("n").alias("n_ratings"), F.count_distinct("user_id").alias("n_users")]
-    year, rating = F.col("year"), F.col("rating")
-    subsets = [[], [year], [rating], [year, rating]]
-    of_all = counted.groupBy(*key).agg(F.sum("n").alias("n"))
-    of_genres = counted.join(genres.select("movie_id", "genre"), "movie_id").groupBy("genre", *key).agg(F.sum("n").alias("n"))
-    every = of_all.groupingSets(subsets, "year", "rating").agg(*sums).withColumn("genre", F.lit(None).cast("string"))
-    by_genre = of_genres.groupingSets([[F.col("genre"), *s] for s in subsets], "genre", "year", "rating").agg(*sums)
-    columns = ["genre", "year", "rating", "n_ratings", "n_users"]
-    # Without any rating, the subset of no dimension would still give a row.
-    return every.where("n_ratings > 0").select(*columns).unionByName(by_genre.select(*columns))
+    genre_lists = genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    known = movies.select("movie_id").distinct().join(genre_lists, "movie_id", "left")
+    rated = (ratings.select("user_id", "movie_id", F.year("rated_at").alias("year"), "rating").join(known, "movie_id")
+             .select("user_id", "year", "rating", "genres")
+             .repartition(1 + ratings.count() // RATINGS_PER_TASK, "user_id"))
+    every = lambda array, kind: F.explode(F.array_append(F.coalesce(array, F.array().cast(f"array<{kind}>")), F.lit(None).cast(kind)))
+    of_users = (rated.select("user_id", "year", "rating", every(F.col("genres"), "string").alias("genre"))
+                .groupBy("user_id", "genre", "year").agg(*[F.count_if(F.col("rating") == v).alias(f"n{v}") for v in RATINGS]))
+    of_users = (of_users.select("user_id", "genre", every(F.array("year"), "int").alias("year"), *[f"n{v}" for v in RATINGS])
+                .groupBy("user_id", "genre", "year").agg(*[F.sum(f"n{v}").alias(f"n{v}") for v in RATINGS]))
+    total = sum((F.col(f"n{v}") for v in RATINGS), F.lit(0))
+    counts = of_users.groupBy("genre", "year").agg(
+        F.sum(total).alias("n"), F.count("*").alias("users"),
+        *[x for v in RATINGS for x in (F.sum(f"n{v}").alias(f"n{v}"), F.count_if(F.col(f"n{v}") > 0).alias(f"users{v}"))])
+    cell = lambda rating, n, users: F.struct(F.lit(rating).cast("int").alias("rating"), F.col(n).alias("n_ratings"), F.col(users).alias("n_users"))
+    cells = F.array(cell(None, "n", "users"), *[cell(v, f"n{v}", f"users{v}") for v in RATINGS])
+    return counts.select("genre", "year", F.inline(cells)).where("n_ratings > 0")
 
 
 def user_retention(ratings: DataFrame) -> DataFrame:

@@ -120,3 +120,17 @@ def test_cube_and_retention_of_nothing(spark):
     movies = spark.createDataFrame([(1, "a")], "movie_id bigint, genre string")
     assert audience.rating_cube(none, movies, movies).count() == 0
     assert audience.user_retention(none).count() == 0
+
+
+def test_cube_deals_ratings_by_user_once(spark):
+    """Made-up ratings: all subsets of the dimensions come from one row per user, genre and year."""
+    rows = [(1, 1, 5, "2020"), (1, 1, 5, "2020"), (1, 2, 4, "2021"), (2, 2, 4, "2021"), (2, 3, 1, "2021"), (2, 9, 1, "2021")]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int, y string").selectExpr("user_id", "movie_id", "rating", "timestamp(y) AS rated_at")
+    movies = spark.createDataFrame([(1,), (2,), (3,)], "movie_id bigint")
+    genres = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], "movie_id bigint, genre string")
+    cube = audience.rating_cube(ratings, movies, genres)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in cube.collect()}
+    assert found[None, None, None] == (5, 2) and found["a", None, None] == (4, 2) and found["a", None, 4] == (2, 2)
+    assert found["a", 2020, None] == found["a", 2020, 5] == (2, 1) and found[None, None, 1] == (1, 1) and ("b", 2020, None) not in found
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("hashpartitioning(user_id") <= 2  # the plan may be listed twice

@@ -51,8 +51,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Component of every node of ``links`` (columns a, b of type bigint): node, component.
 
     A component is named by its least node.  Tasks first replace the links they
-    hold by links to the least nodes these reach.  All are then redirected in turns to
-    the least neighbour of their larger ends and of all their ends, until all
+    hold by links to the least nodes these reach.  Fewer than ``HELD`` links are then
+    joined at once, by one more task.  More are redirected in turns to the least neighbour of their larger ends and of all their ends, until all
     nodes hang on their component's least node; that takes a few turns for
     most graphs.  Nodes are grouped by partial minimums and joined back, so a
     node with very many links is no single task's work.
@@ -61,7 +61,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        few = state[0] < HELD
+        if few:
+            edges = materialize(edges.repartition(1).mapInArrow(_join_within_tasks, "a bigint, b bigint"), "links")
+        if few or state == seen:
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
                     .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
         seen = state

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -33,7 +33,7 @@ from tessera.sources.tables import materialize, read_table
 COSINE = 0.93
 SHARD = 512  # vectors that a graph is built on, about
 REGION = 4  # shards' worth of vectors in a region, about; one of over twice as many is dealt again
-OVERLAP = 3  # regions per vector, and shards per vector of a region
+OVERLAP = 3  # regions per vector, and shards per vector of a region; a vector of several regions is in a shard less of each
 CENTRES = 4_096  # centres that vectors are compared with at a time, at most
 DEALT = 32_768  # vectors that a task deals at a time, about
 AUDITED, LEAST_RECALL = 1_024, 0.99  # vectors with links that an audit looks at per label, and the share of their links to find
@@ -77,6 +77,17 @@ def _deal(table: pa.Table) -> pa.Table:
     return again.append_column("centre", pa.array(near.ravel(), pa.int64()))
 
 
+def _drawn(parts: DataFrame, count: Column) -> DataFrame:
+    """The ``count`` nodes of each part whose turns come first.
+
+    Exactly as many, since too few centres give parts that have to be dealt again,
+    with several times the copies of every vector.  Only about twice as many are sorted.
+    """
+    early = parts.where(F.col("turn") * F.col("n") < 2 * count + 16)
+    order = Window.partitionBy("space", "part").orderBy("turn", "node")
+    return early.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).drop("turn", "place")
+
+
 def _regions(nodes: DataFrame, clustering: int, region: int) -> DataFrame:
     """Regions of every node: node, part.  Parts are dealt to their own centres until all are small enough."""
     parts, small, depth = nodes.select("space", F.lit(clustering).cast("bigint").alias("part"), "node", "unit"), [], 0
@@ -88,7 +99,7 @@ def _regions(nodes: DataFrame, clustering: int, region: int) -> DataFrame:
             return functools.reduce(DataFrame.unionByName, small)
         tasks = F.ceil(F.col("n") / DEALT)
         turn = F.pmod(F.xxhash64("node", F.lit(clustering), F.lit(depth)), F.lit(1 << 40)) / (1 << 40)
-        centres = large.where(turn * F.col("n") < F.least(F.lit(CENTRES), OVERLAP * F.col("n") / region))
+        centres = _drawn(large.withColumn("turn", turn), F.least(F.lit(CENTRES), F.ceil(OVERLAP * F.col("n") / region)))
         rows = (large.withColumn("task", F.pmod(F.xxhash64("node"), tasks)).withColumn("is_centre", F.lit(False))
                 .unionByName(centres.withColumn("task", F.explode(F.sequence(F.lit(0).cast("bigint"), tasks - 1))).withColumn("is_centre", F.lit(True))))
         dealt = rows.groupBy("space", "part", "task").applyInArrow(_deal, "space string, part bigint, node bigint, unit binary, centre bigint")
@@ -190,9 +201,10 @@ def _search(cosine: float, shard: int, overlap: int):
         """How many vectors each one is linked with, counted in the first region of both, and links that join the same groups."""
         table = table.sort_by("node")
         nodes, copies, region = table["node"].to_numpy(), table["copies"].to_numpy(), table["region"][0].as_py()
-        linked = Graph(_matrix(table["unit"]), shard, overlap).links(cosine)
         regions = table["regions"].to_pylist()
-        places = np.full((len(nodes), max(map(len, regions))), np.iinfo(np.int64).max)
+        most = max(map(len, regions))
+        linked = Graph(_matrix(table["unit"]), shard, overlap if most == 1 else overlap - 1).links(cosine)
+        places = np.full((len(nodes), most), np.iinfo(np.int64).max)
         for row, names in zip(places, regions, strict=True):
             row[:len(names)] = names
         near, links = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64)

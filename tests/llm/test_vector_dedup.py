@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tessera.llm.vector_dedup import embedding_groups, near_vectors
+from tessera.llm.vector_dedup import OVERLAP, _regions, embedding_groups, near_vectors
 
 
 def expected(rows, cosine=0.93):
@@ -84,6 +84,14 @@ def test_rare_pairs_beside_many_copies(spark):
     assert found(near_vectors(vectors, shard=100)) == expected(rows)
 
 
+def test_vectors_are_dealt_to_few_regions(spark):
+    """Labels a little larger than a region: dealing them once is enough, so no vector is copied more than that."""
+    x = unit_directions(np.random.default_rng(13), 6_000)
+    nodes = spark.createDataFrame([(str(i % 20), i, v.tobytes()) for i, v in enumerate(x)], "space string, node bigint, unit binary")
+    placed = _regions(nodes, 0, 140).groupBy("node").count()
+    assert {tuple(r) for r in placed.select("count").distinct().collect()} == {(OVERLAP,)}
+
+
 def test_whole_table(spark, tables_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
     want = expected(rows)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources.schemas import CHATLOGS
-from tessera.streaming.lines import exists
+from tessera.streaming.lines import add_batch, exists
 
 REPORTS = "conversation_id string, stretch bigint, open array<bigint>, batch_id bigint"
 
@@ -40,7 +40,7 @@ def watch_questions(spark: SparkSession, source_dir: str, reports_dir: str, chec
     records = spark.readStream.schema(CHATLOGS).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(reports_dir)
+        add_batch(batch.withColumn("batch_id", F.lit(batch_id)), reports_dir)
 
     return (open_questions(records, limit).writeStream.outputMode("update").foreachBatch(report)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -29,6 +29,15 @@ from tessera.sources.schemas import DOC_LINES
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "value"]
 
 
+def add_batch(batch: DataFrame, table_dir: str) -> None:
+    """Append the rows that a batch of a stateful stream emits to ``table_dir``, with a task per core.
+
+    State has many partitions.  As tasks of their own, they would each write a small
+    file, and each would report on all partitions of the state to the driver.
+    """
+    batch.coalesce(batch.sparkSession.sparkContext.defaultParallelism).write.mode("append").parquet(table_dir)
+
+
 def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1,
                 fmt: str = "parquet") -> DataFrame:
     """Lines landing under ``source_dir`` as a stream, ``files_per_trigger`` files at a time.
@@ -77,7 +86,7 @@ def running_word_counts(spark: SparkSession, source_dir: str, counts_dir: str, c
              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(counts_dir)
+        add_batch(batch.withColumn("batch_id", F.lit(batch_id)), counts_dir)
 
     return (words.writeStream.outputMode("update").foreachBatch(append_batch)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -90,7 +99,7 @@ def running_file_totals(spark: SparkSession, source_dir: str, totals_dir: str, c
               .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(F.size(tokenize("value"))).cast("bigint").alias("n_words")))
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(totals_dir)
+        add_batch(batch, totals_dir)
 
     return (totals.writeStream.outputMode("update").foreachBatch(append_batch)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tessera.session import few_listing_tasks
 from tessera.sources.schemas import DOC_LINES
 from tessera.streaming import lines
 
@@ -69,6 +70,39 @@ def test_json_landing(spark, tmp_path):
     assert {r.word: r.n for r in lines.read_word_counts(spark, counts).collect()} == {"uno": 1, "dos": 2}
 
 
+def test_batches_are_written_by_few_tasks(spark, tmp_path):
+    """60 files at once, over 50 partitions of state: no more files are written than there are cores."""
+    landing, before = tmp_path / "landing", spark.conf.get("spark.sql.shuffle.partitions")
+    landing.mkdir()
+    for i in range(60):
+        (landing / f"{i}.txt").write_text("one two\n")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        lines.running_file_totals(spark, str(landing), str(tmp_path / "totals"), str(tmp_path / "checkpoint"), 60).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    found = lines.read_file_totals(spark, str(tmp_path / "totals")).collect()
+    assert len(found) == 60 and {(r.n_lines, r.n_words) for r in found} == {(1, 2)}
+    assert len(list((tmp_path / "totals").glob("*.parquet"))) <= spark.sparkContext.defaultParallelism
+
+
+def test_folders_are_listed_by_few_tasks(spark, tmp_path):
+    spark.range(60).selectExpr("id AS folder", "'x' AS value").write.partitionBy("folder").text(str(tmp_path / "landing"))
+
+    def most_tasks(group):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            lines.line_stream(spark, str(tmp_path / "landing"), fmt="text")
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        tracker = spark.sparkContext.statusTracker()
+        return max(tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds)
+
+    with few_listing_tasks(spark):
+        assert most_tasks("few") == 4 * spark.sparkContext.defaultParallelism
+    assert most_tasks("many") == 60
+
+
 def test_text_files_are_counted_once_across_stops(spark, tmp_path):
     from tessera.streaming.lines import read_file_totals, running_file_totals
     landing = tmp_path / "landing"
